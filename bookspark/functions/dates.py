@@ -1,11 +1,15 @@
 """Strict date parsing and calendar fields. Unreadable input gives null, never an error."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bookspark.functions.numbers import constant_array
+
 MONTH_NAMES = (
     "january february march april may june july august september october november december"
-)
+).split()
 ISO_DATE_PATTERN = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 SECONDS_PER_DAY = 86_400
 
@@ -20,7 +24,8 @@ def parse_iso_date(text: Column) -> Column:
 
 def compose_date(year: Column, month_name: Column, day: Column) -> Column:
     """The real date of a four-digit year, a full English month name in any case, and a day."""
-    month = F.array_position(F.split(F.lit(MONTH_NAMES), " "), F.lower(month_name))
+    lower_case = F.translate(month_name, string.ascii_uppercase, string.ascii_lowercase)
+    month = F.array_position(constant_array(MONTH_NAMES, "string"), lower_case)
     first = F.make_date(
         F.when(year.between(1000, 9999), year), F.nullifzero(month).cast("int"), F.lit(1)
     )

@@ -1,7 +1,7 @@
 """Small numeric building blocks."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,26 +14,11 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
-def constant_array(values: Sequence, element_type: str) -> Column:
+def constant_array(values: Iterable, element_type: str) -> Column:
     """A literal array that reaches the plan as a single node, however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
-def count_below(
-    ascending: Sequence, element_type: str, value: Column, *, or_equal: bool = False
-) -> Column:
-    """How many of the ascending constants lie below a value, found by binary search."""
-    constants = constant_array(ascending, element_type)
-    strides = [1 << bit for bit in reversed(range(len(ascending).bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        probe = F.try_element_at(constants, passed + stride)
-        is_below = probe <= value if or_equal else probe < value
-        return F.when(is_below, passed + stride).otherwise(passed)
-
-    return F.aggregate(constant_array(strides, "int"), F.lit(0), advance)
-
-
 def average_rank(before: Column, ties: Column) -> Column:
     """The rank, from 1, that ``ties`` equal values share when ``before`` values precede them."""
     return before + (ties + 1) / 2

@@ -3,7 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "﻿"
+from bookspark.functions.numbers import constant_array
+
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # The spellings of a missing value in delivered files.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
@@ -14,7 +16,7 @@ WHOLE_NUMBER_PATTERN = r"\A([+-]?\d+)(?:\.0*)?\z"
 DECIMAL_PATTERN = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
 
 # Anything but ASCII letters, digits, the underscore and the common CJK ideographs.
-UNSAFE_NAME_PATTERN = r"[^0-9a-zA-Z_一-鿿]+"
+UNSAFE_NAME_PATTERN = r"[^0-9a-zA-Z_\x{4E00}-\x{9FFF}]+"
 
 
 def text_or_nan(value: Column) -> Column:
@@ -51,8 +53,7 @@ def unquote(field: Column) -> Column:
 
 def null_if_token(text: Column) -> Column:
     """Null for any spelling of a missing value; other text is unchanged."""
-    tokens = F.split(F.lit(",".join(NULL_TOKENS)), ",")
-    return F.when(~F.array_contains(tokens, text), text)
+    return F.when(~F.array_contains(constant_array(NULL_TOKENS, "string"), text), text)
 
 
 def parse_value(text: Column, data_type: str) -> Column:

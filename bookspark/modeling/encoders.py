@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookspark.errors import IntegrityError
+from bookspark.functions.numbers import constant_array
 from bookspark.functions.text import safe_name, text_or_nan
 from bookspark.operators.lookup import Lookup
 from bookspark.operators.reshape import cast_array, item_at, melt
@@ -19,7 +20,7 @@ from bookspark.sources.scratch import snapshot
 SMOOTHING = 20
 
 # Indicators become columns, and a table cannot usefully have more than this.
-MAX_INDICATORS = 20_000
+MAX_LEVELS = 20_000
 
 
 def level_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -99,7 +100,7 @@ class TargetEncoder:
         cls, train: DataFrame, names: Sequence[str], smoothing: float = SMOOTHING
     ) -> "TargetEncoder":
         """Learn all columns in one scan. Null is a value like any other."""
-        counts = snapshot(level_counts(train, names)).rows
+        counts = snapshot(level_counts(train, names))
         prior = counts.agg(F.sum("positives") / F.sum("rows")).first()[0]
         pull = smoothing * F.lit(prior).cast("double")
         mapping = counts.withColumn(
@@ -130,32 +131,49 @@ class TargetEncoder:
 
 @dataclass(frozen=True)
 class OneHotEncoder:
-    """For each source column, the names of its indicators in the train rows, sorted."""
+    """For each source column, the indicator of every value in train, most frequent first."""
 
-    indicators: Mapping[str, Sequence[str]]
+    levels: Mapping[str, Mapping[str, str]]
 
     @classmethod
     def fit(cls, train: DataFrame, names: Sequence[str]) -> "OneHotEncoder":
-        """Find the indicators in one scan, and stop if there are too many to be columns."""
-        found = indicator_counts(train, names).select("source", "feature_name")
-        listed = found.orderBy("feature_name").limit(MAX_INDICATORS + 1).collect()
-        if len(listed) > MAX_INDICATORS:
+        """Find the values in one scan, and stop if there are too many to become columns."""
+        found = level_counts(train, names).orderBy(F.desc("rows"), "source", "value")
+        source, value = F.col("source"), F.col("value")
+        described = found.select(source, text_or_nan(value), indicator_name(source, value))
+        listed = described.limit(MAX_LEVELS + 1).collect()
+        if len(listed) > MAX_LEVELS:
             raise IntegrityError(
-                f"The text columns have over {MAX_INDICATORS} values in all; "
+                f"The text columns have over {MAX_LEVELS} values in all; "
                 "target-encode or drop those with many values"
             )
-        indicators = {name: [] for name in names}
-        for source, feature_name in listed:
-            indicators[source].append(feature_name)
-        return cls(indicators)
+        levels = {name: {} for name in names}
+        for name, text, indicator in listed:
+            levels[name][text] = indicator
+        return cls(levels)
+
+    @cached_property
+    def indicators(self) -> dict[str, list[str]]:
+        """For each source column, the names of its indicators, sorted."""
+        return {source: sorted(set(names.values())) for source, names in self.levels.items()}
 
     @property
     def indicator_count(self) -> int:
         """The number of indicators of all columns."""
         return sum(map(len, self.indicators.values()))
 
+    def number(self, source: str) -> Column:
+        """Which of a column's indicators a row sets, from 1; 0 if its name is unseen in train.
+
+        A value met in train is looked up. Only a new spelling needs its name worked out.
+        """
+        value, names = F.col(quoted(source)), self.indicators[source]
+        numbers = {name: number for number, name in enumerate(names, start=1)}
+        place = F.array_position(constant_array(self.levels[source], "string"), text_or_nan(value))
+        known = constant_array([None, *map(numbers.get, self.levels[source].values())], "int")
+        spelled = indicator_name(F.lit(source), value)
+        return F.coalesce(known[place], F.array_position(constant_array(names, "string"), spelled))
+
     def active(self, source: str) -> Column:
-        """The name of the indicator that a row sets for a column; null if unseen in train."""
-        name = indicator_name(F.lit(source), F.col(quoted(source)))
-        seen = F.split(F.lit(",".join(self.indicators[source])), ",")
-        return F.get(seen, F.array_position(seen, name).cast("int") - 1)
+        """The name of the indicator that a row sets for a column; null if it sets none."""
+        return constant_array([None, *self.indicators[source]], "string")[self.number(source)]

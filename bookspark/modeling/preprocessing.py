@@ -7,13 +7,19 @@ from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from bookspark.modeling.encoders import OneHotEncoder, Scaler, TargetEncoder
 from bookspark.modeling.split import SPLIT
 from bookspark.operators.reshape import every_position, item_at
 from bookspark.quality.profile import value_counts
-from bookspark.schema import EXPORT_TYPES, LABEL, OUTCOME_COLUMNS, quoted
+from bookspark.schema import (
+    EXPORT_TYPES,
+    LABEL,
+    OUTCOME_COLUMNS,
+    numeric_columns,
+    quoted,
+    text_columns,
+)
 from bookspark.session import concurrently
 from bookspark.sources import files
 from bookspark.sources.tables import read_table, write_table
@@ -35,13 +41,12 @@ class InputRoles:
     @classmethod
     def of(cls, features: DataFrame) -> "InputRoles":
         """All numbers and texts of a table, except ids, the label and what gives it away."""
-        fields = [
-            field for field in features.schema if field.name not in NEVER_INPUTS + TARGET_ENCODED
-        ]
+        others = features.drop(*NEVER_INPUTS, *TARGET_ENCODED)
+        flags = [name for name, data_type in others.dtypes if data_type == "boolean"]
         return cls(
-            [field.name for field in fields if isinstance(field.dataType, NumericType | BooleanType)],
-            [name for name in TARGET_ENCODED if name in features.columns],
-            [field.name for field in fields if isinstance(field.dataType, StringType)],
+            numeric=numeric_columns(others) + flags,
+            target_encoded=[name for name in TARGET_ENCODED if name in features.columns],
+            one_hot=text_columns(others),
         )
 
     @property
@@ -144,16 +149,17 @@ class Preprocessor:
 
     def transform(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, of which the first identifies a row, and all kept features."""
-        active = {source: f"_active_{index}" for index, source in enumerate(self.one_hot.indicators)}
+        slots = {source: f"_set_{index}" for index, source in enumerate(self.one_hot.levels)}
         prepared = self.target.encode(rows, row_key=keep[0]).withColumns(
             self.scaler.scaled()
-            | {name: self.one_hot.active(source) for source, name in active.items()}
+            | {slot: self.one_hot.number(source) for source, slot in slots.items()}
         )
 
         def value(feature: Feature) -> str:
-            if feature.source in active:
-                return f"tinyint({active[feature.source]} <=> '{feature.name}')"
-            return quoted(feature.name)
+            if feature.source not in slots:
+                return quoted(feature.name)
+            number = self.one_hot.indicators[feature.source].index(feature.name) + 1
+            return f"if({slots[feature.source]} = {number}, 1Y, 0Y)"
 
         columns = {name: name for name in keep} | {f.column: value(f) for f in self.kept}
         return prepared.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in columns.items()))

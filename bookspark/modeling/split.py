@@ -41,7 +41,7 @@ class StratifiedSplit:
     def fit(cls, bookings: DataFrame, seed: int = SEED) -> "StratifiedSplit":
         """Find the borders for a table whose ids are unique and whose labels are 0 or 1."""
         hashed = bookings.select("booking_id", LABEL, _digest(f"{seed}:").alias("digest"))
-        prefix = F.conv(F.substring("digest", 1, PREFIX_DIGITS), 16, 10).cast("bigint")
+        prefix = _prefix(F.col("digest"))
         classes = {str(label): F.when(F.col(LABEL) == label, F.col("prefix")) for label in (0, 1)}
         ordered = OrderStatistics(
             hashed.withColumn("prefix", prefix), classes | {"other": F.when(~has_valid_label(), 0)}
@@ -53,7 +53,7 @@ class StratifiedSplit:
             for label in classes
             if ordered.count(label)
         }
-        borders = {}
+        borders = dict.fromkeys((0, 1), [("", 0)] * len(BORDER_SHARES))
         for label, ties in ordered.ties_at(positions).items():
             members = hashed.where(F.col(LABEL) == int(label))
             borders[int(label)] = [_border(members, *at) for at in zip(positions[label], ties)]
@@ -64,12 +64,11 @@ class StratifiedSplit:
         place = F.struct(_digest(f"{self.seed}:"), F.col("booking_id").cast("bigint"))
 
         def border(index: int) -> Column:
-            starts = {label: self.borders.get(label, [("", 0)] * 2)[index] for label in (0, 1)}
-            kept, cancelled = (
-                F.struct(F.lit(digest), F.lit(booking_id).cast("bigint"))
-                for digest, booking_id in starts.values()
-            )
-            return F.when(F.col(LABEL) == 1, cancelled).otherwise(kept)
+            def of_class(label: int) -> Column:
+                digest, booking_id = self.borders[label][index]
+                return F.struct(F.lit(digest), F.lit(booking_id).cast("bigint"))
+
+            return F.when(F.col(LABEL) == 1, of_class(1)).otherwise(of_class(0))
 
         name = F.when(place < border(0), TRAIN).when(place < border(1), VALIDATION).otherwise(TEST)
         return bookings.withColumn(SPLIT, name)
@@ -110,8 +109,18 @@ def missing_by_split(split: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def repeatable_sample(bookings: DataFrame, size: int = 30_000, seed: int = SEED) -> DataFrame:
-    """The ``size`` rows with the smallest seeded digest of their id, whatever the row order."""
-    return bookings.orderBy(_digest(f"sample:{seed}:"), "booking_id").limit(size)
+    """The ``size`` rows with the smallest seeded digest of their id, whatever the row order.
+
+    Counting digests first tells how far the sample reaches. Without that, every task would
+    send ``size`` candidates to the one that picks the winners.
+    """
+    digest = _digest(f"sample:{seed}:")
+    reach = OrderStatistics(bookings, {"prefix": _prefix(digest)}).ceiling("prefix", size)
+    return bookings.where(_prefix(digest) <= reach).orderBy(digest, "booking_id").limit(size)
+
+
+def _prefix(digest: Column) -> Column:
+    return F.conv(F.substring(digest, 1, PREFIX_DIGITS), 16, 10).cast("bigint")
 
 
 def _digest(salt: str) -> Column:

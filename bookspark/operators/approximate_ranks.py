@@ -1,33 +1,34 @@
 """Percentile ranks from a quantile sketch, for when exact ranks are not worth a shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookspark.functions.numbers import count_below
+from bookspark.operators.search import with_count_below
 
-LANDMARKS = 1000
+LANDMARKS = 500
 SKETCH_ERROR = 0.001
 
 
-def approximate_percentiles(rows: DataFrame, names: Sequence[str]) -> dict[str, Column]:
-    """For each numeric column, an expression for a value's percentile rank; null for null.
+def with_approximate_percentiles(rows: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
+    """Add each named percentile rank of a numeric column; null for null.
 
     One scan finds evenly spaced landmarks, which then stand in for all values. Landmarks equal
     to a value count half, as ties do in a mean rank. The error is at most the sketch's plus
-    one landmark's share, 0.002 in all, and a greater value never gets a smaller rank.
+    one landmark's share, 0.003 in all, and a greater value never gets a smaller rank.
     """
-    values = rows.select(*(F.col(name).cast("double") for name in names))
+    names = list(ranks.values())
     shares = [(index + 0.5) / LANDMARKS for index in range(LANDMARKS)]
-    landmarks = values.approxQuantile(list(names), shares, SKETCH_ERROR)
-    counts = values.agg(*map(F.count, names)).first()
-
-    def percentile(name: str, marks: Sequence[float], count: int) -> Column:
-        below = count_below(marks, "double", F.col(name))
-        up_to = count_below(marks, "double", F.col(name), or_equal=True)
-        # Ranks count from 1, which puts the mean rank half a row above the middle of its tie.
-        share = (below + up_to) / (2 * LANDMARKS) + 0.5 / max(count, 1)
-        return F.when(F.isnotnull(name), F.least(share, F.lit(1.0)))
-
-    return {name: percentile(name, *found) for name, *found in zip(names, landmarks, counts)}
+    sketches = rows.approxQuantile(names, shares, SKETCH_ERROR)
+    counts = rows.agg(*map(F.count, names)).first()
+    for (rank, name), landmarks, count in zip(ranks.items(), sketches, counts):
+        # The rank steps up on reaching a landmark and again on passing it.
+        steps = np.sort([*np.nextafter(landmarks, -np.inf), *landmarks]).tolist()
+        # Ranks count from 1, which puts a mean rank half a row above the middle of its tie.
+        share = F.col(rank) / (2 * LANDMARKS) + 0.5 / max(count, 1)
+        rows = rows.withColumn("_value", F.col(name).cast("double"))
+        rows = with_count_below(rows, rank, "_value", steps).drop("_value")
+        rows = rows.withColumn(rank, F.when(F.isnotnull(name), F.least(share, F.lit(1.0))))
+    return rows

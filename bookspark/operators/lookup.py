@@ -8,20 +8,22 @@ from pyspark.sql import functions as F
 
 from bookspark.sources.scratch import snapshot
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+BYTES_PER_FIELD = 12
+
 
 class Lookup:
     """A table with one row per key, computed once and measured.
 
-    If it fits under ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast, and the large
-    side is never shuffled. Otherwise both sides are shuffled, with the rows of every crowded
-    key spread over several tasks. Null is an ordinary key value.
+    If it is small enough it is broadcast, and the large side is never shuffled. Otherwise both
+    sides are shuffled, with the rows of every crowded key spread over several tasks. Null is an
+    ordinary key value.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        stored = snapshot(table)
-        self.table = stored.rows
+        self.table = snapshot(table)
         self.keys = list(keys)
-        self.is_small = stored.byte_size <= broadcast_limit(table.sparkSession)
+        self.is_small = _fits_broadcast(self.table)
 
     def attach(self, rows: DataFrame, row_key: str = "booking_id") -> DataFrame:
         """Add the table's other columns to every row, as nulls where the key is unknown.
@@ -33,9 +35,30 @@ class Lookup:
         return salted_join(rows, self.table, self.keys, row_key)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute a table once, and mark it for broadcast if its measured size allows.
+
+    Left to itself, Spark learns that size only after it has shuffled the other side of a join.
+    """
+    stored = snapshot(table)
+    return F.broadcast(stored) if _fits_broadcast(stored) else stored
+
+
+def measured_bytes(table: DataFrame) -> int:
+    """The uncompressed size of a table, counted from its rows and the length of their text."""
+    texts = [name for name, data_type in table.dtypes if data_type == "string"]
+    lengths = "".join(f" + zeroifnull(octet_length({name}))" for name in texts)
+    row_bytes = f"{BYTES_PER_FIELD * len(table.columns)}L{lengths}"
+    return table.selectExpr(f"zeroifnull(sum({row_bytes}))").first()[0]
+
+
 def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasts are switched off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """The largest measured size to broadcast; negative if the session forbids broadcasts.
+
+    Spark's own threshold is low because it judges estimates, so it can only raise this limit.
+    """
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return threshold if threshold < 0 else max(threshold, MAX_BROADCAST_BYTES)
 
 
 def join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,7 +75,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_key:
     broadcast list of crowded keys and the number of table rows that are copied.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = snapshot(rows.groupBy(*keys).agg(F.count("*").alias("_rows"))).rows
+    sizes = snapshot(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
     fair_share = math.ceil((sizes.agg(F.sum("_rows")).first()[0] or 1) / partitions)
     crowded = F.broadcast(
         sizes.where(F.col("_rows") > fair_share).select(
@@ -68,3 +91,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_key:
     )
     joined = join_null_safe(spread, copied.drop("_salts").hint("merge"), [*keys, "_salt"])
     return joined.drop("_salt", "_salts")
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    return measured_bytes(table) <= broadcast_limit(table.sparkSession)

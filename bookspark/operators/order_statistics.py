@@ -80,6 +80,12 @@ class OrderStatistics:
         """The greatest value of a measure, if it has any."""
         return float(self._cells[name]["high"][-1]) if self.count(name) else None
 
+    def ceiling(self, name: str, position: int) -> float:
+        """A value at or just above the one at a position, without a further pass."""
+        cells = self._cells[name]
+        reaching = cells["high"][cells["count"].cumsum() > position]
+        return float(reaching[0]) if len(reaching) else math.inf
+
     def ties_at(self, positions: Mapping[str, Sequence[int]]) -> dict[str, list[Tie]]:
         """For each measure, the values at the given positions of its sorted order, from 0."""
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookspark.functions.numbers import count_below
+from bookspark.operators.search import with_count_below
 
 MIN_SLICE_ROWS = 10_000
 MAX_SLICE_ROWS = 2_000_000
@@ -35,21 +35,20 @@ class Total:
 
 
 def with_totals_before(
-    rows: DataFrame, order: Sequence[Column], totals: Sequence[Total], row_count: int
+    rows: DataFrame, order: Sequence[Column], totals: Sequence[Total], row_count: int | None = None
 ) -> DataFrame:
     """Add each total over the strictly earlier rows; it is 0 where there are none.
 
     ``order`` consists of non-null numbers that together tell the rows of a group apart. Null is
-    an ordinary group value. ``row_count`` only sizes the slices. ``rows`` is read three times,
-    twice for a few columns, so it should be stored or checkpointed.
+    an ordinary group value. ``row_count``, if known, saves counting the rows to size the slices.
+    ``rows`` is read several times, mostly for a few columns, so it should be stored or
+    checkpointed.
     """
     place = F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(order)))
     placed = rows.withColumn("_place", place)
-    borders = _slice_borders(placed, row_count)
-    place_type = placed.schema["_place"].dataType.simpleString()
-    sliced = placed.withColumn("_slice", count_below(borders, place_type, F.col("_place")))
+    borders = _slice_borders(placed, rows.count() if row_count is None else row_count)
     parts = [f"_place_{index}" for index in range(len(order))]
-    sliced = sliced.selectExpr(
+    sliced = with_count_below(placed, "_slice", "_place", borders).selectExpr(
         "* EXCEPT (_place)", *(f"_place.part_{i} AS {part}" for i, part in enumerate(parts))
     )
 

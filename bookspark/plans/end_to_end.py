@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bookspark.modeling.split import SPLITS
 from bookspark.plans.feature_tables import FEATURES, build_features
-from bookspark.plans.intake import CLEANED, clean_export
+from bookspark.plans.intake import CLEANED, admit_bookings, clean_export
 from bookspark.plans.modeling_data import COMBINED, INCOMPLETE, build_modeling_dataset
 from bookspark.plans.progress import Stage, run_stages
 from bookspark.plans.star_schema import build_warehouse, export_reports
-from bookspark.plans.summary_tables import DERIVED_TABLES, build_intermediate_tables
-from bookspark.quality.cleaning import admitted_bookings, rejected_rows
+from bookspark.plans.summary_tables import INTERMEDIATE_TABLES, build_intermediate_tables
 from bookspark.schema import EXPECTED_COLUMNS, require_columns
 from bookspark.sources.csv_files import read_export
-from bookspark.sources.tables import read_parquet, stored_row_counts, table_path, write_tables
+from bookspark.sources.tables import read_parquet, stored_row_counts, table_path
 from bookspark.warehouse.model import FACTS, TABLES
 
 
@@ -30,13 +29,14 @@ def run_all_stages(spark: SparkSession, export: str, output: str) -> DataFrame:
     def stage(name: str, job, source: str, *tables: str) -> Stage:
         folder = f"{output}/{name}"
         written = {table: table_path(folder, table) for table in tables}
-        paths.update(written | paths)
+        for table, path in written.items():
+            paths.setdefault(table, path)
         return Stage(name, partial(job, spark, source, folder), list(written.values()))
 
     stages = [
         stage("clean", clean_export, export, CLEANED),
         stage("admit", admit_bookings, paths[CLEANED], "bookings", "rejected"),
-        stage("summaries", build_intermediate_tables, paths["bookings"], CLEANED, *DERIVED_TABLES),
+        stage("summaries", build_intermediate_tables, paths["bookings"], *INTERMEDIATE_TABLES),
         stage("warehouse", build_warehouse, paths["bookings"], *TABLES),
         stage("reports", export_reports, f"{output}/warehouse"),
         stage("features", build_features, paths["bookings"], FEATURES),
@@ -49,12 +49,5 @@ def run_all_stages(spark: SparkSession, export: str, output: str) -> DataFrame:
     return stored_row_counts(spark, paths).withColumnRenamed("name", "output_name")
 
 
-def admit_bookings(spark: SparkSession, cleaned: str, output: str) -> DataFrame:
-    """Write the cleaned rows that the booking store takes as ``bookings``, the rest as ``rejected``."""
-    rows = read_parquet(spark, cleaned)
-    tables = {"bookings": admitted_bookings(rows), "rejected": rejected_rows(rows)}
-    return write_tables(tables, output)["bookings"]
-
-
 def _preprocess(spark: SparkSession, features: str, output: str) -> None:
     build_modeling_dataset(read_parquet(spark, features), output)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bookspark.quality import deliveries
 from bookspark.quality.checks import quality_report, schema_differences
-from bookspark.quality.cleaning import clean, cleaning_audit
+from bookspark.quality.cleaning import admitted_bookings, clean, cleaning_audit, rejected_rows
 from bookspark.quality.outliers import OutlierRule
 from bookspark.schema import (
     DELIVERY_TYPES,
@@ -18,8 +18,13 @@ from bookspark.schema import (
     require_columns,
 )
 from bookspark.session import concurrently
-from bookspark.sources.csv_files import read_export, write_csv_report, write_csv_table
-from bookspark.sources.tables import write_table
+from bookspark.sources.csv_files import (
+    read_export,
+    read_landing_folder,
+    write_csv_report,
+    write_csv_table,
+)
+from bookspark.sources.tables import read_parquet, write_table, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -44,11 +49,12 @@ def ingest_files(delivered: DataFrame, output: str) -> Ingestion:
     ``rejected_files``. The text is parsed once for both kinds of record.
     """
     require_columns(delivered, DELIVERY_TYPES, "table of delivered files")
+    parsed = deliveries.parse_records(delivered)
     records, described = concurrently(
         delivered.sparkSession,
         [
-            lambda: write_table(deliveries.parse_records(delivered), output, "records", ["outcome"]),
-            lambda: write_table(deliveries.describe_files(delivered), output, "files"),
+            partial(write_table, parsed, output, "records", partition_by=["outcome"]),
+            partial(write_table, deliveries.describe_files(delivered), output, "files"),
         ],
     )
     return Ingestion(
@@ -59,6 +65,12 @@ def ingest_files(delivered: DataFrame, output: str) -> Ingestion:
     )
 
 
+def ingest_landing_folder(spark: SparkSession, landing: str, output: str) -> DataFrame:
+    """Load every CSV file under a folder, and return the tally per day of delivery."""
+    loaded = ingest_files(read_landing_folder(spark, landing), output)
+    return deliveries.daily_tally(loaded.files, loaded.quarantined)
+
+
 def check_export(spark: SparkSession, export: str, output: str | None = None) -> DataFrame:
     """The quality report of a raw export. Missing and extra columns are named in the log.
 
@@ -91,16 +103,24 @@ def clean_export(spark: SparkSession, export: str, output: str) -> DataFrame:
             lambda: write_csv_report(rule.report(raw), output, "outlier_bounds"),
         ],
     )
+    audit = cleaning_audit(raw, rule, cleaned)
     concurrently(
         spark,
         [
             partial(write_csv_table, cleaned, f"{output}/{CLEANED}.csv"),
-            lambda: write_csv_report(cleaning_audit(raw, rule, cleaned), output, "cleaning_summary"),
+            partial(write_csv_report, audit, output, "cleaning_summary"),
         ],
     )
     return cleaned
 
 
+def admit_bookings(spark: SparkSession, cleaned: str, output: str) -> DataFrame:
+    """Divide cleaned rows into ``bookings`` for the store and ``rejected`` ones with a reason."""
+    rows = read_parquet(spark, cleaned)
+    tables = {"bookings": admitted_bookings(rows), "rejected": rejected_rows(rows)}
+    return write_tables(tables, output)["bookings"]
+
+
 def _log_schema(raw: DataFrame) -> None:
     if missing := missing_columns(raw):
         log.warning("The export lacks expected columns: %s", ", ".join(missing))

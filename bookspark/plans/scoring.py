@@ -65,7 +65,8 @@ def evaluate_model(bookings: DataFrame, output: str) -> DataFrame:
     Writes ``scores``, the bookings with a missing number as ``unscored``, and ``auc.csv``.
     """
     split = with_split(bookings)
-    scores = _write_scores(CancellationModel.fit(split), split, ["booking_id", SPLIT, LABEL], output)
+    model = CancellationModel.fit(split)
+    scores = _write_scores(model, split, ["booking_id", SPLIT, LABEL], output)
     write_csv_report(auc_by_split(scores, "cancel_probability"), output, "auc")
     return scores
 
@@ -85,7 +86,7 @@ def _complete_inputs(rows: DataFrame) -> DataFrame:
 def _write_scores(
     model: CancellationModel, rows: DataFrame, keep: Sequence[str], output: str
 ) -> DataFrame:
-    tables = {"scores": model.score(rows, keep), "unscored": rows.where(~PLAIN_INPUTS.is_complete())}
-    written = write_tables(tables, output)
+    unscored = rows.where(~PLAIN_INPUTS.is_complete())
+    written = write_tables({"scores": model.score(rows, keep), "unscored": unscored}, output)
     log.info("Left %d rows with a missing number unscored", written["unscored"].count())
     return written["scores"]

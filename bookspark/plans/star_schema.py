@@ -6,20 +6,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookspark.errors import IntegrityError
+from bookspark.errors import ConfigurationError, IntegrityError
 from bookspark.operators.reshape import union_all
 from bookspark.plans.progress import Stage, run_stages
 from bookspark.schema import BOOKING_TYPES, require_columns
 from bookspark.session import concurrently
+from bookspark.sources import files
 from bookspark.sources.csv_files import write_csv_report
 from bookspark.sources.tables import read_parquet, read_table, table_path, write_table
-from bookspark.warehouse.constraints import orphan_facts, require_sound
-from bookspark.warehouse.loading import extend_dimension, to_facts, upsert_facts
-from bookspark.warehouse.model import DIMENSIONS, FACTS, Dimension, Warehouse
+from bookspark.warehouse.constraints import require_sound
+from bookspark.warehouse.loading import extend_dimension, merge_actions, to_facts, upsert_facts
+from bookspark.warehouse.model import DIMENSIONS, FACT_IDS, FACTS, Dimension, Warehouse
 from bookspark.warehouse.reports import load_catalogue
 
 log = logging.getLogger(__name__)
 
+MERGE_LOG = "merge_log"
+
 
 def build_warehouse(spark: SparkSession, bookings: str, output: str) -> Warehouse:
     """Write three dimensions and the facts, check all keys, and register the analysis view.
@@ -44,28 +47,36 @@ def build_warehouse(spark: SparkSession, bookings: str, output: str) -> Warehous
 def merge_into_warehouse(spark: SparkSession, bookings: str, stored: str, output: str) -> Warehouse:
     """Write a new warehouse: the stored one with the bookings upserted and every id unchanged.
 
-    The stored warehouse is only read. The new facts say in ``action`` how they came about.
-    After a stop, the job resumes at the unfinished stage.
+    The stored warehouse is only read. The table ``merge_log`` says which bookings were inserted
+    and which replaced. After a stop, the job resumes at the unfinished stage.
     """
+    if files.same_place(spark, stored, output):
+        raise ConfigurationError("The merged warehouse needs another folder than the stored one")
     rows, old = _read_bookings(spark, bookings), Warehouse.read(spark, stored)
     names = [dimension.table for dimension in DIMENSIONS]
 
     def write_facts() -> None:
         dimensions = {name: read_table(spark, output, name) for name in names}
-        facts = write_table(upsert_facts(old.facts, to_facts(rows, dimensions)), output, FACTS)
-        merged = Warehouse({FACTS: facts.where("action != 'kept'"), **dimensions})
-        if lost := orphan_facts(merged).count():
-            raise IntegrityError(f"{lost} merged bookings do not find all three dimensions")
+        incoming, actions = concurrently(
+            spark,
+            [
+                partial(to_facts, rows, dimensions),
+                partial(write_table, merge_actions(old.facts, rows), output, MERGE_LOG),
+            ],
+        )
+        if lost := incoming.where(" OR ".join(f"{name} IS NULL" for name in FACT_IDS)).count():
+            raise IntegrityError(f"{lost} bookings do not find all three dimensions")
+        write_table(upsert_facts(old.facts, incoming, actions), output, FACTS)
+
+    def paths(*tables: str) -> list[str]:
+        return [table_path(output, name) for name in tables]
 
     stages = [
-        Stage(
-            "dimensions",
-            partial(_write_dimensions, rows, old, output),
-            [table_path(output, name) for name in names],
-        ),
-        Stage("facts", write_facts, [table_path(output, FACTS)]),
+        Stage("dimensions", partial(_write_dimensions, rows, old, output), paths(*names)),
+        Stage("facts", write_facts, paths(FACTS, MERGE_LOG)),
     ]
-    run_stages(spark, stages, [bookings, *(table_path(stored, name) for name in old.tables)], output)
+    inputs = [bookings, *(table_path(stored, name) for name in old.tables)]
+    run_stages(spark, stages, inputs, output)
     return Warehouse.read(spark, output)
 
 
@@ -86,7 +97,8 @@ def export_reports(
             F.zeroifnull(F.sum(figure if figure in written.columns else F.lit(0))).alias(figure)
             for figure in ("booking_count", "cancellation_count")
         ]
-        return written.agg(F.lit(name).alias("report_name"), F.count("*").alias("row_count"), *totals)
+        rows = F.count("*").alias("row_count")
+        return written.agg(F.lit(name).alias("report_name"), rows, *totals)
 
     return union_all(concurrently(spark, [partial(export, name) for name in statements]))
 
@@ -94,8 +106,10 @@ def export_reports(
 def table_sizes(warehouse: Warehouse) -> DataFrame:
     """The number of rows and columns of each table."""
     return union_all(
-        rows.selectExpr(
-            f"'{name}' AS table_name", "count(*) AS row_count", f"{len(rows.columns)} AS column_count"
+        rows.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.lit(len(rows.columns)).alias("column_count"),
         )
         for name, rows in warehouse.tables.items()
     )

@@ -17,13 +17,13 @@ from bookspark.warehouse import summaries, updates
 
 log = logging.getLogger(__name__)
 
-DERIVED_TABLES = {
-    "modeling_base": summaries.modeling_base,
+SUMMARIES = {
     "customer_profile_table": summaries.customer_profile,
     "hotel_summary_table": summaries.hotel_summary,
     "time_dimension_table": summaries.time_dimension,
     "booking_behavior_by_arrival_date": summaries.daily_behavior,
 }
+INTERMEDIATE_TABLES = ("cleaned", "modeling_base", *SUMMARIES)
 
 
 def build_intermediate_tables(spark: SparkSession, bookings: str, output: str) -> DataFrame:
@@ -34,8 +34,9 @@ def build_intermediate_tables(spark: SparkSession, bookings: str, output: str) -
     rows = read_parquet(spark, bookings)
     require_columns(rows, [*EXPECTED_COLUMNS, "arrival_date"], "booking table")
     compact = narrow_integers(rows.withColumn("total_stays", total_stays()))
-    tables = {"cleaned": compact} | {name: derive(compact) for name, derive in DERIVED_TABLES.items()}
-    return union_all(_describe(*written) for written in write_tables(tables, output).items())
+    tables = {"cleaned": compact, "modeling_base": summaries.modeling_base(compact)}
+    tables |= {name: summarise(rows) for name, summarise in SUMMARIES.items()}
+    return union_all(_describe(name, table) for name, table in write_tables(tables, output).items())
 
 
 def apply_booking_updates(spark: SparkSession, bookings: str, feed: str, output: str) -> DataFrame:

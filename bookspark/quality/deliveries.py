@@ -51,14 +51,16 @@ def parse_records(files: DataFrame) -> DataFrame:
         }
     )
     is_bad = F.col("reason").isNotNull()
-    return typed.withColumn("reason", _quarantine_reason()).select(
-        "file_id",
-        "record_no",
+    record = F.struct(
         *EXPORT_COLUMNS,
         "reason",
         F.when(is_bad, F.col("line")).alias("line"),
         F.when(is_bad, QUARANTINED).otherwise(ACCEPTED).alias("outcome"),
     )
+    judged = typed.withColumn("reason", _quarantine_reason())
+    # A filter stops at a generator. Pushed any further, it would parse each line once per field.
+    packed = judged.select("file_id", "record_no", F.array(record).alias("record"))
+    return packed.select("file_id", "record_no", F.inline_outer("record"))
 
 
 def accepted_records(records: DataFrame) -> DataFrame:
@@ -82,13 +84,13 @@ def rejected_files(described: DataFrame) -> DataFrame:
     return rejected.select("file_id", "file_name", "record_count", reason.alias("reason"))
 
 
-def daily_tally(described: DataFrame, records: DataFrame) -> DataFrame:
+def daily_tally(described: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Per UTC day of delivery, how many files and records came and what became of them."""
-    quarantined = quarantined_records(records).groupBy("file_id").agg(F.count("*").alias("bad"))
+    per_file = quarantined.groupBy("file_id").agg(F.count("*").alias("bad"))
     bad = F.zeroifnull("bad")
     loadable = F.when(F.col("is_valid"), F.col("record_count")).otherwise(0)
     return (
-        described.join(quarantined, "file_id", "left")
+        described.join(per_file, "file_id", "left")
         .groupBy(utc_day(F.col("delivered_at")).alias("delivery_date"))
         .agg(
             F.count("*").alias("file_count"),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from bookspark.operators.reshape import item_at, melt
-from bookspark.quality.profile import text_columns, value_counts
-from bookspark.schema import quoted
+from bookspark.quality.profile import value_counts
+from bookspark.schema import quoted, text_columns
 
 INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32}
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bookspark.features import demand, exploration, history, price, rfm, risk, stay, timing
 from bookspark.features.table import engineered_columns, feature_table
 from bookspark.functions.bookings import estimated_revenue
-from bookspark.operators.approximate_ranks import approximate_percentiles
+from bookspark.operators.approximate_ranks import with_approximate_percentiles
 from bookspark.operators.lookup import Lookup
 from bookspark.plans.feature_tables import build_features, export_rate_tables
 from bookspark.quality.profile import missing_values
@@ -84,9 +84,8 @@ def approx_percentile_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each booking's approximate percentile rank and fifth by lead time and by revenue."""
     revenue = estimated_revenue().alias("estimated_revenue")
     rows = _bookings(spark, folder).select("booking_id", "lead_time", revenue)
-    ranks = approximate_percentiles(rows, ["lead_time", "estimated_revenue"])
-    ranked = rows.withColumns(dict(zip(["lead_time_pct", "revenue_pct"], ranks.values())))
-    return ranked.selectExpr(
+    ranks = {"lead_time_pct": "lead_time", "revenue_pct": "estimated_revenue"}
+    return with_approximate_percentiles(rows, ranks).selectExpr(
         "*",
         "int(ceil(5 * lead_time_pct)) AS lead_time_quintile",
         "int(ceil(5 * revenue_pct)) AS revenue_quintile",

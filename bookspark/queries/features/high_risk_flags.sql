@@ -14,7 +14,7 @@ SELECT
     booking_id,
     country_threshold,
     agent_threshold,
-    -- Interpolating between two equal rates can round to just above them.
+    -- Interpolating between two equal rates can land just above them.
     ((country_rate >= country_threshold - 1e-15) IS TRUE)::INT AS is_high_risk_country,
     ((agent_rate >= agent_threshold - 1e-15) IS TRUE)::INT AS is_high_risk_agent
 FROM rates, thresholds

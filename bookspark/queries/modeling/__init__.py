@@ -16,6 +16,7 @@ from bookspark.plans import end_to_end, modeling_data, scoring
 from bookspark.plans.feature_tables import build_features
 from bookspark.quality.cleaning import clean
 from bookspark.schema import LABEL
+from bookspark.sources.files import require_input
 from bookspark.sources.scratch import new_folder, stage
 from bookspark.sources.tables import read_table, table_path
 
@@ -125,7 +126,9 @@ def risk_score_auc(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_modeling_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Write the train, validation and test tables, and describe each feature in each."""
-    return _modeling_dataset(spark, folder, new_folder(spark, "modeling")).profile()
+    output = new_folder(spark, "modeling")
+    features = build_features(spark, table_path(folder, "bookings"), output)
+    return modeling_data.build_modeling_dataset(features, output).profile()
 
 
 def feature_selection_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,6 +147,7 @@ def feature_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """The hand-kept feature list, with the best selection evidence for each entry."""
     output = new_folder(spark, "modeling")
     notes = table_path(folder, "feature_notes")
+    require_input(spark, notes)
     report = f"{output}/{modeling_data.SELECTION_REPORT}.csv"
     modeling_data.report_feature_selection(_modeling_dataset(spark, folder, output), output)
     dictionary = modeling_data.build_feature_dictionary(spark, notes, report, output)
@@ -184,4 +188,4 @@ def _modeling_dataset(
     spark: SparkSession, folder: str, output: str
 ) -> modeling_data.ModelingDataset:
     features = build_features(spark, table_path(folder, "bookings"), output)
-    return modeling_data.build_modeling_dataset(features, output)
+    return modeling_data.preprocess_features(features, output)

@@ -9,6 +9,9 @@ WITH train AS ${train_values}, chosen AS (
     )
     UNION ALL
     SELECT DISTINCT booking_id, 'is_canceled', is_canceled FROM train
+    UNION ALL
+    -- This null keeps the label in the matrix even without train rows.
+    SELECT 0, 'is_canceled', NULL
 )
 SELECT
     a.feature_name AS feature_a,

@@ -23,4 +23,5 @@ def statement_names() -> list[str]:
 
 def duckdb_statement(name: str) -> str:
     """A statement ready to run. In the files, ``${other}`` stands for the statement ``other``."""
-    return re.sub(r"\$\{(\w+)}", lambda used: f"(\n{duckdb_statement(used[1])})", _sql_files()[name])
+    text = _sql_files()[name]
+    return re.sub(r"\$\{(\w+)}", lambda used: f"(\n{duckdb_statement(used[1])})", text)

@@ -58,7 +58,8 @@ def apply_booking_updates(spark: SparkSession, folder: str) -> DataFrame:
 def unusable_booking_updates(spark: SparkSession, folder: str) -> DataFrame:
     """The updates that cannot be applied to any booking, and why."""
     feed = read_table(spark, folder, "booking_updates")
-    return unusable_updates(_bookings(spark, folder), feed).select("update_id", "booking_id", "reason")
+    unusable = unusable_updates(_bookings(spark, folder), feed)
+    return unusable.select("update_id", "booking_id", "reason")
 
 
 def hotel_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +102,9 @@ def merge_bookings_into_warehouse(spark: SparkSession, folder: str) -> DataFrame
     """Upsert the bookings into a copy of the stored warehouse and return its facts."""
     bookings, output = table_path(folder, "bookings"), new_folder(spark, "merged")
     merged = star_schema.merge_into_warehouse(spark, bookings, folder, output)
-    return merged.facts.select(*FACT_IDS, "is_canceled", "adr", "action")
+    actions = read_table(spark, output, star_schema.MERGE_LOG)
+    facts = merged.facts.select(*FACT_IDS, "is_canceled", "adr")
+    return facts.join(actions, "booking_id", "left").fillna({"action": "kept"})
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType, StringType
 
 from bookspark.errors import MissingColumnsError
 
@@ -96,6 +97,16 @@ def ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in types.items())
 
 
+def numeric_columns(rows: DataFrame) -> list[str]:
+    """The names of the numeric columns, in table order."""
+    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+
+
+def text_columns(rows: DataFrame) -> list[str]:
+    """The names of the text columns, in table order."""
+    return [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+
+
 def export_columns(raw: DataFrame) -> list[str]:
     """The columns that an export delivered, which is all but the row position."""
     return [name for name in raw.columns if name != "row_id"]

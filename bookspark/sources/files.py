@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(find(spark, path))
 
 
+def same_place(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two spellings name the same location."""
+    places = (_locate(spark, spelling) for spelling in (path, other))
+    return len({system.makeQualified(location).toString() for system, location in places}) == 1
+
+
 def require_input(spark: SparkSession, path: str) -> None:
     """Stop with a plain message if an input is absent."""
     if not exists(spark, path):

@@ -5,17 +5,13 @@ import shutil
 import tempfile
 import threading
 import uuid
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from bookspark.errors import ConfigurationError
-from bookspark.schema import quoted
 from bookspark.sources.tables import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-BYTES_PER_FIELD = 16
 
 _choosing_folder = threading.Lock()
 
@@ -53,26 +49,7 @@ def stage(rows: DataFrame) -> DataFrame:
     return write_parquet(rows, new_folder(rows.sparkSession, "stage"))
 
 
-@dataclass(frozen=True)
-class Snapshot:
-    """A checkpointed table with its measured, uncompressed size."""
-
-    rows: DataFrame
-    row_count: int
-    byte_size: int
-
-
-def snapshot(rows: DataFrame) -> Snapshot:
-    """Compute a narrow table once, checkpoint it reliably and measure it on the way."""
+def snapshot(rows: DataFrame) -> DataFrame:
+    """Compute a narrow table once and checkpoint it reliably, which is quicker than a write."""
     shared_folder(rows.sparkSession)
-    row_bytes = [str(BYTES_PER_FIELD * len(rows.columns))] + [
-        f"coalesce(bigint(octet_length({quoted(name)})), 0)"
-        for name, data_type in rows.dtypes
-        if data_type == "string"
-    ]
-    size = Observation()
-    stored = rows.observe(
-        size, F.expr("count(*) AS row_count"), F.expr(f"sum({' + '.join(row_bytes)}) AS byte_size")
-    ).checkpoint()
-    measured = size.get
-    return Snapshot(stored, measured["row_count"], measured["byte_size"] or 0)
+    return rows.checkpoint()

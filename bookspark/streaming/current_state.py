@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from bookspark.features.demand import HOTEL_DAY, hotel_day_figures, with_occupancy
 from bookspark.operators.lookup import join_null_safe
-from bookspark.sources.scratch import snapshot
 from bookspark.streaming.job import StreamJob, first_sightings
 from bookspark.streaming.tables import AppendTable, UpsertTable
 from bookspark.warehouse.updates import cancellation_notices, latest_status, revenue_at_stake
@@ -45,12 +44,11 @@ def track_cancellations(updates: DataFrame, bookings: DataFrame, output: str) ->
     table = UpsertTable(AppendTable(f"{output}/daily_cancellations", NOTICE_SCHEMA), keys)
 
     def write_batch(notices: DataFrame, batch_id: int) -> None:
-        # A join may skip an empty side, but every partition has to run to commit its state.
-        added = revenue_at_stake(snapshot(notices).rows, bookings)
-        earlier = table.read(notices.sparkSession, before=batch_id)
-        earlier = earlier.withColumnsRenamed({name: f"earlier_{name}" for name in NOTICE_AMOUNTS})
-        sums = [(F.col(name) + F.zeroifnull(f"earlier_{name}")).alias(name) for name in NOTICE_AMOUNTS]
-        table.upsert(join_null_safe(added, earlier, keys).select(*keys, *sums), batch_id)
+        renamed = {name: f"earlier_{name}" for name in NOTICE_AMOUNTS}
+        earlier = table.read(notices.sparkSession, before=batch_id).withColumnsRenamed(renamed)
+        both = join_null_safe(revenue_at_stake(notices, bookings), earlier, keys)
+        sums = {name: F.col(name) + F.zeroifnull(before) for name, before in renamed.items()}
+        table.upsert(both.withColumns(sums).drop(*renamed.values()), batch_id)
 
     new_notices = first_sightings(cancellation_notices(updates))
     return StreamJob(new_notices, write_batch, partial(table.read, updates.sparkSession), output)

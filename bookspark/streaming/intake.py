@@ -29,11 +29,12 @@ def ingest_files(files: DataFrame, output: str) -> StreamJob:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         records = deliveries.parse_records(batch).persist()
         described = deliveries.describe_files(batch)
+        quarantined = deliveries.quarantined_records(records)
         outputs = {
             "accepted": deliveries.accepted_records(records),
-            "quarantined": deliveries.quarantined_records(records),
+            "quarantined": quarantined,
             "rejected_files": deliveries.rejected_files(described),
-            "tally": deliveries.daily_tally(described, records),
+            "tally": deliveries.daily_tally(described, quarantined),
         }
         try:
             _append_all(outputs, output, batch_id)

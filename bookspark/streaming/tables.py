@@ -58,7 +58,8 @@ class UpsertTable:
         """Insert or replace the given rows, of which there is at most one per key."""
         if batch_id > 0 and batch_id % COMPACTION_INTERVAL == 0:
             earlier = self._versions(changed.sparkSession, before=batch_id)
-            changed = self._newest(earlier.unionByName(changed.withColumn("batch", F.lit(batch_id))))
+            latest = changed.withColumn("batch", F.lit(batch_id))
+            changed = self._newest(earlier.unionByName(latest))
         self.batches.write(changed, batch_id)
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:

@@ -11,22 +11,26 @@ from bookspark.warehouse.model import DIMENSIONS, FACT_IDS, FACTS, Dimension, Wa
 
 def orphan_facts(warehouse: Warehouse) -> DataFrame:
     """The facts that drop out of the analysis view, and which of their lookups fail."""
-    flags = [_missing_flag(dimension) for dimension in DIMENSIONS]
-    return _with_missing_flags(warehouse).where(" OR ".join(flags)).select(*FACT_IDS, *flags)
+    facts, flags = warehouse.facts, []
+    for dimension in DIMENSIONS:
+        flags.append(dimension.id.replace("_id", "_missing"))
+        known = warehouse.tables[dimension.table].select(dimension.id)
+        facts = facts.join(known.withColumn(flags[-1], F.lit(False)), dimension.id, "left")
+    return facts.fillna(True, flags).where(" OR ".join(flags)).select(*FACT_IDS, *flags)
 
 
 def constraint_violations(warehouse: Warehouse) -> DataFrame:
     """The ``violation_count`` of every primary, natural, not-null and foreign key rule."""
-    figures = {
-        dimension.table: _dimension_figures(dimension, warehouse.tables[dimension.table])
-        for dimension in DIMENSIONS
-    }
-    figures[FACTS] = _fact_figures(warehouse)
+    figures = [(FACTS, _fact_figures(warehouse.facts))]
+    for dimension in DIMENSIONS:
+        members = warehouse.tables[dimension.table]
+        figures.append((dimension.table, _dimension_figures(dimension, members)))
+        figures.append((FACTS, _unknown_ids(dimension, warehouse.facts, members)))
     return union_all(
         metric_rows(counts).selectExpr(
             f"'{table}' AS table_name", "metric AS rule", "value AS violation_count"
         )
-        for table, counts in figures.items()
+        for table, counts in figures
     )
 
 
@@ -46,33 +50,18 @@ def _dimension_figures(dimension: Dimension, members: DataFrame) -> DataFrame:
     )
 
 
-def _fact_figures(warehouse: Warehouse) -> DataFrame:
-    def unknown_ids(dimension: Dimension) -> Column:
-        unknown = F.isnotnull(dimension.id) & F.col(_missing_flag(dimension))
-        return F.count_if(unknown).alias(f"foreign_key:{dimension.id}")
-
-    return _with_missing_flags(warehouse).agg(
-        _repeats("booking_id").alias("primary_key"),
-        *(_nulls(dimension.id) for dimension in DIMENSIONS),
-        _nulls(LABEL),
-        *map(unknown_ids, DIMENSIONS),
-    )
-
-
-def _with_missing_flags(warehouse: Warehouse) -> DataFrame:
-    """Flag unmatched ids with existence joins, which a repeated dimension id cannot inflate."""
-
-    def is_known(dimension: Dimension) -> Column:
-        members = warehouse.tables[dimension.table].alias("member")
-        wanted = F.col(f"fact.{dimension.id}").outer()
-        return members.where(F.col(f"member.{dimension.id}") == wanted).exists()
-
-    flags = {_missing_flag(dimension): ~is_known(dimension) for dimension in DIMENSIONS}
-    return warehouse.facts.alias("fact").withColumns(flags)
+def _fact_figures(facts: DataFrame) -> DataFrame:
+    required = [*(dimension.id for dimension in DIMENSIONS), LABEL]
+    return facts.agg(_repeats("booking_id").alias("primary_key"), *map(_nulls, required))
 
 
-def _missing_flag(dimension: Dimension) -> str:
-    return dimension.id.replace("_id", "_missing")
+def _unknown_ids(dimension: Dimension, facts: DataFrame, members: DataFrame) -> DataFrame:
+    """Facts are counted per id before the join, so a crowded id is a single row in it."""
+    used = facts.dropna(subset=dimension.id).groupBy(dimension.id).count()
+    known = members.select(dimension.id, F.lit(True).alias("is_known"))
+    # An anti join would be moved below the count by the optimizer; an outer join stays put.
+    unknown = used.join(known, dimension.id, "left").where(F.isnull("is_known"))
+    return unknown.agg(F.zeroifnull(F.sum("count")).alias(f"foreign_key:{dimension.id}"))
 
 
 def _repeats(*names: str) -> Column:

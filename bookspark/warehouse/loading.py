@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookspark.functions.bookings import total_stays
-from bookspark.operators.lookup import Lookup, join_null_safe
+from bookspark.operators.lookup import Lookup, broadcast_if_small, join_null_safe
 from bookspark.operators.running_totals import Total, with_totals_before
 from bookspark.schema import BOOKING_TYPES
 from bookspark.session import concurrently
@@ -28,10 +28,7 @@ def extend_dimension(
         keys = matched.where(F.isnull(dimension.id)).drop(dimension.id)
         last_id = stored.agg(F.zeroifnull(F.max(dimension.id))).first()[0]
 
-    new_keys = snapshot(keys)
-    numbered = with_totals_before(
-        new_keys.rows, [F.col("first_seen")], [Total("earlier", "one")], new_keys.row_count
-    )
+    numbered = with_totals_before(snapshot(keys), [F.col("first_seen")], [Total("earlier", "one")])
     members = numbered.select((F.col("earlier") + last_id + 1).alias(dimension.id), *dimension.key)
     if stored is not None:
         members = stored.unionByName(members, allowMissingColumns=True)
@@ -53,17 +50,22 @@ def to_facts(bookings: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
     return bookings.selectExpr(*FACT_IDS, *measures).withColumn("total_stays", total_stays())
 
 
-def upsert_facts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Let incoming facts replace all stored ones of their ``booking_id``, and keep the rest.
+def merge_actions(stored: DataFrame, bookings: DataFrame) -> DataFrame:
+    """For each ``booking_id``, its ``action``: "replaced" if it has stored facts, or "inserted"."""
+    known = stored.select("booking_id", F.lit("replaced").alias("action")).distinct()
+    return bookings.select("booking_id").join(known, "booking_id", "left").fillna("inserted")
+
+
+def upsert_facts(stored: DataFrame, incoming: DataFrame, actions: DataFrame) -> DataFrame:
+    """The incoming facts, plus the stored ones that they do not replace.
 
-    ``action`` records what happened to each row: inserted, replaced or kept.
+    Whole rows are shuffled only if the replaced ids are too many to broadcast.
     """
-    replacing = stored.select("booking_id", F.lit("replaced").alias("action")).distinct()
-    merged = incoming.join(replacing, "booking_id", "left").fillna({"action": "inserted"})
-    kept = stored.join(incoming.select("booking_id"), "booking_id", "left_anti").withColumns(
-        {"total_stays": total_stays(), "action": F.lit("kept")}
+    replaced = actions.where("action = 'replaced'").select("booking_id")
+    kept = stored.join(broadcast_if_small(replaced), "booking_id", "left_anti")
+    return incoming.unionByName(
+        kept.withColumn("total_stays", total_stays()), allowMissingColumns=True
     )
-    return merged.unionByName(kept, allowMissingColumns=True)
 
 
 def _ids_by_key(dimension: Dimension, members: DataFrame) -> DataFrame:

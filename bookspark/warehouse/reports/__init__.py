@@ -1,6 +1,8 @@
 """The catalogue of SQL reports: one Spark SQL file per report, named after it.
 
 The statements read the views that ``Warehouse.register`` provides. To add a report, add a file.
+Mean prices are cut to nine decimals before they are rounded to cents, so that the order in which
+Spark adds them up cannot tip an exact half one way today and the other way tomorrow.
 """
 
 from importlib import resources

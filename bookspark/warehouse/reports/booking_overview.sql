@@ -3,7 +3,7 @@ SELECT
     count(*) AS booking_count,
     sum(is_canceled) AS cancellation_count,
     round(avg(is_canceled), 4) AS cancellation_rate,
-    round(avg(adr), 2) AS avg_adr,
+    round(round(avg(adr), 9), 2) AS avg_adr,
     round(avg(lead_time), 2) AS avg_lead_time,
     round(avg(total_stays), 2) AS avg_total_stays
 FROM booking_analysis_view

@@ -4,7 +4,7 @@ SELECT
     count(*) AS booking_count,
     sum(is_canceled) AS cancellation_count,
     round(avg(is_canceled), 4) AS cancellation_rate,
-    round(avg(adr), 2) AS avg_adr
+    round(round(avg(adr), 9), 2) AS avg_adr
 FROM booking_analysis_view
 GROUP BY hotel
 ORDER BY booking_count DESC, hotel NULLS LAST

@@ -5,7 +5,7 @@ SELECT
     round(count(*) / (SELECT count(*) FROM booking_analysis_view), 4) AS booking_share,
     sum(is_canceled) AS cancellation_count,
     round(avg(is_canceled), 4) AS cancellation_rate,
-    round(avg(adr), 2) AS avg_adr
+    round(round(avg(adr), 9), 2) AS avg_adr
 FROM booking_analysis_view
 GROUP BY distribution_channel
 ORDER BY booking_count DESC, distribution_channel NULLS LAST

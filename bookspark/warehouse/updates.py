@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bookspark.functions.bookings import estimated_revenue
 from bookspark.functions.dates import utc_day
+from bookspark.operators.lookup import broadcast_if_small
 from bookspark.schema import LABEL, OUTCOME_COLUMNS
 
 STATUS_COLUMNS = (LABEL, *OUTCOME_COLUMNS)
@@ -34,7 +35,7 @@ def apply_updates(bookings: DataFrame, updates: DataFrame) -> DataFrame:
     )
     return (
         bookings.drop("update_count", "last_changed_at")
-        .join(changes, "booking_id", "left")
+        .join(broadcast_if_small(changes), "booking_id", "left")
         .withColumns({name: F.coalesce(f"new_{name}", name) for name in UPDATABLE_COLUMNS})
         .withColumn("update_count", F.zeroifnull("update_count"))
         .drop(*(f"new_{name}" for name in UPDATABLE_COLUMNS))
@@ -75,7 +76,7 @@ def revenue_at_stake(notices: DataFrame, bookings: DataFrame) -> DataFrame:
     per_booking = notices.groupBy("booking_id", "notice_date").agg(F.count("*").alias("notices"))
     stays = bookings.select("booking_id", "hotel", estimated_revenue().alias("revenue"))
     return (
-        per_booking.join(stays, "booking_id")
+        stays.join(broadcast_if_small(per_booking), "booking_id")
         .groupBy("hotel", "notice_date")
         .agg(
             F.sum("notices").alias("notice_count"),

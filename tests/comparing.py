@@ -1,5 +1,6 @@
 """Comparing a Spark result with the DuckDB statement of the same name."""
 
+import csv
 from pathlib import Path
 
 import duckdb
@@ -19,6 +20,12 @@ def run_statement(name: str, folder: str) -> pa.Table:
         return connection.sql(duckdb_statement(name)).to_arrow_table()
 
 
+def read_report(path: str | Path) -> list[dict[str, str]]:
+    """The rows of a CSV report, as a program other than Spark reads them."""
+    with open(path, encoding="utf-8-sig", newline="") as file:
+        return list(csv.DictReader(file))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal names, types and rows in any order; doubles may differ by rounding noise."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
