@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from bookspark.errors import BooksparkError
+from bookspark.modeling.dataset import ModelingDataset
 from bookspark.plans import (
     end_to_end,
     feature_tables,
@@ -133,6 +134,6 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
     path = getattr(options, parameter.name)
     if parameter.annotation is DataFrame:
         return read_parquet(spark, path)
-    if parameter.annotation is modeling_data.ModelingDataset:
-        return modeling_data.ModelingDataset.read(spark, path)
+    if parameter.annotation is ModelingDataset:
+        return ModelingDataset.read(spark, path)
     return path

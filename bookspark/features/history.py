@@ -18,6 +18,9 @@ PRICE_KEYS = ("hotel", "city", "customer_group")
 
 AFTER_ANY_DAY = 2**31 - 1
 
+# The mean of many equal prices misses that price by up to this share, purely from adding doubles.
+SUMMING_NOISE = 1e-10
+
 
 def key_column(key: str) -> str:
     """The column that holds a history key."""
@@ -90,8 +93,11 @@ def _cancel_features(key: str) -> dict[str, Column]:
 
 
 def _price_features(key: str, overall_price: float | None) -> dict[str, Column]:
-    usual = F.coalesce(F.try_divide(f"_paid_by_{key}", _history_size(key)), F.lit(overall_price))
+    """A price that equals its history's mean gets a ratio of exactly 1, so that such rows tie."""
+    price = F.col("adr")
+    mean = F.coalesce(F.try_divide(f"_paid_by_{key}", _history_size(key)), F.lit(overall_price))
+    usual = F.when(F.abs(mean - price) <= SUMMING_NOISE * price, price).otherwise(mean)
     return {
         f"{key}_hist_avg_adr": usual,
-        f"price_to_{key}_hist_avg": F.coalesce(F.try_divide("adr", usual), F.lit(1.0)),
+        f"price_to_{key}_hist_avg": F.coalesce(F.try_divide(price, usual), F.lit(1.0)),
     }

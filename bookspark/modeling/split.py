@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bookspark.errors import IntegrityError
 from bookspark.functions.bookings import has_valid_label
-from bookspark.operators.order_statistics import OrderStatistics, Tie
+from bookspark.operators.order_statistics import OrderStatistics
 from bookspark.operators.reshape import every_position, item_at, melt
 from bookspark.schema import LABEL, quoted
 from bookspark.warehouse.summaries import booking_figures
@@ -24,7 +24,7 @@ SPLIT = "dataset_split"
 SPLITS = TRAIN, VALIDATION, TEST = ("train", "validation", "test")
 
 # The shares of a class that lie before validation and before test.
-BORDER_SHARES = (Fraction(7, 10), Fraction(9, 10))
+SHARE_BEFORE = {VALIDATION: Fraction(7, 10), TEST: Fraction(9, 10)}
 
 # Thirteen hexadecimal digits are the most that a double holds exactly.
 PREFIX_DIGITS = 13
@@ -32,46 +32,54 @@ PREFIX_DIGITS = 13
 
 @dataclass(frozen=True)
 class StratifiedSplit:
-    """For each label, the digest and booking id at which validation and test begin."""
+    """For each label and later split, the digest and booking id at which that split begins."""
 
-    borders: Mapping[int, Sequence[tuple[str, int]]]
+    borders: Mapping[tuple[int, str], tuple[str, int]]
     seed: int = SEED
 
     @classmethod
     def fit(cls, bookings: DataFrame, seed: int = SEED) -> "StratifiedSplit":
-        """Find the borders for a table whose ids are unique and whose labels are 0 or 1."""
+        """Find the borders for a table whose ids are unique and whose labels are 0 or 1.
+
+        Digests are uniform, so each border lies close to a point known in advance. Order
+        statistics are finest near zero, so measuring from that point finds it in two scans.
+        """
         hashed = bookings.select("booking_id", LABEL, _digest(f"{seed}:").alias("digest"))
-        prefix = _prefix(F.col("digest"))
-        classes = {str(label): F.when(F.col(LABEL) == label, F.col("prefix")) for label in (0, 1)}
+        offsets = {
+            (label, name): F.when(F.col(LABEL) == label, F.col("prefix") - _expected_prefix(name))
+            for label in (0, 1)
+            for name in SHARE_BEFORE
+        }
         ordered = OrderStatistics(
-            hashed.withColumn("prefix", prefix), classes | {"other": F.when(~has_valid_label(), 0)}
+            hashed.withColumn("prefix", _prefix(F.col("digest"))),
+            offsets | {"invalid": F.when(~has_valid_label(), 0)},
         )
-        if ordered.count("other"):
-            raise IntegrityError(f"{LABEL} is not 0 or 1 in {ordered.count('other')} bookings")
+        if invalid := ordered.count("invalid"):
+            raise IntegrityError(f"{LABEL} is not 0 or 1 in {invalid} bookings")
         positions = {
-            label: [int(share * ordered.count(label)) for share in BORDER_SHARES]
-            for label in classes
-            if ordered.count(label)
+            (label, name): [int(SHARE_BEFORE[name] * size)]
+            for label, name in offsets
+            if (size := ordered.count((label, name)))
         }
-        borders = dict.fromkeys((0, 1), [("", 0)] * len(BORDER_SHARES))
-        for label, ties in ordered.ties_at(positions).items():
-            members = hashed.where(F.col(LABEL) == int(label))
-            borders[int(label)] = [_border(members, *at) for at in zip(positions[label], ties)]
+        borders = dict.fromkeys(offsets, ("", 0))
+        for (label, name), (tie,) in ordered.ties_at(positions).items():
+            borders[label, name] = _border(
+                hashed.where(F.col(LABEL) == label),
+                prefix=int(tie.value) + _expected_prefix(name),
+                skip=positions[label, name][0] - tie.before,
+            )
         return cls(borders, seed)
 
     def assign(self, bookings: DataFrame) -> DataFrame:
         """Add ``dataset_split``."""
         place = F.struct(_digest(f"{self.seed}:"), F.col("booking_id").cast("bigint"))
 
-        def border(index: int) -> Column:
-            def of_class(label: int) -> Column:
-                digest, booking_id = self.borders[label][index]
-                return F.struct(F.lit(digest), F.lit(booking_id).cast("bigint"))
-
-            return F.when(F.col(LABEL) == 1, of_class(1)).otherwise(of_class(0))
+        def comes_before(name: str) -> Column:
+            kept, cancelled = ("struct('{}', {}L)".format(*self.borders[n, name]) for n in (0, 1))
+            return place < F.expr(f"if({LABEL} = 1, {cancelled}, {kept})")
 
-        name = F.when(place < border(0), TRAIN).when(place < border(1), VALIDATION).otherwise(TEST)
-        return bookings.withColumn(SPLIT, name)
+        split = F.when(comes_before(VALIDATION), TRAIN).when(comes_before(TEST), VALIDATION)
+        return bookings.withColumn(SPLIT, split.otherwise(TEST))
 
 
 def with_split(bookings: DataFrame) -> DataFrame:
@@ -119,19 +127,23 @@ def repeatable_sample(bookings: DataFrame, size: int = 30_000, seed: int = SEED)
     return bookings.where(_prefix(digest) <= reach).orderBy(digest, "booking_id").limit(size)
 
 
+def _digest(salt: str) -> Column:
+    return F.md5(F.concat(F.lit(salt), F.col("booking_id").cast("string")))
+
+
 def _prefix(digest: Column) -> Column:
     return F.conv(F.substring(digest, 1, PREFIX_DIGITS), 16, 10).cast("bigint")
 
 
-def _digest(salt: str) -> Column:
-    return F.md5(F.concat(F.lit(salt), F.col("booking_id").cast("string")))
+def _expected_prefix(name: str) -> int:
+    return int(SHARE_BEFORE[name] * 16**PREFIX_DIGITS)
 
 
-def _border(members: DataFrame, position: int, tie: Tie) -> tuple[str, int]:
-    """A place in a class's order with exactly ``position`` rows before it."""
-    prefix = f"{int(tie.value):0{PREFIX_DIGITS}x}"
-    if tie.before == position:
+def _border(members: DataFrame, prefix: int, skip: int) -> tuple[str, int]:
+    """The place in a class's order that follows ``skip`` of the rows with a digest prefix."""
+    digits = f"{prefix:0{PREFIX_DIGITS}x}"
+    if not skip:
         # A bare prefix sorts just before every digest that starts with it.
-        return prefix, 0
-    sharing = members.where(F.col("digest").startswith(prefix)).select("digest", "booking_id")
-    return tuple(sharing.orderBy("digest", "booking_id").offset(position - tie.before).first())
+        return digits, 0
+    sharing = members.where(F.col("digest").startswith(digits)).select("digest", "booking_id")
+    return tuple(sharing.orderBy("digest", "booking_id").offset(skip).first())

@@ -11,7 +11,7 @@ whole numbers take one pass, prices two, and no finite doubles more than six.
 """
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -28,6 +28,8 @@ LISTED_CELL_ROWS = 16_384
 
 QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
 
+Name = Hashable
+
 CELL = np.dtype([("low", "f8"), ("high", "f8"), ("count", "i8")])
 
 
@@ -61,7 +63,7 @@ class OrderStatistics:
     """
 
     def __init__(
-        self, rows: DataFrame, measures: Mapping[str, Column], weight: Column | None = None
+        self, rows: DataFrame, measures: Mapping[Name, Column], weight: Column | None = None
     ):
         self._slots = {name: f"measure_{index}" for index, name in enumerate(measures)}
         self._rows = rows.select(
@@ -72,34 +74,34 @@ class OrderStatistics:
         first_pass = self._count_cells(list(self._slots.values()), f"sign(value) * {magnitude}")
         self._cells = dict(zip(measures, first_pass))
 
-    def count(self, name: str) -> int:
+    def count(self, name: Name) -> int:
         """The number of values of a measure."""
         return int(self._cells[name]["count"].sum())
 
-    def maximum(self, name: str) -> float | None:
+    def maximum(self, name: Name) -> float | None:
         """The greatest value of a measure, if it has any."""
         return float(self._cells[name]["high"][-1]) if self.count(name) else None
 
-    def ceiling(self, name: str, position: int) -> float:
+    def ceiling(self, name: Name, position: int) -> float:
         """A value at or just above the one at a position, without a further pass."""
         cells = self._cells[name]
         reaching = cells["high"][cells["count"].cumsum() > position]
         return float(reaching[0]) if len(reaching) else math.inf
 
-    def ties_at(self, positions: Mapping[str, Sequence[int]]) -> dict[str, list[Tie]]:
+    def ties_at(self, positions: Mapping[Name, Sequence[int]]) -> dict[Name, list[Tie]]:
         """For each measure, the values at the given positions of its sorted order, from 0."""
 
-        def holders(name: str) -> np.ndarray:
+        def holders(name: Name) -> np.ndarray:
             ends = self._cells[name]["count"].cumsum()
             return np.searchsorted(ends, positions[name], side="right")
 
         self._narrow(positions, holders)
         return {name: [self._tie(name, index) for index in holders(name)] for name in positions}
 
-    def counts_below(self, name: str, limits: Sequence[float]) -> list[int]:
+    def counts_below(self, name: Name, limits: Sequence[float]) -> list[int]:
         """For each limit, the number of values strictly below it."""
 
-        def straddlers(name: str) -> list[int]:
+        def straddlers(name: Name) -> list[int]:
             low, high = self._cells[name]["low"], self._cells[name]["high"]
             return [i for limit in limits for i in np.flatnonzero((low < limit) & (limit <= high))]
 
@@ -107,7 +109,7 @@ class OrderStatistics:
         cells = self._cells[name]
         return [int(cells["count"][cells["high"] < limit].sum()) for limit in limits]
 
-    def interpolate(self, places: Mapping[str, Sequence[Fraction]]) -> dict[str, list[float]]:
+    def interpolate(self, places: Mapping[Name, Sequence[Fraction]]) -> dict[Name, list[float]]:
         """For each measure, the linear interpolation at fractional positions, from 0."""
         neighbours = {
             name: [*map(math.floor, wanted), *map(math.ceil, wanted)]
@@ -121,14 +123,14 @@ class OrderStatistics:
             for name, ties in self.ties_at(neighbours).items()
         }
 
-    def quantiles(self, shares: Sequence[Fraction]) -> dict[str, list[float | None]]:
+    def quantiles(self, shares: Sequence[Fraction]) -> dict[Name, list[float | None]]:
         """Linearly interpolated quantiles of every measure; None where it has no values."""
         found = self.interpolate(
             {name: [share * (n - 1) for share in shares] for name, n in self._filled().items()}
         )
         return {name: found.get(name, [None] * len(shares)) for name in self._cells}
 
-    def rank_scales(self, levels: int = 5) -> dict[str, RankScale]:
+    def rank_scales(self, levels: int = 5) -> dict[Name, RankScale]:
         """For every measure, the scale ``ceil(levels * rank / n)``; ties share their mean rank.
 
         The score never falls as the value rises, so a few thresholds replace the ranking.
@@ -139,7 +141,7 @@ class OrderStatistics:
             {name: [step * n // levels for step in steps] for name, n in sizes.items()}
         )
 
-        def threshold(name: str, step: int, tie: Tie) -> float:
+        def threshold(name: Name, step: int, tie: Tie) -> float:
             mean_rank = tie.before + Fraction(tie.count + 1, 2)
             earns_point = levels * mean_rank > step * sizes[name]
             return tie.value if earns_point else math.nextafter(tie.value, math.inf)
@@ -151,15 +153,15 @@ class OrderStatistics:
             for name in self._cells
         }
 
-    def _filled(self) -> dict[str, int]:
+    def _filled(self) -> dict[Name, int]:
         return {name: self.count(name) for name in self._cells if self.count(name)}
 
-    def _tie(self, name: str, index: int) -> Tie:
+    def _tie(self, name: Name, index: int) -> Tie:
         cells = self._cells[name]
         before = cells["count"][:index].sum()
         return Tie(float(cells["low"][index]), int(before), int(cells["count"][index]))
 
-    def _narrow(self, names: Iterable[str], choose: Callable[[str], Iterable[int]]) -> None:
+    def _narrow(self, names: Iterable[Name], choose: Callable[[Name], Iterable[int]]) -> None:
         """Subdivide the cells that ``choose`` points at until each holds a single value."""
         while wide := [
             (name, index)
@@ -172,7 +174,7 @@ class OrderStatistics:
                 cells = self._cells[name]
                 self._cells[name] = np.concatenate([cells[:index], parts, cells[index + 1 :]])
 
-    def _subdivide(self, wide: Sequence[tuple[str, int]]) -> list[np.ndarray]:
+    def _subdivide(self, wide: Sequence[tuple[Name, int]]) -> list[np.ndarray]:
         """Split crowded cells into equal parts, and list the values of the others."""
         values, parts = [], []
         for position, (name, index) in enumerate(wide):

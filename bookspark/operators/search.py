@@ -12,12 +12,13 @@ def with_count_below(rows: DataFrame, name: str, value: str, ascending: Sequence
     """Add how many of the ascending constants lie below the column ``value``; 0 for null.
 
     This is a binary search that works for any ordered type, structs included. Each halving is a
-    projection of its own, which keeps the search inside generated code.
+    projection of its own, which keeps the search inside generated code, and carries only the
+    constants that it can probe, so each constant is in the plan once.
     """
-    constants = constant_array(ascending, rows.schema[value].dataType.simpleString())
+    data_type = rows.schema[value].dataType.simpleString()
     rows = rows.withColumn(name, F.lit(0))
-    for bit in reversed(range(len(ascending).bit_length())):
-        further = F.col(name) + (1 << bit)
-        is_below = F.try_element_at(constants, further) < F.col(value)
-        rows = rows.withColumn(name, F.when(is_below, further).otherwise(F.col(name)))
+    for level in reversed(range(len(ascending).bit_length())):
+        probes = constant_array(ascending[2**level - 1 :: 2 ** (level + 1)], data_type)
+        is_past = F.when(F.get(probes, name) < F.col(value), 1).otherwise(0)
+        rows = rows.withColumn(name, 2 * F.col(name) + is_past)
     return rows

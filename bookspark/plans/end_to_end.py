@@ -4,10 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bookspark.modeling.dataset import COMBINED, INCOMPLETE
 from bookspark.modeling.split import SPLITS
 from bookspark.plans.feature_tables import FEATURES, build_features
 from bookspark.plans.intake import CLEANED, admit_bookings, clean_export
-from bookspark.plans.modeling_data import COMBINED, INCOMPLETE, build_modeling_dataset
+from bookspark.plans.modeling_data import build_modeling_dataset
 from bookspark.plans.progress import Stage, run_stages
 from bookspark.plans.star_schema import build_warehouse, export_reports
 from bookspark.plans.summary_tables import INTERMEDIATE_TABLES, build_intermediate_tables

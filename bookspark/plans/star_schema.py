@@ -85,10 +85,11 @@ def export_reports(
 ) -> DataFrame:
     """Run every statement of the report catalogue and write each as ``<name>.csv``.
 
+    All reports see the same facts, those that have all three dimensions, so that they reconcile.
     Returns one row per exported file, with its rows and the bookings that they add up to.
     """
     statements = load_catalogue(catalogue)
-    Warehouse.read(spark, warehouse).register()
+    Warehouse.read(spark, warehouse).register(with_orphans=False)
 
     def export(name: str) -> DataFrame:
         written = write_csv_report(spark.sql(statements[name]), output, name)

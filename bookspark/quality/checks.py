@@ -83,7 +83,7 @@ def quality_report(raw: DataFrame) -> DataFrame:
     Equal rows are counted first, which finds the duplicates and collapses heavy repeats on the
     map side. All other figures are then sums over those counts.
     """
-    columns = export_columns(raw)
+    columns, candidates = export_columns(raw), id_candidate_columns(raw)
     distinct = raw.groupBy(*map(quoted, columns)).agg(F.count("*").alias("_copies"))
     rows = F.zeroifnull(F.sum("_copies"))
     sections = {
@@ -99,7 +99,8 @@ def quality_report(raw: DataFrame) -> DataFrame:
         "consistency": _consistency_figures(columns),
         "uniqueness": {
             "duplicate_row_count": rows - F.count("*"),
-            "id_candidate_count": F.lit(len(id_candidate_columns(raw))),
+            "id_candidate_count": F.lit(len(candidates)),
+            **{f"{name}_is_unique": _values_in(name) == rows for name in candidates},
         },
     }
     names = [(section, metric) for section, figures in sections.items() for metric in figures]
@@ -163,5 +164,10 @@ def _consistency_figures(columns: Sequence[str]) -> dict[str, Column]:
     return figures
 
 
+def _values_in(name: str) -> Column:
+    """The number of distinct values; inside a struct, null counts as one."""
+    return F.count_distinct(F.struct(quoted(name)))
+
+
 def _nulls_in(name: str) -> Column:
     return F.expr(f"coalesce(sum(_copies) FILTER (WHERE {quoted(name)} IS NULL), 0)")

@@ -1,5 +1,6 @@
 WITH ratios AS (
-    SELECT booking_id, price_to_customer_group_hist_avg AS ratio FROM ${price_history_features}
+    SELECT booking_id, if(abs(ratio - 1) <= 1e-10, 1, ratio) AS ratio
+    FROM (SELECT *, price_to_customer_group_hist_avg AS ratio FROM ${price_history_features})
 )
 SELECT
     booking_id,

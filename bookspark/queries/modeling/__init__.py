@@ -8,10 +8,10 @@ from bookspark.features.risk import with_risk_score
 from bookspark.functions.bookings import customer_group_key
 from bookspark.modeling import correlation, mutual_information, preprocessing, split
 from bookspark.modeling.auc import auc_by_split
+from bookspark.modeling.dataset import ModelingDataset
 from bookspark.modeling.encoders import OneHotEncoder, Scaler, TargetEncoder
 from bookspark.modeling.preprocessing import PLAIN_INPUTS
 from bookspark.modeling.split import SPLIT, TRAIN, train_rows
-from bookspark.operators.reshape import small_table
 from bookspark.plans import end_to_end, modeling_data, scoring
 from bookspark.plans.feature_tables import build_features
 from bookspark.quality.cleaning import clean
@@ -109,12 +109,12 @@ def mutual_information_binned(spark: SparkSession, folder: str) -> DataFrame:
 
 def mutual_information_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """How much each processed feature says about the label, judged by three nearest neighbours."""
-    dataset = _modeling_dataset(spark, folder, new_folder(spark, "modeling"))
-    names = {feature.column: feature.name for feature in dataset.recipe.kept}
-    estimates = mutual_information.neighbor_mutual_information(dataset.train, list(names))
-    spelled = small_table(spark, names.items(), {"feature_name": "string", "name": "string"})
-    named = estimates.join(spelled, "feature_name")
-    return named.selectExpr("name AS feature_name", "mutual_information")
+    return _modeling_dataset(spark, folder, new_folder(spark, "modeling")).neighbor_information()
+
+
+def processed_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlations among the label and the twenty processed features most related to it."""
+    return _modeling_dataset(spark, folder, new_folder(spark, "modeling")).strongest_correlations()
 
 
 def risk_score_auc(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,8 +184,6 @@ def _split(spark: SparkSession, folder: str) -> DataFrame:
     return split.with_split(bookings).withColumn("customer_group_key", customer_group_key())
 
 
-def _modeling_dataset(
-    spark: SparkSession, folder: str, output: str
-) -> modeling_data.ModelingDataset:
+def _modeling_dataset(spark: SparkSession, folder: str, output: str) -> ModelingDataset:
     features = build_features(spark, table_path(folder, "bookings"), output)
     return modeling_data.preprocess_features(features, output)

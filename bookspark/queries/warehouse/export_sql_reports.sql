@@ -6,7 +6,8 @@ WITH reports(report_name, counts) AS (
     FROM ${cancel_rate_by_hotel}
     UNION ALL
     SELECT 'cancellation_rate_time_trend', list([booking_count, cancellation_count])
-    FROM ${cancellation_rate_time_trend}
+    -- Over the facts that have all dimensions, this report has the groups of the monthly trend.
+    FROM ${monthly_booking_trend}
     UNION ALL
     SELECT 'country_booking_behavior_top20', list([booking_count, cancellation_count])
     FROM ${country_booking_behavior_top20}

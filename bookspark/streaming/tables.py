@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from bookspark.sources import files
 
 # Every so many batches an upsert rewrites the whole table, which keeps reads short.
+# Once the batch after such a rewrite is finished, earlier folders are never read again.
 COMPACTION_INTERVAL = 20
 
 

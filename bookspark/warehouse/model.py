@@ -113,9 +113,16 @@ class Warehouse:
         )
         return view.withColumnsRenamed(CALENDAR_NAMES_IN_VIEW)
 
-    def register(self) -> DataFrame:
-        """Offer the view and each ``warehouse_<table>`` to SQL in this session; return the view."""
-        for name, rows in self.tables.items():
+    def register(self, with_orphans: bool = True) -> DataFrame:
+        """Offer the view and each ``warehouse_<table>`` to SQL in this session; return the view.
+
+        Without orphans, the fact table on offer holds the same bookings as the view.
+        """
+        facts = self.facts
+        if not with_orphans:
+            for dimension in DIMENSIONS:
+                facts = facts.join(self.tables[dimension.table], dimension.id, "left_semi")
+        for name, rows in {**self.tables, FACTS: facts.select(self.facts.columns)}.items():
             rows.createOrReplaceTempView(f"warehouse_{name}")
         view = self.analysis_view()
         view.createOrReplaceTempView(ANALYSIS_VIEW)

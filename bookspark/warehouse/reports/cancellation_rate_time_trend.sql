@@ -1,5 +1,4 @@
--- Cancellations by year and month. It needs only the date, so it also counts the facts
--- whose hotel or customer group is unknown.
+-- Cancellations by year and month. It needs no dimension but the date.
 SELECT
     year(arrival_date) AS year,
     month(arrival_date) AS month,

@@ -47,6 +47,12 @@ def test_history_runs_by_arrival_then_status_date_then_id(spark):
     ]
 
 
+def test_a_price_that_never_changes_is_always_its_own_mean(spark):
+    rows = table(spark, "bookings", [booking(number, adr=100.1) for number in range(3000)])
+    found = history.with_history(rows, price_keys=["hotel"])
+    assert set(found.select(history.price_history_columns(["hotel"])).collect()) == {(100.1, 1)}
+
+
 def test_later_bookings_change_no_earlier_history(bookings):
     early = bookings.where("arrival_date < '2023-03-01'")
     with_later = cancel_history(bookings).join(early, "booking_id", "left_semi")

@@ -65,6 +65,7 @@ def test_checks_of_absent_columns_are_skipped_and_the_columns_named(spark, tmp_p
     assert not {"adr_negative_count", "total_stays_max"} & set(figures)
     assert (figures["missing_column_count"], figures["extra_column_count"]) == (2, 2)
     assert (figures["id_candidate_count"], figures["duplicate_row_count"]) == (1, 1)
+    assert figures["Order.No_ID_is_unique"] == 0
     assert "stays_in_week_nights, adr" in caplog.text
     differences = read_report(tmp_path / "schema_differences.csv")
     status = {row["column_name"]: row["status"] for row in differences}

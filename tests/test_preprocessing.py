@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from bookspark.errors import IntegrityError
 from bookspark.functions.bookings import customer_group_key
 from bookspark.modeling import encoders, split
+from bookspark.modeling.dataset import ModelingDataset
 from bookspark.modeling.preprocessing import PLAIN_INPUTS, InputRoles, Preprocessor
 from bookspark.modeling.split import SPLIT, SPLITS, TRAIN
 from bookspark.operators.reshape import union_all
-from bookspark.plans.modeling_data import ModelingDataset, build_modeling_dataset
+from bookspark.plans.modeling_data import build_modeling_dataset
 from bookspark.sources.tables import read_table
 from tests.builders import booking, table
 from tests.comparing import assert_same_rows, run_statement
