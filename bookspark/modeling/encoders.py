@@ -153,27 +153,41 @@ class OneHotEncoder:
         return cls(levels)
 
     @cached_property
-    def indicators(self) -> dict[str, list[str]]:
-        """For each source column, the names of its indicators, sorted."""
-        return {source: sorted(set(names.values())) for source, names in self.levels.items()}
+    def indicators(self) -> dict[str, dict[str, int]]:
+        """For each source column, its indicators in name order, each with its number from 1."""
+        return {
+            source: {name: number for number, name in enumerate(sorted(set(named.values())), 1)}
+            for source, named in self.levels.items()
+        }
 
     @property
     def indicator_count(self) -> int:
         """The number of indicators of all columns."""
         return sum(map(len, self.indicators.values()))
 
-    def number(self, source: str) -> Column:
-        """Which of a column's indicators a row sets, from 1; 0 if its name is unseen in train.
+    def numbers(self) -> Column:
+        """For each source column, which indicator a row sets, from 1; 0 if unseen in train.
 
-        A value met in train is looked up. Only a new spelling needs its name worked out.
+        A value met in train is looked up. Only a new spelling needs its name worked out. One
+        loop serves all columns, since code for each would be too long for the JVM to compile.
         """
-        value, names = F.col(quoted(source)), self.indicators[source]
-        numbers = {name: number for number, name in enumerate(names, start=1)}
-        place = F.array_position(constant_array(self.levels[source], "string"), text_or_nan(value))
-        known = constant_array([None, *map(numbers.get, self.levels[source].values())], "int")
-        spelled = indicator_name(F.lit(source), value)
-        return F.coalesce(known[place], F.array_position(constant_array(names, "string"), spelled))
-
-    def active(self, source: str) -> Column:
-        """The name of the indicator that a row sets for a column; null if it sets none."""
-        return constant_array([None, *self.indicators[source]], "string")[self.number(source)]
+        sources = constant_array(self.levels, "string")
+        values = constant_array(map(list, self.levels.values()), "array<string>")
+        names = constant_array(map(list, self.indicators.values()), "array<string>")
+        numbers_of_values = (
+            [None, *map(self.indicators[source].get, named.values())]
+            for source, named in self.levels.items()
+        )
+        known = constant_array(numbers_of_values, "array<int>")
+
+        def number(value: Column, column: Column) -> Column:
+            looked_up = known[column][F.array_position(values[column], text_or_nan(value))]
+            spelled = indicator_name(sources[column], value)
+            return F.coalesce(looked_up, F.array_position(names[column], spelled))
+
+        return F.transform(cast_array(self.levels, "string"), number)
+
+    def active(self) -> Column:
+        """For each source column, the name of the indicator that a row sets, or null."""
+        names = constant_array(([None, *n] for n in self.indicators.values()), "array<string>")
+        return F.transform(self.numbers(), lambda number, column: names[column][number])

@@ -149,17 +149,16 @@ class Preprocessor:
 
     def transform(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, of which the first identifies a row, and all kept features."""
-        slots = {source: f"_set_{index}" for index, source in enumerate(self.one_hot.levels)}
         prepared = self.target.encode(rows, row_key=keep[0]).withColumns(
-            self.scaler.scaled()
-            | {slot: self.one_hot.number(source) for source, slot in slots.items()}
+            self.scaler.scaled() | {"_set": self.one_hot.numbers()}
         )
+        sources = list(self.one_hot.indicators)
 
         def value(feature: Feature) -> str:
-            if feature.source not in slots:
+            if feature.source not in sources:
                 return quoted(feature.name)
-            number = self.one_hot.indicators[feature.source].index(feature.name) + 1
-            return f"if({slots[feature.source]} = {number}, 1Y, 0Y)"
+            number = self.one_hot.indicators[feature.source][feature.name]
+            return f"if(get(_set, {sources.index(feature.source)}) = {number}, 1Y, 0Y)"
 
         columns = {name: name for name in keep} | {f.column: value(f) for f in self.kept}
         return prepared.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in columns.items()))

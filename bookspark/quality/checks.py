@@ -68,8 +68,8 @@ def row_rules(columns: Sequence[str]) -> Iterator[RowRule]:
 
 def with_failed_checks(raw: DataFrame) -> DataFrame:
     """Add ``failed_checks``, the names of the rules that each row breaks."""
-    names = [F.when(rule.fails, rule.name) for rule in row_rules(raw.columns)]
-    return raw.withColumn("failed_checks", F.array_compact(F.array(*names).cast("array<string>")))
+    names = [F.when(rule.fails, rule.name).otherwise("") for rule in row_rules(raw.columns)]
+    return raw.withColumn("failed_checks", F.array_remove(F.array(*names), ""))
 
 
 def id_candidate_columns(raw: DataFrame) -> list[str]:

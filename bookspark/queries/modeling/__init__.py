@@ -69,7 +69,7 @@ def one_hot_encoding(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(
         "booking_id",
         SPLIT,
-        F.concat_ws(",", *map(encoder.active, encoder.indicators)).alias("active_features"),
+        F.array_join(encoder.active(), ",").alias("active_features"),
         F.lit(encoder.indicator_count).alias("feature_count"),
     )
 

@@ -1,24 +1,32 @@
 """Session defaults, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# These cannot be changed once a session runs.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The feature and modelling jobs generate more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+
+# These apply unless the cluster or the caller has chosen otherwise.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # The JVM does not compile longer methods, so fusing wide projections beyond this is a loss.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -26,10 +34,21 @@ def build_session(
     name: str = "bookspark", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the library's defaults, overridden by ``settings``."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    for key, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | dict(settings or {}))
+    spark = builder.getOrCreate()
+    _fill_in(spark, SQL_DEFAULTS)
+    return spark
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of the settings that the session has not made."""
+    applied = _fill_in(spark, settings)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
@@ -41,3 +60,11 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in pending]
+
+
+def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Make the settings that are still unset, and return their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset

@@ -7,8 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from bookspark.session import temporary_defaults
+
+# State that is never dropped outgrows the heap, so it is kept on disk and saved as changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -33,15 +40,9 @@ class StreamJob:
             .trigger(**trigger)
             .foreachBatch(self.write_batch)
         )
-        settings = self.stream.sparkSession.conf
-        if settings.get(STATE_STORE_SETTING, None):
-            return writer.start()
-        # State that is never dropped outgrows the heap. The query copies the setting as it starts.
-        settings.set(STATE_STORE_SETTING, ON_DISK_STATE_STORE)
-        try:
+        # The query copies the session's settings as it starts.
+        with temporary_defaults(self.stream.sparkSession, STATE_SETTINGS):
             return writer.start()
-        finally:
-            settings.unset(STATE_STORE_SETTING)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
