@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from bookspark.errors import ConfigurationError, IntegrityError
 from bookspark.operators.reshape import union_all
 from bookspark.plans.progress import Stage, run_stages
-from bookspark.schema import BOOKING_TYPES, require_columns
+from bookspark.schema import BOOKING_TYPES, LABEL, require_columns
 from bookspark.session import concurrently
 from bookspark.sources import files
 from bookspark.sources.csv_files import write_csv_report
-from bookspark.sources.tables import read_parquet, read_table, table_path, write_table
+from bookspark.sources.tables import read_parquet, read_table, table_path, write_table, write_tables
 from bookspark.warehouse.constraints import require_sound
-from bookspark.warehouse.loading import extend_dimension, merge_actions, to_facts, upsert_facts
+from bookspark.warehouse.loading import extend_dimension, to_facts, upsert_facts
 from bookspark.warehouse.model import DIMENSIONS, FACT_IDS, FACTS, Dimension, Warehouse
 from bookspark.warehouse.reports import load_catalogue
 
@@ -47,8 +47,8 @@ def build_warehouse(spark: SparkSession, bookings: str, output: str) -> Warehous
 def merge_into_warehouse(spark: SparkSession, bookings: str, stored: str, output: str) -> Warehouse:
     """Write a new warehouse: the stored one with the bookings upserted and every id unchanged.
 
-    The stored warehouse is only read. The table ``merge_log`` says which bookings were inserted
-    and which replaced. After a stop, the job resumes at the unfinished stage.
+    The stored warehouse is only read. The table ``merge_log`` says of each fact whether it was
+    inserted, replaced or kept. After a stop, the job resumes at the unfinished stage.
     """
     if files.same_place(spark, stored, output):
         raise ConfigurationError("The merged warehouse needs another folder than the stored one")
@@ -57,16 +57,12 @@ def merge_into_warehouse(spark: SparkSession, bookings: str, stored: str, output
 
     def write_facts() -> None:
         dimensions = {name: read_table(spark, output, name) for name in names}
-        incoming, actions = concurrently(
-            spark,
-            [
-                partial(to_facts, rows, dimensions),
-                partial(write_table, merge_actions(old.facts, rows), output, MERGE_LOG),
-            ],
-        )
-        if lost := incoming.where(" OR ".join(f"{name} IS NULL" for name in FACT_IDS)).count():
+        merged = upsert_facts(old.facts, rows, dimensions)
+        entries = merged.select(*FACT_IDS, LABEL, "adr", "action")
+        written = write_tables({FACTS: merged.drop("action"), MERGE_LOG: entries}, output)
+        lacks_id = " OR ".join(f"{name} IS NULL" for name in FACT_IDS)
+        if lost := written[MERGE_LOG].where("action != 'kept'").where(lacks_id).count():
             raise IntegrityError(f"{lost} bookings do not find all three dimensions")
-        write_table(upsert_facts(old.facts, incoming, actions), output, FACTS)
 
     def paths(*tables: str) -> list[str]:
         return [table_path(output, name) for name in tables]

@@ -11,6 +11,7 @@ from bookspark.modeling.auc import auc_by_split
 from bookspark.modeling.dataset import ModelingDataset
 from bookspark.modeling.encoders import OneHotEncoder, Scaler, TargetEncoder
 from bookspark.modeling.preprocessing import PLAIN_INPUTS
+from bookspark.modeling.selection import EVIDENCE
 from bookspark.modeling.split import SPLIT, TRAIN, train_rows
 from bookspark.plans import end_to_end, modeling_data, scoring
 from bookspark.plans.feature_tables import build_features
@@ -151,7 +152,9 @@ def feature_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     report = f"{output}/{modeling_data.SELECTION_REPORT}.csv"
     modeling_data.report_feature_selection(_modeling_dataset(spark, folder, output), output)
     dictionary = modeling_data.build_feature_dictionary(spark, notes, report, output)
-    return dictionary.drop("source", "description", "leakage_or_limit_note")
+    return dictionary.select(
+        "note_id", "feature_name", "feature_category", "matched_count", "best_feature", *EVIDENCE
+    )
 
 
 def forest_cancel_scores(spark: SparkSession, folder: str) -> DataFrame:

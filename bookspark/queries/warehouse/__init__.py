@@ -99,12 +99,10 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_bookings_into_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the bookings into a copy of the stored warehouse and return its facts."""
+    """Upsert the bookings into a copy of the stored warehouse; list what became of each fact."""
     bookings, output = table_path(folder, "bookings"), new_folder(spark, "merged")
-    merged = star_schema.merge_into_warehouse(spark, bookings, folder, output)
-    actions = read_table(spark, output, star_schema.MERGE_LOG)
-    facts = merged.facts.select(*FACT_IDS, "is_canceled", "adr")
-    return facts.join(actions, "booking_id", "left").fillna({"action": "kept"})
+    star_schema.merge_into_warehouse(spark, bookings, folder, output)
+    return read_table(spark, output, star_schema.MERGE_LOG)
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:

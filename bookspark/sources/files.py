@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(find(spark, path))
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies on a disk of the operating system, not in HDFS or an object store."""
+    file_system, _ = _locate(spark, path)
+    return file_system.getUri().getScheme() == "file"
+
+
 def same_place(spark: SparkSession, path: str, other: str) -> bool:
     """Whether two spellings name the same location."""
     places = (_locate(spark, spelling) for spelling in (path, other))

@@ -11,6 +11,12 @@ from bookspark.schema import ddl
 from bookspark.session import concurrently
 from bookspark.sources.files import require_input
 
+# Whatever the cluster's defaults: replace all partitions, and mark a finished write with _SUCCESS.
+WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a named table lies; it may be one file or a folder of part files."""
@@ -41,8 +47,7 @@ def stream_parquet(
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write or replace a whole Parquet table, and return it as read back from storage."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    rows.write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bookspark.session import temporary_defaults
+from bookspark.sources import files
 
 # State that is never dropped outgrows the heap, so it is kept on disk and saved as changes.
 STATE_SETTINGS = {
@@ -17,6 +18,16 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a mounted disk, a plain rename is atomic and Hadoop keeps checksums anyway. Spark's defaults
+# would start several shell processes there for every checkpoint file.
+MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -40,8 +51,10 @@ class StreamJob:
             .trigger(**trigger)
             .foreachBatch(self.write_batch)
         )
+        spark = self.stream.sparkSession
+        for_disk = MOUNTED_DISK_SETTINGS if files.is_mounted(spark, self.output) else {}
         # The query copies the session's settings as it starts.
-        with temporary_defaults(self.stream.sparkSession, STATE_SETTINGS):
+        with temporary_defaults(spark, STATE_SETTINGS | for_disk):
             return writer.start()
 
     def catch_up(self) -> DataFrame:

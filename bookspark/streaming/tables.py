@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bookspark.sources import files
+from bookspark.sources.tables import write_parquet
 
 # Every so many batches an upsert rewrites the whole table, which keeps reads short.
 # Once the batch after such a rewrite is finished, earlier folders are never read again.
@@ -26,10 +27,9 @@ class AppendTable:
     path: str
     schema: StructType | str
 
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store one batch's rows and return them as read back."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
-        return self.read_batches(rows.sparkSession, [batch_id]).drop("batch")
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one batch's rows."""
+        write_parquet(rows, f"{self.path}/batch={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows written so far."""

@@ -58,9 +58,7 @@ def _fact_figures(facts: DataFrame) -> DataFrame:
 def _unknown_ids(dimension: Dimension, facts: DataFrame, members: DataFrame) -> DataFrame:
     """Facts are counted per id before the join, so a crowded id is a single row in it."""
     used = facts.dropna(subset=dimension.id).groupBy(dimension.id).count()
-    known = members.select(dimension.id, F.lit(True).alias("is_known"))
-    # An anti join would be moved below the count by the optimizer; an outer join stays put.
-    unknown = used.join(known, dimension.id, "left").where(F.isnull("is_known"))
+    unknown = used.join(members, dimension.id, "left_anti")
     return unknown.agg(F.zeroifnull(F.sum("count")).alias(f"foreign_key:{dimension.id}"))
 
 

@@ -50,22 +50,21 @@ def to_facts(bookings: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
     return bookings.selectExpr(*FACT_IDS, *measures).withColumn("total_stays", total_stays())
 
 
-def merge_actions(stored: DataFrame, bookings: DataFrame) -> DataFrame:
-    """For each ``booking_id``, its ``action``: "replaced" if it has stored facts, or "inserted"."""
-    known = stored.select("booking_id", F.lit("replaced").alias("action")).distinct()
-    return bookings.select("booking_id").join(known, "booking_id", "left").fillna("inserted")
-
-
-def upsert_facts(stored: DataFrame, incoming: DataFrame, actions: DataFrame) -> DataFrame:
-    """The incoming facts, plus the stored ones that they do not replace.
+def upsert_facts(
+    stored: DataFrame, bookings: DataFrame, dimensions: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Let each booking's fact replace all stored ones of its ``booking_id``, and keep the rest.
 
-    Whole rows are shuffled only if the replaced ids are too many to broadcast.
+    ``action`` says what happened to each row: inserted, replaced or kept. The overlap is found
+    on distinct ids alone, so whole rows are shuffled only if it is too large to broadcast.
     """
-    replaced = actions.where("action = 'replaced'").select("booking_id")
-    kept = stored.join(broadcast_if_small(replaced), "booking_id", "left_anti")
-    return incoming.unionByName(
-        kept.withColumn("total_stays", total_stays()), allowMissingColumns=True
+    stored_ids = stored.select("booking_id", F.lit("replaced").alias("action")).distinct()
+    replaced = broadcast_if_small(bookings.select("booking_id").join(stored_ids, "booking_id"))
+    incoming = to_facts(bookings, dimensions).join(replaced, "booking_id", "left")
+    kept = stored.join(replaced, "booking_id", "left_anti").withColumns(
+        {"total_stays": total_stays(), "action": F.lit("kept")}
     )
+    return incoming.fillna({"action": "inserted"}).unionByName(kept, allowMissingColumns=True)
 
 
 def _ids_by_key(dimension: Dimension, members: DataFrame) -> DataFrame:

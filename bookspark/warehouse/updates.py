@@ -48,11 +48,10 @@ def unusable_updates(bookings: DataFrame, updates: DataFrame) -> DataFrame:
         F.isnull("changed_at"), "missing changed_at"
     )
     incomplete = updates.withColumn("reason", gap).where(F.isnotnull("reason"))
-    unknown = (
-        updates.dropna(subset=["booking_id", "changed_at"])
-        .join(bookings.select("booking_id"), "booking_id", "left_anti")
-        .withColumn("reason", F.lit("unknown booking_id"))
-    )
+    complete = updates.dropna(subset=["booking_id", "changed_at"])
+    unknown_ids = complete.select("booking_id").distinct().join(bookings, "booking_id", "left_anti")
+    unknown = complete.join(broadcast_if_small(unknown_ids), "booking_id", "left_semi")
+    unknown = unknown.withColumn("reason", F.lit("unknown booking_id"))
     return incomplete.unionByName(unknown).distinct()
 
 

@@ -17,6 +17,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("sql")),
             # Far from UTC, so that any dependence on the session's time zone shows.

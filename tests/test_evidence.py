@@ -161,6 +161,11 @@ def test_selection_report_agrees_with_the_train_rows(dataset, report, output):
     assert importances.rf_importance.astype(float).is_monotonic_decreasing
 
 
+def test_neighbor_and_binned_estimates_agree_on_real_features(dataset, report):
+    binned = report[report.kept_by_variance_threshold].set_index("feature_name").mutual_information
+    assert dict(dataset.neighbor_information().collect()) == pytest.approx(dict(binned), abs=0.05)
+
+
 def test_dictionary_can_be_rebuilt_from_itself(spark, medium_folder, report, output):
     evidence, folder = f"{output}/feature_selection_report.csv", str(output)
     notes = table_path(medium_folder, "feature_notes")

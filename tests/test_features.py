@@ -3,6 +3,7 @@
 import re
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from bookspark.features.timing import Seasons
 from bookspark.modeling.split import SPLIT, TRAIN, with_split
 from bookspark.operators import running_totals
 from bookspark.plans.feature_tables import export_rate_tables
+from bookspark.queries.features import approx_percentile_scores
 from bookspark.sources.tables import read_table
 from tests.builders import booking, table
 from tests.comparing import assert_same_rows, run_statement
@@ -104,6 +106,14 @@ def test_equal_band_edges_merge(spark, prices, bands):
     assert sorted(row[:4] for row in exploration.price_bands(rows).collect()) == bands
 
 
+def test_approximate_scores_follow_the_true_ranks(spark, odd_folder):
+    scores = approx_percentile_scores(spark, odd_folder).toPandas()
+    for name, values in [("lead_time", scores.lead_time), ("revenue", scores.estimated_revenue)]:
+        shares = scores[f"{name}_pct"]
+        np.testing.assert_allclose(shares, values.rank(pct=True), atol=0.003)
+        np.testing.assert_array_equal(scores[f"{name}_quintile"], np.ceil(5 * shares).clip(1))
+
+
 def test_rate_tables_need_the_features_and_are_saved_per_dimension(bookings, tmp_path):
     with pytest.raises(MissingColumnsError, match="season_type"):
         export_rate_tables(bookings, str(tmp_path))

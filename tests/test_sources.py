@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from bookspark.errors import ConfigurationError, MissingInputError
 from bookspark.schema import EXPORT_COLUMNS
+from bookspark.session import temporary_defaults
 from bookspark.sources import csv_files, files, scratch, tables
 from tests.builders import csv_text, raw, table
 from tests.comparing import assert_same_rows
@@ -77,6 +78,13 @@ def test_intermediate_results_lie_in_the_configured_folder(spark):
     assert all(Path(shared).name in file for file in scratch.stage(spark.range(3)).inputFiles())
 
 
+def test_defaults_never_override_the_session_and_are_withdrawn(spark):
+    chosen, open_choice = "spark.sql.session.timeZone", "spark.sql.files.maxRecordsPerFile"
+    with temporary_defaults(spark, {chosen: "UTC", open_choice: "7"}):
+        assert (spark.conf.get(chosen), spark.conf.get(open_choice)) == ("Pacific/Auckland", "7")
+    assert spark.conf.get(open_choice, None) is None
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
