@@ -27,7 +27,7 @@ SQL_DEFAULTS = {
     # The JVM does not compile longer methods, so fusing wide projections beyond this is a loss.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
-MAX_CONCURRENT_ACTIONS = 8
+MAX_CONCURRENT_ACTIONS = 5
 
 
 def build_session(
