@@ -1,5 +1,6 @@
 """One job from a raw export to modelling data, resumable after a stop."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,23 @@ from bookspark.plans.intake import CLEANED, admit_bookings, clean_export
 from bookspark.plans.modeling_data import build_modeling_dataset
 from bookspark.plans.progress import Stage, run_stages
 from bookspark.plans.star_schema import build_warehouse, export_reports
-from bookspark.plans.summary_tables import INTERMEDIATE_TABLES, build_intermediate_tables
+from bookspark.plans.summary_tables import SUMMARIES, build_intermediate_tables
 from bookspark.schema import EXPECTED_COLUMNS, require_columns
 from bookspark.sources.csv_files import read_export
 from bookspark.sources.tables import read_parquet, stored_row_counts, table_path
 from bookspark.warehouse.model import FACTS, TABLES
 
+# The tables of each stage whose rows the job reports, and those that it only hands on.
+REPORTED_TABLES = {
+    "clean": (CLEANED,),
+    "admit": ("rejected",),
+    "summaries": ("modeling_base", *SUMMARIES),
+    "warehouse": TABLES,
+    "features": (FEATURES,),
+    "modeling": (INCOMPLETE, *SPLITS),
+}
+OTHER_TABLES = {"admit": ("bookings",), "summaries": (CLEANED,), "modeling": (COMBINED,)}
+
 
 def run_all_stages(spark: SparkSession, export: str, output: str) -> DataFrame:
     """Clean, admit, summarise, build the warehouse, report, derive features and preprocess.
@@ -25,29 +37,33 @@ def run_all_stages(spark: SparkSession, export: str, output: str) -> DataFrame:
     Returns the ``row_count`` of each main output.
     """
     require_columns(read_export(spark, export), EXPECTED_COLUMNS, "raw export")
-    paths = {}
 
-    def stage(name: str, job, source: str, *tables: str) -> Stage:
-        folder = f"{output}/{name}"
-        written = {table: table_path(folder, table) for table in tables}
-        for table, path in written.items():
-            paths.setdefault(table, path)
-        return Stage(name, partial(job, spark, source, folder), list(written.values()))
+    def path(stage_name: str, table: str) -> str:
+        return table_path(f"{output}/{stage_name}", table)
+
+    def stage(name: str, job: Callable[[SparkSession, str, str], object], source: str) -> Stage:
+        tables = REPORTED_TABLES.get(name, ()) + OTHER_TABLES.get(name, ())
+        run = partial(job, spark, source, f"{output}/{name}")
+        return Stage(name, run, [path(name, table) for table in tables])
 
+    bookings = path("admit", "bookings")
     stages = [
-        stage("clean", clean_export, export, CLEANED),
-        stage("admit", admit_bookings, paths[CLEANED], "bookings", "rejected"),
-        stage("summaries", build_intermediate_tables, paths["bookings"], *INTERMEDIATE_TABLES),
-        stage("warehouse", build_warehouse, paths["bookings"], *TABLES),
+        stage("clean", clean_export, export),
+        stage("admit", admit_bookings, path("clean", CLEANED)),
+        stage("summaries", build_intermediate_tables, bookings),
+        stage("warehouse", build_warehouse, bookings),
         stage("reports", export_reports, f"{output}/warehouse"),
-        stage("features", build_features, paths["bookings"], FEATURES),
-        stage("modeling", _preprocess, paths[FEATURES], COMBINED, INCOMPLETE, *SPLITS),
+        stage("features", build_features, bookings),
+        stage("modeling", _preprocess, path("features", FEATURES)),
     ]
     run_stages(spark, stages, [export], output)
 
-    paths["facts"] = paths.pop(FACTS)
-    del paths["bookings"], paths[COMBINED]
-    return stored_row_counts(spark, paths).withColumnRenamed("name", "output_name")
+    reported = {
+        "facts" if table == FACTS else table: path(name, table)
+        for name, tables in REPORTED_TABLES.items()
+        for table in tables
+    }
+    return stored_row_counts(spark, reported).withColumnRenamed("name", "output_name")
 
 
 def _preprocess(spark: SparkSession, features: str, output: str) -> None:

@@ -23,7 +23,6 @@ SUMMARIES = {
     "time_dimension_table": summaries.time_dimension,
     "booking_behavior_by_arrival_date": summaries.daily_behavior,
 }
-INTERMEDIATE_TABLES = ("cleaned", "modeling_base", *SUMMARIES)
 
 
 def build_intermediate_tables(spark: SparkSession, bookings: str, output: str) -> DataFrame:
