@@ -43,6 +43,13 @@ def require_input(spark: SparkSession, path: str) -> None:
         raise MissingInputError(f"Input does not exist: {path}")
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is still free."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a progress note."""
     file_system, location = _locate(spark, path)
