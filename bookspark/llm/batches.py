@@ -59,3 +59,16 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """One list for each stretch of ``values`` between two offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
+    """Recut batches that are sorted by a key so that no group is split; groups must be bounded."""
+    unfinished: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        last_group = run_starts(batch[key].to_numpy())[-1]
+        if last_group > 0:
+            yield pa.concat_batches([*unfinished, batch.slice(0, last_group)])
+            unfinished = []
+        unfinished.append(batch.slice(last_group))
+    if unfinished:
+        yield pa.concat_batches(unfinished)

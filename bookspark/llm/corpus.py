@@ -6,6 +6,7 @@ the text. Other columns are never read, whatever their names, and filters hand t
 """
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,6 +48,12 @@ def stage_with_numbers(rows: DataFrame, name: str) -> DataFrame:
     return stage(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
+def where_text(docs: DataFrame, condition: Callable[[Column], Column]) -> DataFrame:
+    """The documents, with all their columns, whose text meets a condition."""
+    text = F.coalesce(_column(docs, "text").cast("string"), F.lit(""))
+    return _by_position(docs).where(condition(text)).toDF(*docs.columns)
+
+
 def drop_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``row_key`` is not among the unwanted."""
     remaining = _keyed(docs).join(unwanted.select("row_key"), "row_key", "left_anti")

@@ -3,13 +3,23 @@
 Every function takes a session and a folder with ``documents``, ``pages`` and ``benchmark``.
 """
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookspark.llm import bpe, warc
+from bookspark.llm.corpus import in_fold, pick
 from bookspark.llm.decontamination import benchmark_overlaps
 from bookspark.llm.exact_dedup import exact_duplicates
+from bookspark.llm.language_id import fit_language_identifier, identify_languages
+from bookspark.llm.language_model import score_documents
 from bookspark.llm.license_scan import find_licenses
 from bookspark.llm.secret_scan import STRONG_KINDS, find_secrets
+from bookspark.llm.simhash import near_duplicates
+from bookspark.llm.suffix_dedup import remove_repeated_passages
+from bookspark.sources.scratch import new_folder, stage
 from bookspark.sources.tables import read_table
 
 
@@ -19,6 +29,25 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicates(documents, fold_case=True, keep_largest=True).drop("row_key")
 
 
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the fifth marked ``held_out``."""
+    documents = pick(read_table(spark, folder, "documents"), doc_id="long", text="string", lang="string")
+    held_out = in_fold(0)
+    predictions = identify_languages(documents, fit_language_identifier(documents.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in repeats of 400 bytes or more, and a digest of the rest."""
+    return remove_repeated_passages(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's credentials: counts and a digest of the strong ones, and all spans."""
 
@@ -37,12 +66,69 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the pages, then describe each page's capture from the archives alone."""
+
+    def page_id(metadata: str) -> Column:
+        return F.get(metadata, 0).fields["page-id"].cast("long")
+
+    archives = new_folder(spark, "warc")
+    warc.write_archives(read_table(spark, folder, "pages"), archives)
+    records = warc.read_records(spark, archives).selectExpr(
+        "record_id",
+        "record_type",
+        "concurrent_to",
+        "refers_to",
+        "fields",
+        "CAST(octet_length(payload) AS long) AS payload_bytes",
+        "sha2(payload, 256) AS payload_digest",
+    )
+    captures = warc.with_originals(stage(warc.assemble_captures(stage(records))))
+    stored = F.coalesce("original.response", "response")
+    return captures.select(
+        page_id("metadata").alias("page_id"),
+        stored.payload_bytes.alias("payload_bytes"),
+        stored.payload_digest.alias("payload_digest"),
+        "response.record_type",
+        page_id("original.metadata").alias("refers_to"),
+    )
+
+
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether, where and with which items each document overlaps the benchmark."""
     documents, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
     return benchmark_overlaps(documents, benchmark)
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability, by models that have not seen the fifth ``held_out``."""
+    return score_documents(read_table(spark, folder, "documents"), held_out=in_fold(1))
+
+
+def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint in hex, and the smallest id among its near duplicates."""
+    groups = near_duplicates(read_table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of their decoded text."""
+
+    @F.arrow_udf("string")
+    def ids_digest(token_ids: pa.Array) -> pa.Array:
+        packed = (ids.values.to_numpy().astype("<u4") for ids in token_ids)
+        return pa.array((hashlib.sha256(ids).hexdigest() for ids in packed), pa.string())
+
+    vocabulary = bpe.Vocabulary.from_file()
+    encoded = bpe.encode(read_table(spark, folder, "documents"), vocabulary)
+    return bpe.decode(encoded, vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        ids_digest("token_ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's plain license phrases, all its labels, and the best rule's confidence."""
 
