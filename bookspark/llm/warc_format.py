@@ -32,7 +32,7 @@ def parse_records(archive: bytes) -> Iterator[dict[str, Any]]:
     """
     stream = io.BytesIO(archive)
     if archive.startswith(_GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+        stream = gzip.GzipFile(fileobj=stream)
     try:
         for line in filter(bytes.strip, stream):
             if not line.startswith(b"WARC/"):
