@@ -22,6 +22,37 @@ from bookspark.llm.suffix_dedup import remove_repeated_passages
 from bookspark.sources.scratch import new_folder, stage
 from bookspark.sources.tables import read_table
 
+# What two of the queries return, stated for DuckDB. The tests hold the queries to these.
+EXACT_DEDUP_SQL = """
+WITH folded AS (
+    SELECT doc_id, translate(
+        coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS content
+    FROM documents
+)
+SELECT
+    doc_id,
+    max(doc_id) OVER copies AS keep_id,
+    count(*) OVER copies AS group_size,
+    doc_id = max(doc_id) OVER copies AS kept,
+    sha256(content) AS text_sha256
+FROM folded
+WINDOW copies AS (PARTITION BY content)
+"""
+WARC_ROUND_TRIP_SQL = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+originals AS (
+    SELECT *, nullif(min(page_id) OVER (PARTITION BY payload), page_id) AS earlier FROM payloads
+)
+SELECT
+    page_id,
+    strlen(payload) AS payload_bytes,
+    sha256(payload) AS payload_digest,
+    if(payload_bytes >= 100 AND earlier IS NOT NULL, 'revisit', 'response') AS record_type,
+    if(payload_bytes >= 100, earlier, NULL) AS refers_to
+FROM originals
+"""
+
 
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of those that are equal but for the case of A to Z: the newest."""
