@@ -63,3 +63,17 @@ def calendar_fields(date: Column) -> dict[str, Column]:
 def utc_day(instant: Column) -> Column:
     """The UTC day of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+
+
+def stored_day(value: Column, data_type: str) -> Column:
+    """The calendar day that another tool wrote as text, a timestamp or nanoseconds.
+
+    The session's time zone plays no part: a timestamp with a zone is read in UTC.
+    """
+    if data_type == "string":
+        return parse_iso_date(F.regexp_replace(value, r"[ T]\d\d:.*", ""))
+    if data_type == "timestamp":
+        return utc_day(value)
+    if data_type == "bigint":
+        return utc_day(F.timestamp_micros(F.floor(value.cast("decimal(19,0)") / 1000).cast("long")))
+    return value.cast("date")

@@ -3,13 +3,14 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookspark.sources.scratch import snapshot
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_FIELD = 12
+MAX_RANGES = 32
 
 
 class Lookup:
@@ -35,6 +36,17 @@ class Lookup:
         return salted_join(rows, self.table, self.keys, row_key)
 
 
+def attach_stored(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left join to a stored table in which ``key`` is unique and a null key matches nothing.
+
+    If the table's files are small enough, Spark broadcasts it unasked and nothing need be measured.
+    """
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(estimate) <= _automatic_limit(rows.sparkSession):
+        return rows.join(table, key, "left")
+    return Lookup(table.dropna(subset=key), [key]).attach(rows)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute a table once, and mark it for broadcast if its measured size allows.
 
@@ -44,12 +56,26 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(stored) if _fits_broadcast(stored) else stored
 
 
+def covering_ranges(rows: DataFrame, key: str) -> Column:
+    """A few ranges that hold every value of an integer key, as a filter that Parquet can use."""
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    width = (high - low) // MAX_RANGES + 1
+    stretches = rows.dropna(subset=key).groupBy(F.expr(f"{key} div {width}"))
+    ranges = stretches.agg(F.min(key), F.max(key)).collect()
+    return F.expr(" OR ".join(f"{key} >= {first} AND {key} <= {last}" for _, first, last in ranges))
+
+
 def measured_bytes(table: DataFrame) -> int:
-    """The uncompressed size of a table, counted from its rows and the length of their text."""
-    texts = [name for name, data_type in table.dtypes if data_type == "string"]
-    lengths = "".join(f" + zeroifnull(octet_length({name}))" for name in texts)
-    row_bytes = f"{BYTES_PER_FIELD * len(table.columns)}L{lengths}"
-    return table.selectExpr(f"zeroifnull(sum({row_bytes}))").first()[0]
+    """The uncompressed size of a flat table, counted from its rows, text and lists of numbers."""
+    sizes = [f"{BYTES_PER_FIELD * len(table.columns)}L"]
+    for name, data_type in table.dtypes:
+        if data_type in ("string", "binary"):
+            sizes.append(f"zeroifnull(octet_length({name}))")
+        elif data_type.startswith("array"):
+            sizes.append(f"{BYTES_PER_FIELD}L * zeroifnull(array_size({name}))")
+    return table.selectExpr(f"zeroifnull(sum({' + '.join(sizes)}))").first()[0]
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -57,7 +83,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
     Spark's own threshold is low because it judges estimates, so it can only raise this limit.
     """
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    threshold = _automatic_limit(spark)
     return threshold if threshold < 0 else max(threshold, MAX_BROADCAST_BYTES)
 
 
@@ -72,7 +98,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_key:
     """A shuffled left join in which no key sends more than a fair share of rows to one task.
 
     Fewer keys than there are shuffle partitions can exceed a fair share. That bounds both the
-    broadcast list of crowded keys and the number of table rows that are copied.
+    broadcast list of crowded keys and the number of table rows that are copied. The salt also
+    depends on the task that reads a row, so even rows that share their ``row_key`` are spread.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = snapshot(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
@@ -84,7 +111,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_key:
     )
     salts = F.coalesce("_salts", F.lit(1))
     spread = join_null_safe(rows, crowded, keys).withColumn(
-        "_salt", F.pmod(F.xxhash64(row_key), salts)
+        "_salt", F.pmod(F.xxhash64(row_key, F.spark_partition_id()), salts)
     )
     copied = join_null_safe(table, crowded, keys).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
@@ -93,5 +120,9 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_key:
     return joined.drop("_salt", "_salts")
 
 
+def _automatic_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     return measured_bytes(table) <= broadcast_limit(table.sparkSession)

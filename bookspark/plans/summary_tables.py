@@ -12,7 +12,13 @@ from bookspark.plans.progress import read_note, write_note
 from bookspark.quality.storage_types import narrow_integers
 from bookspark.schema import EXPECTED_COLUMNS, LABEL, UPDATE_TYPES, require_columns
 from bookspark.sources import files
-from bookspark.sources.tables import read_parquet, read_table, write_table, write_tables
+from bookspark.sources.tables import (
+    publish_tables,
+    read_bookings,
+    read_parquet,
+    read_table,
+    write_table,
+)
 from bookspark.warehouse import summaries, updates
 
 log = logging.getLogger(__name__)
@@ -30,23 +36,27 @@ def build_intermediate_tables(spark: SparkSession, bookings: str, output: str) -
 
     Returns one row per written table, with its size and the bookings that it covers.
     """
-    rows = read_parquet(spark, bookings)
+    rows = read_bookings(spark, bookings)
     require_columns(rows, [*EXPECTED_COLUMNS, "arrival_date"], "booking table")
     compact = narrow_integers(rows.withColumn("total_stays", total_stays()))
     tables = {"cleaned": compact, "modeling_base": summaries.modeling_base(compact)}
     tables |= {name: summarise(rows) for name, summarise in SUMMARIES.items()}
-    return union_all(_describe(name, table) for name, table in write_tables(tables, output).items())
+    stored = publish_tables(tables, output)
+    return union_all(_describe(name, table) for name, table in stored.items())
 
 
 def apply_booking_updates(spark: SparkSession, bookings: str, feed: str, output: str) -> DataFrame:
-    """Write ``updated_bookings`` and ``quarantined_updates``, and return the former."""
-    rows, changes = read_parquet(spark, bookings), read_parquet(spark, feed)
+    """Write ``updated_bookings`` and ``quarantined_updates``, and return the former.
+
+    ``bookings`` may be the ``updated_bookings`` of an earlier run into the same folder.
+    """
+    rows, changes = read_bookings(spark, bookings), read_parquet(spark, feed)
     require_columns(changes, UPDATE_TYPES, "update feed")
     tables = {
         "updated_bookings": updates.apply_updates(rows, changes),
         "quarantined_updates": updates.unusable_updates(rows, changes),
     }
-    return write_tables(tables, output)["updated_bookings"]
+    return publish_tables(tables, output)["updated_bookings"]
 
 
 def store_daily_summary(bookings: DataFrame, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -24,6 +25,8 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # pandas stores dates as nanoseconds, which Spark otherwise refuses to read.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
     # The JVM does not compile longer methods, so fusing wide projections beyond this is a loss.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
@@ -58,7 +61,8 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     inherit the caller's job group and tags, so cancelling the caller cancels them too.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        pending = [pool.submit(copy_context().run, action) for action in inheriting]
         return [future.result() for future in pending]
 
 

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import hashlib
+import uuid
 from collections.abc import Iterable
 from contextlib import closing
 
@@ -25,16 +26,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(find(spark, path))
 
 
-def is_mounted(spark: SparkSession, path: str) -> bool:
-    """Whether a path lies on a disk of the operating system, not in HDFS or an object store."""
-    file_system, _ = _locate(spark, path)
-    return file_system.getUri().getScheme() == "file"
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one full spelling of a location."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def same_place(spark: SparkSession, path: str, other: str) -> bool:
     """Whether two spellings name the same location."""
-    places = (_locate(spark, spelling) for spelling in (path, other))
-    return len({system.makeQualified(location).toString() for system, location in places}) == 1
+    return qualified(spark, path) == qualified(spark, other)
 
 
 def require_input(spark: SparkSession, path: str) -> None:
@@ -44,12 +44,28 @@ def require_input(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file or folder a name that is still free."""
-    file_system, location = _locate(spark, path)
-    if not file_system.rename(location, _locate(spark, new_path)[1]):
+    """Move a file or folder to a path that is still free."""
+    (file_system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(location, target):
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a fresh name that is removed when this application ends."""
+    path = f"{parent}/bookspark-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself made in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a progress note."""
     file_system, location = _locate(spark, path)

@@ -1,19 +1,28 @@
-"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+"""Intermediate results in the cluster's shared folder, where they outlive any executor.
+
+They are removed when the application ends, or earlier by :func:`releasing_scratch`.
+"""
 
 import atexit
 import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bookspark.errors import ConfigurationError
+from bookspark.sources import files
 from bookspark.sources.tables import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_own_folders: dict[str, str] = {}
+_made_in_block: ContextVar[list[str]] = ContextVar("scratch folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,7 +35,10 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
             context.setCheckpointDir(configured or _single_machine_folder(context.master))
-        return context.getCheckpointDir()
+        parent = context.getCheckpointDir()
+        if parent not in _own_folders:
+            _own_folders[parent] = files.make_temporary_folder(spark, parent)
+        return _own_folders[parent]
 
 
 def _single_machine_folder(master: str) -> str:
@@ -41,7 +53,22 @@ def _single_machine_folder(master: str) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _made_in_block.get([]).append(path)
+    return path
+
+
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made in a block once it has stored its results elsewhere."""
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for path in made:
+            files.remove_own_folder(spark, path)
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -1,14 +1,21 @@
 """Parquet tables. A table named ``t`` in a folder lies at ``<folder>/t.parquet``."""
 
-from collections.abc import Mapping, Sequence
+import time
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bookspark.schema import ddl
+from bookspark.errors import ConfigurationError
+from bookspark.functions.dates import stored_day
+from bookspark.schema import BOOKING_TYPES, ddl
 from bookspark.session import concurrently
+from bookspark.sources import files
 from bookspark.sources.files import require_input
 
 # Whatever the cluster's defaults: replace all partitions, and mark a finished write with _SUCCESS.
@@ -34,6 +41,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(folder, name))
 
 
+def read_bookings(spark: SparkSession, path: str) -> DataFrame:
+    """Read cleaned bookings with both dates as dates, in whichever form they were stored."""
+    rows = read_parquet(spark, path)
+    days = {
+        name: stored_day(F.col(name), data_type)
+        for name, data_type in rows.dtypes
+        if BOOKING_TYPES.get(name) == "date" and data_type != "date"
+    }
+    return rows.withColumns(days) if days else rows
+
+
 def stream_parquet(
     spark: SparkSession, path: str, types: Mapping[str, str], files_per_batch: int = 1000
 ) -> DataFrame:
@@ -46,7 +64,12 @@ def stream_parquet(
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write or replace a whole Parquet table, and return it as read back from storage."""
+    """Write or replace a whole Parquet table, and return it as read back from storage.
+
+    Replacing begins by deleting, so rows that are read from that very table are refused.
+    """
+    if _reads_from(rows, path):
+        raise ConfigurationError(f"{path} is an input of this job; choose another output folder")
     rows.write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -65,6 +88,39 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return dict(zip(tables, concurrently(spark, writes)))
 
 
+@contextmanager
+def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a draft folder, whose content takes its place in ``folder`` if the block succeeds.
+
+    Until then ``folder`` is untouched, so a job may read the tables that it replaces, and check its
+    results before anyone sees them. What is replaced is kept in ``<folder>/_replaced``. All old
+    tables leave before a new one comes, so even a stop in between never shows a mixture.
+    """
+    version = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex}"
+    draft = f"{folder}/_draft-{version}"
+    try:
+        yield draft
+        names = [path.rpartition("/")[2] for path in files.find(spark, f"{draft}/*")]
+        for name in names:
+            if files.exists(spark, f"{folder}/{name}"):
+                files.rename(spark, f"{folder}/{name}", f"{folder}/_replaced/{version}/{name}")
+        for name in names:
+            files.rename(spark, f"{draft}/{name}", f"{folder}/{name}")
+    finally:
+        files.remove_own_folder(spark, draft)
+
+
+def publish_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write tables that may be computed from the ones they replace, and return each as stored."""
+    spark = next(iter(tables.values())).sparkSession
+    with publishing(spark, folder) as draft:
+        write_tables(tables, draft)
+    return {
+        name: spark.read.schema(rows.schema).parquet(table_path(folder, name))
+        for name, rows in tables.items()
+    }
+
+
 def stored_row_counts(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """``name`` and ``row_count`` of stored tables, taken from the Parquet footers alone."""
     counts = [
@@ -74,3 +130,11 @@ def stored_row_counts(spark: SparkSession, paths: Mapping[str, str]) -> DataFram
         for name, path in paths.items()
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+def _reads_from(rows: DataFrame, path: str) -> bool:
+    if not files.exists(rows.sparkSession, path):
+        return False
+    table = files.qualified(rows.sparkSession, path) + "/"
+    inputs = (unquote(uri).replace(":///", ":/", 1) for uri in rows.inputFiles())
+    return any(f"{name}/".startswith(table) for name in inputs)

@@ -1,6 +1,8 @@
 """Comparing a Spark result with the DuckDB statement of the same name."""
 
 import csv
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -12,12 +14,17 @@ from bookspark.queries.statements import duckdb_statement
 
 
 def run_statement(name: str, folder: str) -> pa.Table:
-    """Run a statement with every table of the folder as a view."""
+    """Run one of the library's statements by its name."""
+    return run_sql(duckdb_statement(name), folder)
+
+
+def run_sql(sql: str, folder: str) -> pa.Table:
+    """Run SQL with every table of the folder as a view."""
     with duckdb.connect() as connection:
         for table in Path(folder).glob("*.parquet"):
             source = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS FROM '{source}'")
-        return connection.sql(duckdb_statement(name)).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def read_report(path: str | Path) -> list[dict[str, str]]:
@@ -26,6 +33,13 @@ def read_report(path: str | Path) -> list[dict[str, str]]:
         return list(csv.DictReader(file))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark would run, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal names, types and rows in any order; doubles may differ by rounding noise."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))

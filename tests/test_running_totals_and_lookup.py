@@ -85,3 +85,9 @@ def test_a_large_lookup_spreads_the_crowded_key(crowded, setting):
 def test_size_is_measured_uncompressed(spark):
     repetitive = spark.range(1000).select(F.repeat(F.lit("é"), 2000).alias("name"))
     assert measured_bytes(repetitive) >= 4_000_000
+
+
+def test_covering_ranges_hold_every_key_and_skip_the_wide_gaps(spark):
+    keys = spark.createDataFrame([(-5,), (3,), (4,), (9000,), (None,)], "id long")
+    covered = spark.range(-100, 10_000).where(lookup.covering_ranges(keys, "id"))
+    assert [row.id for row in covered.collect()] == [*range(-5, 5), 9000]
