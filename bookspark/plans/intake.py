@@ -18,12 +18,9 @@ from bookspark.schema import (
     require_columns,
 )
 from bookspark.session import concurrently
-from bookspark.sources.csv_files import (
-    read_export,
-    read_landing_folder,
-    write_csv_report,
-    write_csv_table,
-)
+from bookspark.sources.csv_files import read_export, write_csv_report, write_csv_table
+from bookspark.sources.landing import read_landing_folder
+from bookspark.sources.scratch import releasing_scratch
 from bookspark.sources.tables import read_parquet, write_table, write_tables
 
 log = logging.getLogger(__name__)
@@ -49,25 +46,18 @@ def ingest_files(delivered: DataFrame, output: str) -> Ingestion:
     ``rejected_files``. The text is parsed once for both kinds of record.
     """
     require_columns(delivered, DELIVERY_TYPES, "table of delivered files")
-    parsed = deliveries.parse_records(delivered)
-    records, described = concurrently(
-        delivered.sparkSession,
-        [
-            partial(write_table, parsed, output, "records", partition_by=["outcome"]),
-            partial(write_table, deliveries.describe_files(delivered), output, "files"),
-        ],
-    )
-    return Ingestion(
-        files=described,
-        rejected=write_table(deliveries.rejected_files(described), output, "rejected_files"),
-        accepted=deliveries.accepted_records(records),
-        quarantined=deliveries.quarantined_records(records),
-    )
+    return _store(deliveries.parse_records(delivered), deliveries.describe_files(delivered), output)
 
 
 def ingest_landing_folder(spark: SparkSession, landing: str, output: str) -> DataFrame:
-    """Load every CSV file under a folder, and return the tally per day of delivery."""
-    loaded = ingest_files(read_landing_folder(spark, landing), output)
+    """Load every CSV file under a folder, and return the tally per day of delivery.
+
+    The tables are those of ``ingest_files``. A large file is shared by many tasks.
+    """
+    with releasing_scratch(spark):
+        landed, records = read_landing_folder(spark, landing)
+        parsed = deliveries.parse_lines(landed, records)
+        loaded = _store(parsed, deliveries.describe_headers(landed), output)
     return deliveries.daily_tally(loaded.files, loaded.quarantined)
 
 
@@ -121,6 +111,22 @@ def admit_bookings(spark: SparkSession, cleaned: str, output: str) -> DataFrame:
     return write_tables(tables, output)["bookings"]
 
 
+def _store(parsed: DataFrame, described: DataFrame, output: str) -> Ingestion:
+    records, described = concurrently(
+        parsed.sparkSession,
+        [
+            partial(write_table, parsed, output, "records", partition_by=["outcome"]),
+            partial(write_table, described, output, "files"),
+        ],
+    )
+    return Ingestion(
+        files=described,
+        rejected=write_table(deliveries.rejected_files(described), output, "rejected_files"),
+        accepted=deliveries.accepted_records(records),
+        quarantined=deliveries.quarantined_records(records),
+    )
+
+
 def _log_schema(raw: DataFrame) -> None:
     if missing := missing_columns(raw):
         log.warning("The export lacks expected columns: %s", ", ".join(missing))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bookspark.functions.dates import utc_day
 from bookspark.functions.numbers import constant_array
 from bookspark.functions.text import csv_fields, csv_lines, null_if_token, parse_value, unquote
+from bookspark.operators.lookup import Lookup
 from bookspark.quality.checks import ID_NAME_PATTERN
 from bookspark.schema import EXPECTED_COLUMNS, EXPORT_COLUMNS, EXPORT_TYPES
 
@@ -19,16 +20,14 @@ RECORDS_PER_CHUNK = 1000
 
 def describe_files(files: DataFrame) -> DataFrame:
     """Each file without its content, plus how its header compares with the expected columns."""
-    extra = F.filter("header", lambda name: ~F.array_contains(_expected_names(), name))
-    return _split_files(files).select(
-        *(name for name in files.columns if name != "content"),
-        F.size("header").alias("column_count"),
-        F.size("records").cast("bigint").alias("record_count"),
-        F.array_join(_missing_names(), "|").alias("missing_columns"),
-        F.array_join(extra, "|").alias("extra_columns"),
-        (F.size("records") == 0).alias("is_empty"),
-        (F.size(_missing_names()) == 0).alias("is_valid"),
-    )
+    counted = _split_files(files).withColumn("record_count", F.size("records").cast("bigint"))
+    return _compare_headers(counted.drop("records"))
+
+
+def describe_headers(files: DataFrame) -> DataFrame:
+    """The same for files that are given by their ``header_line`` and ``record_count``."""
+    named = files.withColumn("header", _header_names(F.col("header_line")))
+    return _compare_headers(named.drop("header_line"))
 
 
 def parse_records(files: DataFrame) -> DataFrame:
@@ -36,31 +35,22 @@ def parse_records(files: DataFrame) -> DataFrame:
 
     A quarantined record has a ``reason`` and keeps its ``line``; for others both are null.
     """
-    places = F.transform(
-        constant_array(EXPORT_COLUMNS, "string"),
-        lambda name: (F.array_position("header", name) - 1).cast("int"),
-    )
-    layouts = _split_files(files).withColumn("places", places)
+    layouts = _split_files(files).withColumn("places", _export_places())
     loadable = (F.size(_missing_names()) == 0) & (F.size("records") > 0)
-    records = _spread_records(layouts, loadable, "places")
-    texts = records.withColumn("texts", F.transform("places", _text_at))
-    typed = texts.withColumns(
-        {
-            name: parse_value(F.col("texts")[index], data_type)
-            for index, (name, data_type) in enumerate(EXPORT_TYPES.items())
-        }
-    )
-    is_bad = F.col("reason").isNotNull()
-    record = F.struct(
-        *EXPORT_COLUMNS,
-        "reason",
-        F.when(is_bad, F.col("line")).alias("line"),
-        F.when(is_bad, QUARANTINED).otherwise(ACCEPTED).alias("outcome"),
+    return _typed_records(_spread_records(layouts, loadable, "places"))
+
+
+def parse_lines(files: DataFrame, records: DataFrame) -> DataFrame:
+    """The same for records that are given as a ``line`` under one of the files' ``header_line``."""
+    layouts = (
+        files.select("header_line")
+        .distinct()
+        .withColumn("header", _header_names(F.col("header_line")))
+        .where(F.size(_missing_names()) == 0)
+        .select("header_line", _export_places().alias("places"), F.size("header").alias("width"))
     )
-    judged = typed.withColumn("reason", _quarantine_reason())
-    # A filter stops at a generator. Pushed any further, it would parse each line once per field.
-    packed = judged.select("file_id", "record_no", F.array(record).alias("record"))
-    return packed.select("file_id", "record_no", F.inline_outer("record"))
+    loadable = Lookup(layouts, ["header_line"]).attach(records, "record_no").dropna(subset="width")
+    return _typed_records(loadable.withColumn("fields", csv_fields(F.col("line"))))
 
 
 def accepted_records(records: DataFrame) -> DataFrame:
@@ -133,13 +123,54 @@ def id_candidates(files: DataFrame) -> DataFrame:
 def _split_files(files: DataFrame) -> DataFrame:
     """Swap ``content`` for the names in its ``header`` and the lines of its ``records``."""
     lines = files.withColumn("lines", csv_lines(F.col("content"))).drop("content")
-    names = F.transform(csv_fields(F.get("lines", 0)), unquote)
-    return lines.withColumns(
+    header, records = _header_names(F.get("lines", 0)), F.slice("lines", 2, F.size("lines"))
+    return lines.withColumns({"header": header, "records": records}).drop("lines")
+
+
+def _header_names(line: Column) -> Column:
+    return F.coalesce(F.transform(csv_fields(line), unquote), constant_array([], "string"))
+
+
+def _compare_headers(files: DataFrame) -> DataFrame:
+    extra = F.filter("header", lambda name: ~F.array_contains(_expected_names(), name))
+    return files.select(
+        *(name for name in files.columns if name not in ("header", "record_count")),
+        F.size("header").alias("column_count"),
+        "record_count",
+        F.array_join(_missing_names(), "|").alias("missing_columns"),
+        F.array_join(extra, "|").alias("extra_columns"),
+        (F.col("record_count") == 0).alias("is_empty"),
+        (F.size(_missing_names()) == 0).alias("is_valid"),
+    )
+
+
+def _export_places() -> Column:
+    """Where in the ``header`` each export column stands, or -1."""
+    return F.transform(
+        constant_array(EXPORT_COLUMNS, "string"),
+        lambda name: (F.array_position("header", name) - 1).cast("int"),
+    )
+
+
+def _typed_records(records: DataFrame) -> DataFrame:
+    texts = records.withColumn("texts", F.transform("places", _text_at))
+    typed = texts.withColumns(
         {
-            "header": F.coalesce(names, constant_array([], "string")),
-            "records": F.slice("lines", 2, F.size("lines")),
+            name: parse_value(F.col("texts")[index], data_type)
+            for index, (name, data_type) in enumerate(EXPORT_TYPES.items())
         }
-    ).drop("lines")
+    )
+    is_bad = F.col("reason").isNotNull()
+    record = F.struct(
+        *EXPORT_COLUMNS,
+        "reason",
+        F.when(is_bad, F.col("line")).alias("line"),
+        F.when(is_bad, QUARANTINED).otherwise(ACCEPTED).alias("outcome"),
+    )
+    judged = typed.withColumn("reason", _quarantine_reason())
+    # A filter stops at a generator. Pushed any further, it would parse each line once per field.
+    packed = judged.select("file_id", "record_no", F.array(record).alias("record"))
+    return packed.select("file_id", "record_no", F.inline_outer("record"))
 
 
 def _spread_records(layouts: DataFrame, wanted: Column, carry: str) -> DataFrame:

@@ -14,7 +14,7 @@ from bookspark.queries import intake as queries
 from bookspark.schema import EXPORT_COLUMNS
 from bookspark.sources.csv_files import read_csv
 from bookspark.sources.tables import read_table, table_path
-from tests.builders import csv_text, delivery, raw, table
+from tests.builders import csv_text, delivery, odd_tables, raw, table
 from tests.comparing import assert_same_rows, read_report
 
 
@@ -56,6 +56,25 @@ def test_a_landing_folder_is_loaded_file_by_file(spark, tmp_path):
     assert tally.groupBy().sum().first() == (2, 1, 2, 0)
 
 
+def test_a_large_landed_file_is_split_with_its_record_numbers_intact(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "20k")
+    delivered = [file for file in odd_tables()["booking_files"][:9] if file["content"]]
+    (tmp_path / "in put").mkdir()
+    for file in delivered:
+        (tmp_path / "in put" / file["file_name"]).write_bytes(file["content"].encode())
+    assert (tmp_path / "in put" / "0.csv").stat().st_size > 100_000
+    intake.ingest_landing_folder(spark, str(tmp_path / "in put"), f"{tmp_path}/split")
+    intake.ingest_files(table(spark, "booking_files", delivered), f"{tmp_path}/whole")
+
+    def loaded(folder):
+        described = read_table(spark, f"{tmp_path}/{folder}", "files").drop("delivered_at")
+        named = described.withColumn("file_name", F.substring_index("file_name", "/", -1))
+        records = read_table(spark, f"{tmp_path}/{folder}", "records")
+        return named.join(records, "file_id", "full").drop("file_id")
+
+    assert_same_rows(loaded("split"), loaded("whole"))
+
+
 def test_checks_of_absent_columns_are_skipped_and_the_columns_named(spark, tmp_path, caplog):
     export = table(spark, "raw_bookings", [raw(1), raw(2)]).drop("adr", "stays_in_week_nights")
     export.withColumn("Order.No_ID", F.lit("a")).write.parquet(str(tmp_path / "export"))
