@@ -1,6 +1,8 @@
 """Jobs that build the warehouse, merge bookings into it and export its reports."""
 
 import logging
+from collections.abc import Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +15,25 @@ from bookspark.schema import BOOKING_TYPES, LABEL, require_columns
 from bookspark.session import concurrently
 from bookspark.sources import files
 from bookspark.sources.csv_files import write_csv_report
-from bookspark.sources.tables import read_parquet, read_table, table_path, write_table, write_tables
+from bookspark.sources.tables import publishing, read_bookings, read_table, table_path, write_table
 from bookspark.warehouse.constraints import require_sound
-from bookspark.warehouse.loading import extend_dimension, to_facts, upsert_facts
-from bookspark.warehouse.model import DIMENSIONS, FACT_IDS, FACTS, Dimension, Warehouse
-from bookspark.warehouse.reports import load_catalogue
+from bookspark.warehouse.loading import (
+    by_arrival_month,
+    extend_dimension,
+    merge_actions,
+    to_facts,
+    upsert_facts,
+)
+from bookspark.warehouse.model import (
+    DATES,
+    DIMENSIONS,
+    FACT_IDS,
+    FACT_PARTITIONS,
+    FACTS,
+    Dimension,
+    Warehouse,
+)
+from bookspark.warehouse.reports import load_catalogue, run_reports
 
 log = logging.getLogger(__name__)
 
@@ -27,20 +43,29 @@ MERGE_LOG = "merge_log"
 def build_warehouse(spark: SparkSession, bookings: str, output: str) -> Warehouse:
     """Write three dimensions and the facts, check all keys, and register the analysis view.
 
-    The rows and columns of each table are reported in ``table_sizes.csv``.
+    An earlier warehouse is replaced only once the checks have passed. The rows and columns of
+    each table are reported in ``table_sizes.csv``.
     """
     rows = _read_bookings(spark, bookings)
-    dimensions = _write_dimensions(rows, None, output)
-    facts = write_table(to_facts(rows, dimensions), output, FACTS)
+    with publishing(spark, output) as draft:
+        write_checked_warehouse(rows, draft)
+    warehouse = Warehouse.read(spark, output)
+    warehouse.register()
+    return warehouse
+
+
+def write_checked_warehouse(bookings: DataFrame, folder: str) -> Warehouse:
+    """Write a warehouse of the bookings into an empty folder, and stop if it breaks a rule."""
+    dimensions = _write_dimensions(bookings, None, folder)
+    facts = _write_facts(to_facts(bookings, dimensions), dimensions, folder)
     warehouse = Warehouse({FACTS: facts, **dimensions})
     concurrently(
-        spark,
+        bookings.sparkSession,
         [
             partial(require_sound, warehouse),
-            lambda: write_csv_report(table_sizes(warehouse), output, "table_sizes"),
+            lambda: write_csv_report(table_sizes(warehouse), folder, "table_sizes"),
         ],
     )
-    warehouse.register()
     return warehouse
 
 
@@ -57,11 +82,13 @@ def merge_into_warehouse(spark: SparkSession, bookings: str, stored: str, output
 
     def write_facts() -> None:
         dimensions = {name: read_table(spark, output, name) for name in names}
-        merged = upsert_facts(old.facts, rows, dimensions)
-        entries = merged.select(*FACT_IDS, LABEL, "adr", "action")
-        written = write_tables({FACTS: merged.drop("action"), MERGE_LOG: entries}, output)
+        actions = merge_actions(old.facts, rows)
+        upserted = upsert_facts(old.facts, rows, dimensions, actions)
+        merged = _write_facts(upserted, dimensions, output)
+        entries = actions.attach(merged.select(*FACT_IDS, LABEL, "adr")).fillna({"action": "kept"})
+        logged = write_table(entries, output, MERGE_LOG)
         lacks_id = " OR ".join(f"{name} IS NULL" for name in FACT_IDS)
-        if lost := written[MERGE_LOG].where("action != 'kept'").where(lacks_id).count():
+        if lost := logged.where("action != 'kept'").where(lacks_id).count():
             raise IntegrityError(f"{lost} bookings do not find all three dimensions")
 
     def paths(*tables: str) -> list[str]:
@@ -76,19 +103,30 @@ def merge_into_warehouse(spark: SparkSession, bookings: str, stored: str, output
     return Warehouse.read(spark, output)
 
 
+def read_period(
+    spark: SparkSession,
+    warehouse: str,
+    first: date,
+    last: date,
+    hotel_id: int | None = None,
+    hotel_type: str | None = None,
+) -> DataFrame:
+    """Fetch the bookings that arrive from one day to another, reading only those months."""
+    return Warehouse.read(spark, warehouse).arrivals(first, last, hotel_id, hotel_type)
+
+
 def export_reports(
     spark: SparkSession, warehouse: str, output: str, catalogue: str | None = None
 ) -> DataFrame:
     """Run every statement of the report catalogue and write each as ``<name>.csv``.
 
-    All reports see the same facts, those that have all three dimensions, so that they reconcile.
     Returns one row per exported file, with its rows and the bookings that they add up to.
     """
     statements = load_catalogue(catalogue)
-    Warehouse.read(spark, warehouse).register(with_orphans=False)
+    reports = run_reports(Warehouse.read(spark, warehouse), statements)
 
     def export(name: str) -> DataFrame:
-        written = write_csv_report(spark.sql(statements[name]), output, name)
+        written = write_csv_report(reports[name], output, name)
         log.info("Exported report %s", name)
         totals = [
             F.zeroifnull(F.sum(figure if figure in written.columns else F.lit(0))).alias(figure)
@@ -97,7 +135,7 @@ def export_reports(
         rows = F.count("*").alias("row_count")
         return written.agg(F.lit(name).alias("report_name"), rows, *totals)
 
-    return union_all(concurrently(spark, [partial(export, name) for name in statements]))
+    return union_all(concurrently(spark, [partial(export, name) for name in reports]))
 
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:
@@ -106,18 +144,23 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
         rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
-            F.lit(len(rows.columns)).alias("column_count"),
+            F.lit(len(rows.drop(*FACT_PARTITIONS).columns)).alias("column_count"),
         )
         for name, rows in warehouse.tables.items()
     )
 
 
 def _read_bookings(spark: SparkSession, path: str) -> DataFrame:
-    rows = read_parquet(spark, path)
+    rows = read_bookings(spark, path)
     require_columns(rows, BOOKING_TYPES, "booking table")
     return rows.select(*BOOKING_TYPES)
 
 
+def _write_facts(facts: DataFrame, dimensions: Mapping[str, DataFrame], output: str) -> DataFrame:
+    placed = by_arrival_month(facts, dimensions[DATES.table])
+    return write_table(placed, output, FACTS, FACT_PARTITIONS)
+
+
 def _write_dimensions(
     bookings: DataFrame, stored: Warehouse | None, output: str
 ) -> dict[str, DataFrame]:

@@ -1,14 +1,18 @@
 """Queries that build, change, check and report on the warehouse and the summary tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bookspark.plans import star_schema, summary_tables
+from bookspark.operators.reshape import union_all
+from bookspark.plans import file_load, star_schema, summary_tables
 from bookspark.quality.cleaning import clean
 from bookspark.sources.scratch import new_folder, stage
-from bookspark.sources.tables import read_table, table_path
+from bookspark.sources.tables import read_bookings, read_table, table_path
 from bookspark.warehouse import constraints, summaries
 from bookspark.warehouse.loading import extend_dimension
-from bookspark.warehouse.model import CUSTOMERS, DATES, DIMENSIONS, FACT_IDS, HOTELS, Warehouse
+from bookspark.warehouse.model import CUSTOMERS, DATES, FACT_IDS, HOTELS, Warehouse
 from bookspark.warehouse.reports import run_report
 from bookspark.warehouse.updates import UPDATABLE_COLUMNS, unusable_updates
 
@@ -81,10 +85,7 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Build a warehouse from the bookings and return its facts joined to its dimensions."""
     output = new_folder(spark, "warehouse")
     warehouse = star_schema.build_warehouse(spark, table_path(folder, "bookings"), output)
-    joined = warehouse.facts
-    for dimension in DIMENSIONS:
-        joined = joined.join(warehouse.tables[dimension.table], dimension.id)
-    return joined.selectExpr(
+    return warehouse.joined().selectExpr(
         *FACT_IDS,
         *HOTELS.key,
         "hotel_type",
@@ -98,6 +99,33 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def build_warehouse_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a warehouse from the delivered files and say what became of each of their records."""
+    delivered = read_table(spark, folder, "booking_files")
+    return file_load.load_warehouse_from_files(delivered, new_folder(spark, "warehouse"))
+
+
+def read_arrival_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a warehouse; fetch a month, the resorts' year end and the busiest hotel's summer."""
+    output = new_folder(spark, "warehouse")
+    warehouse = star_schema.build_warehouse(spark, table_path(folder, "bookings"), output)
+    sizes = warehouse.facts.groupBy(HOTELS.id).count()
+    busiest = sizes.agg(F.max_by(HOTELS.id, F.struct("count", -F.col(HOTELS.id)))).first()[0]
+    requests = {
+        "one_month": (date(2024, 2, 1), date(2024, 2, 29), None, None),
+        "resort_year_end": (date(2023, 12, 20), date(2024, 1, 10), None, "Resort Hotel"),
+        "busiest_hotel_summer": (date(2024, 6, 15), date(2024, 9, 15), busiest, None),
+    }
+    hotel = [HOTELS.id, *HOTELS.key, "hotel_type"]
+    stay = ["arrival_date", "market_segment", "is_canceled", "lead_time", "adr", "total_stays"]
+    return union_all(
+        warehouse.arrivals(*request).select(
+            F.lit(name).alias("request_name"), "booking_id", *hotel, *stay
+        )
+        for name, request in requests.items()
+    )
+
+
 def merge_bookings_into_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the bookings into a copy of the stored warehouse; list what became of each fact."""
     bookings, output = table_path(folder, "bookings"), new_folder(spark, "merged")
@@ -191,4 +219,4 @@ def cancellation_rate_time_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _bookings(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "bookings")
+    return read_bookings(spark, table_path(folder, "bookings"))

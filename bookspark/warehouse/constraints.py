@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookspark.errors import IntegrityError
-from bookspark.operators.reshape import metric_rows, union_all
+from bookspark.operators.lookup import attach_stored
+from bookspark.operators.reshape import cast_array, melt, metric_rows, union_all
 from bookspark.schema import LABEL
 from bookspark.warehouse.model import DIMENSIONS, FACT_IDS, FACTS, Dimension, Warehouse
 
@@ -15,17 +16,16 @@ def orphan_facts(warehouse: Warehouse) -> DataFrame:
     for dimension in DIMENSIONS:
         flags.append(dimension.id.replace("_id", "_missing"))
         known = warehouse.tables[dimension.table].select(dimension.id)
-        facts = facts.join(known.withColumn(flags[-1], F.lit(False)), dimension.id, "left")
+        facts = attach_stored(facts, known.withColumn(flags[-1], F.lit(False)), dimension.id)
     return facts.fillna(True, flags).where(" OR ".join(flags)).select(*FACT_IDS, *flags)
 
 
 def constraint_violations(warehouse: Warehouse) -> DataFrame:
     """The ``violation_count`` of every primary, natural, not-null and foreign key rule."""
-    figures = [(FACTS, _fact_figures(warehouse.facts))]
+    figures = [(FACTS, _fact_figures(warehouse))]
     for dimension in DIMENSIONS:
         members = warehouse.tables[dimension.table]
         figures.append((dimension.table, _dimension_figures(dimension, members)))
-        figures.append((FACTS, _unknown_ids(dimension, warehouse.facts, members)))
     return union_all(
         metric_rows(counts).selectExpr(
             f"'{table}' AS table_name", "metric AS rule", "value AS violation_count"
@@ -50,16 +50,30 @@ def _dimension_figures(dimension: Dimension, members: DataFrame) -> DataFrame:
     )
 
 
-def _fact_figures(facts: DataFrame) -> DataFrame:
-    required = [*(dimension.id for dimension in DIMENSIONS), LABEL]
-    return facts.agg(_repeats("booking_id").alias("primary_key"), *map(_nulls, required))
+def _fact_figures(warehouse: Warehouse) -> DataFrame:
+    """All fact rules from one scan. Values are counted first, so a crowded id is one row."""
+    checked = [*FACT_IDS, LABEL]
+    values = melt(warehouse.facts, cast_array(checked, "bigint"))
+    counts = values.groupBy("position", "value").count()
+    members = union_all(
+        warehouse.tables[dimension.table].selectExpr(
+            f"{checked.index(dimension.id)} AS position",
+            f"{dimension.id} AS value",
+            "true AS known",
+        )
+        for dimension in DIMENSIONS
+    )
 
+    def facts(name: str, condition: str = "true", amount: str = "count") -> Column:
+        chosen = f"position = {checked.index(name)} AND {condition}"
+        return F.zeroifnull(F.expr(f"sum({amount}) FILTER (WHERE {chosen})"))
 
-def _unknown_ids(dimension: Dimension, facts: DataFrame, members: DataFrame) -> DataFrame:
-    """Facts are counted per id before the join, so a crowded id is a single row in it."""
-    used = facts.dropna(subset=dimension.id).groupBy(dimension.id).count()
-    unknown = used.join(members, dimension.id, "left_anti")
-    return unknown.agg(F.zeroifnull(F.sum("count")).alias(f"foreign_key:{dimension.id}"))
+    unknown = "value IS NOT NULL AND known IS NULL"
+    return counts.join(members.distinct(), ["position", "value"], "left").agg(
+        facts("booking_id", amount="count - 1").alias("primary_key"),
+        *(facts(name, "value IS NULL").alias(f"not_null:{name}") for name in checked[1:]),
+        *(facts(name, unknown).alias(f"foreign_key:{name}") for name in FACT_IDS[1:]),
+    )
 
 
 def _repeats(*names: str) -> Column:

@@ -7,12 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookspark.functions.bookings import total_stays
-from bookspark.operators.lookup import Lookup, broadcast_if_small, join_null_safe
+from bookspark.operators.lookup import Lookup, attach_stored, join_null_safe
 from bookspark.operators.running_totals import Total, with_totals_before
 from bookspark.schema import BOOKING_TYPES
 from bookspark.session import concurrently
 from bookspark.sources.scratch import snapshot
-from bookspark.warehouse.model import DIMENSIONS, FACT_IDS, FACT_MEASURES, Dimension
+from bookspark.warehouse.model import (
+    DATES,
+    DIMENSIONS,
+    FACT_IDS,
+    FACT_MEASURES,
+    FACT_PARTITIONS,
+    Dimension,
+    fact_partitions,
+)
 
 
 def extend_dimension(
@@ -50,21 +58,34 @@ def to_facts(bookings: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
     return bookings.selectExpr(*FACT_IDS, *measures).withColumn("total_stays", total_stays())
 
 
+def merge_actions(stored: DataFrame, bookings: DataFrame) -> Lookup:
+    """The ``action`` for each booking's id: inserted, or replaced if a stored fact has it."""
+    stored_ids = stored.select("booking_id", F.lit("replaced").alias("action")).distinct()
+    actions = bookings.select("booking_id").distinct().join(stored_ids, "booking_id", "left")
+    return Lookup(actions.fillna({"action": "inserted"}), ["booking_id"])
+
+
 def upsert_facts(
-    stored: DataFrame, bookings: DataFrame, dimensions: Mapping[str, DataFrame]
+    stored: DataFrame, bookings: DataFrame, dimensions: Mapping[str, DataFrame], actions: Lookup
 ) -> DataFrame:
     """Let each booking's fact replace all stored ones of its ``booking_id``, and keep the rest.
 
-    ``action`` says what happened to each row: inserted, replaced or kept. The overlap is found
-    on distinct ids alone, so whole rows are shuffled only if it is too large to broadcast.
+    Stored facts are shuffled for this only if the replaced ids are too many to broadcast.
     """
-    stored_ids = stored.select("booking_id", F.lit("replaced").alias("action")).distinct()
-    replaced = broadcast_if_small(bookings.select("booking_id").join(stored_ids, "booking_id"))
-    incoming = to_facts(bookings, dimensions).join(replaced, "booking_id", "left")
-    kept = stored.join(replaced, "booking_id", "left_anti").withColumns(
-        {"total_stays": total_stays(), "action": F.lit("kept")}
-    )
-    return incoming.fillna({"action": "inserted"}).unionByName(kept, allowMissingColumns=True)
+    replaced = Lookup(actions.table.where("action = 'replaced'"), actions.keys)
+    kept = replaced.attach(stored).where("action IS NULL").drop("action")
+    kept = kept.withColumn("total_stays", total_stays())
+    return to_facts(bookings, dimensions).unionByName(kept, allowMissingColumns=True)
+
+
+def by_arrival_month(facts: DataFrame, dates: DataFrame) -> DataFrame:
+    """The facts with their partition, gathered so that late bookings cause no tiny files.
+
+    Rebalancing, unlike a plain repartition, splits a busy month over as many tasks as it needs.
+    """
+    months = dates.withColumns(fact_partitions()).select(DATES.id, *FACT_PARTITIONS)
+    placed = attach_stored(facts, months, DATES.id).select(*facts.columns, *FACT_PARTITIONS)
+    return placed.fillna(0, list(FACT_PARTITIONS)).hint("rebalance", *FACT_PARTITIONS)
 
 
 def _ids_by_key(dimension: Dimension, members: DataFrame) -> DataFrame:

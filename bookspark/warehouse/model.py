@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from bookspark.functions.bookings import hotel_type, total_stays
 from bookspark.functions.dates import calendar_fields
+from bookspark.operators.lookup import attach_stored
 from bookspark.schema import CUSTOMER_GROUP_COLUMNS, EXPORT_COLUMNS
 from bookspark.session import concurrently
 from bookspark.sources.tables import read_table
@@ -66,6 +68,9 @@ FACT_MEASURES = tuple(
     if name not in HOTELS.key + CUSTOMERS.key and not name.startswith("arrival_date")
 )
 
+# Facts are stored in a folder for each year and month of arrival; 0 stands for an unknown date.
+FACT_PARTITIONS = ("year_of_arrival", "month_of_arrival")
+
 ANALYSIS_VIEW = "booking_analysis_view"
 CALENDAR_NAMES_IN_VIEW = {
     "year": "arrival_year",
@@ -75,6 +80,12 @@ CALENDAR_NAMES_IN_VIEW = {
 }
 
 
+def fact_partitions() -> dict[str, Column]:
+    """The partition that follows from ``arrival_date``."""
+    parts = (F.zeroifnull(part("arrival_date")) for part in (F.year, F.month))
+    return dict(zip(FACT_PARTITIONS, parts))
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The four tables of one warehouse, by name."""
@@ -89,40 +100,61 @@ class Warehouse:
 
     @property
     def facts(self) -> DataFrame:
-        """The fact table."""
-        return self.tables[FACTS]
+        """The fact table, without the columns that only name its folders."""
+        return self.tables[FACTS].drop(*FACT_PARTITIONS)
 
     def members(self, dimension: Dimension) -> DataFrame:
         """A dimension's id, key and attributes, whether or not the attributes are stored."""
         stored = self.tables[dimension.table].select(dimension.id, *dimension.key)
         return stored.withColumns(dimension.attributes())
 
-    def analysis_view(self) -> DataFrame:
-        """The facts that have all three dimensions, with the dimensions' columns spelled out.
+    def joined(self) -> DataFrame:
+        """The facts that have all three dimensions, with the ids and the dimensions' columns.
 
-        The joins carry no hints: Spark broadcasts a dimension whose files are small enough,
-        and otherwise shuffles both sides and splits the partitions of crowded ids.
+        A dimension too large to broadcast is joined with its crowded ids salted. Restating that
+        a fact lies in its date's partition lets Spark skip folders for any filter on the date.
         """
-        joined, described = self.facts, []
-        for dimension in (HOTELS, DATES, CUSTOMERS):
-            members = self.members(dimension)
-            joined = joined.join(members, dimension.id)
-            described += members.columns[1:]
-        view = joined.select(
-            "booking_id", *described, *FACT_MEASURES, total_stays().alias("total_stays")
-        )
+        rows = self.tables[FACTS]
+        for dimension in (DATES, CUSTOMERS, HOTELS):
+            members = self.members(dimension).withColumn("_member", F.col(dimension.id))
+            rows = attach_stored(rows, members, dimension.id).where("_member IS NOT NULL")
+            rows = rows.drop("_member")
+        for name, partition in fact_partitions().items():
+            if name in rows.columns:
+                rows = rows.where(F.col(name) == partition).drop(name)
+        return rows.withColumn("total_stays", total_stays())
+
+    def analysis_view(self) -> DataFrame:
+        """The joined facts as analysts see them, without the dimension ids."""
+        described = [
+            name
+            for dimension in (HOTELS, DATES, CUSTOMERS)
+            for name in (*dimension.key, *dimension.attributes())
+        ]
+        view = self.joined().select("booking_id", *described, *FACT_MEASURES, "total_stays")
         return view.withColumnsRenamed(CALENDAR_NAMES_IN_VIEW)
 
-    def register(self, with_orphans: bool = True) -> DataFrame:
-        """Offer the view and each ``warehouse_<table>`` to SQL in this session; return the view.
+    def arrivals(
+        self, first: date, last: date, hotel_id: int | None = None, hotel_type: str | None = None
+    ) -> DataFrame:
+        """The joined facts that arrive in a period, both ends included, in all or some hotels.
 
-        Without orphans, the fact table on offer holds the same bookings as the view.
+        Only the months that the period overlaps are read, unless the facts are not partitioned.
         """
-        facts = self.facts
-        if not with_orphans:
-            for dimension in DIMENSIONS:
-                facts = facts.join(self.tables[dimension.table], dimension.id, "left_semi")
-        for name, rows in {**self.tables, FACTS: facts.select(self.facts.columns)}.items():
+        facts, (year, month) = self.tables[FACTS], FACT_PARTITIONS
+        if year in facts.columns:
+            months = (12 * day.year + day.month for day in (first, last))
+            facts = facts.where((12 * F.col(year) + F.col(month)).between(*months))
+        if hotel_id is not None:
+            facts = facts.where(F.col(HOTELS.id) == hotel_id)
+        rows = Warehouse({**self.tables, FACTS: facts}).joined()
+        if hotel_type is not None:
+            rows = rows.where(F.col("hotel_type") == hotel_type)
+        return rows.where(F.col("arrival_date").between(first, last))
+
+    def register(self) -> DataFrame:
+        """Offer the view and each ``warehouse_<table>`` to SQL in this session; return the view."""
+        for name, rows in {**self.tables, FACTS: self.facts}.items():
             rows.createOrReplaceTempView(f"warehouse_{name}")
         view = self.analysis_view()
         view.createOrReplaceTempView(ANALYSIS_VIEW)

@@ -1,18 +1,30 @@
 """The catalogue of SQL reports: one Spark SQL file per report, named after it.
 
-The statements read the views that ``Warehouse.register`` provides. To add a report, add a file.
+To add a report, add a file. It may read the views that ``Warehouse.register`` provides, or
+``{totals_by_<column>}`` for any column of the analysis view. That table has the column, its number
+of ``bookings``, and ``<amount>_sum`` and ``<amount>_count`` for each of ``AMOUNTS``. All such
+tables that a catalogue needs are computed in one scan of the facts.
+
 Mean prices are cut to nine decimals before they are rounded to cents, so that the order in which
 Spark adds them up cannot tip an exact half one way today and the other way tomorrow.
 """
 
+import re
+from collections.abc import Mapping, Sequence
 from importlib import resources
 from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bookspark.errors import MissingInputError
+from bookspark.sources.scratch import snapshot
 from bookspark.warehouse.model import Warehouse
 
+AMOUNTS = ("is_canceled", "adr", "lead_time", "total_stays", "total_of_special_requests")
+
+_TOTALS = re.compile(r"\{totals_by_(\w+)}")
+
 
 def load_catalogue(folder: str | None = None) -> dict[str, str]:
     """The statements by name, from a local folder of ``.sql`` files or else the built-in ones."""
@@ -30,4 +42,33 @@ def load_catalogue(folder: str | None = None) -> dict[str, str]:
 
 def run_report(warehouse: Warehouse, name: str) -> DataFrame:
     """One built-in report over a warehouse."""
-    return warehouse.register().sparkSession.sql(load_catalogue()[name])
+    return run_reports(warehouse, {name: load_catalogue()[name]})[name]
+
+
+def run_reports(warehouse: Warehouse, statements: Mapping[str, str]) -> dict[str, DataFrame]:
+    """Several reports over a warehouse, by name."""
+    view = warehouse.register()
+    needed = {name: set(_TOTALS.findall(text)) for name, text in statements.items()}
+    totals = _totals(view, sorted(set().union(*needed.values())))
+    return {
+        name: view.sparkSession.sql(text, **{f"totals_by_{by}": totals[by] for by in needed[name]})
+        for name, text in statements.items()
+    }
+
+
+def _totals(view: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame]:
+    figures = [F.count("*").alias("bookings")] + [
+        F.expr(f"{total}({amount}) AS {amount}_{total}")
+        for amount in AMOUNTS
+        for total in ("sum", "count")
+    ]
+    if len(columns) < 2:
+        return {column: view.groupBy(column).agg(*figures) for column in columns}
+    grouped_by = F.coalesce(*(F.when(F.grouping(column) == 0, column) for column in columns))
+    every_column = view.groupingSets([[column] for column in columns], *columns)
+    stored = snapshot(every_column.agg(grouped_by.alias("grouped_by"), *figures))
+    amounts = stored.columns[-len(figures) :]
+    return {
+        column: stored.where(F.col("grouped_by") == column).select(column, *amounts)
+        for column in columns
+    }

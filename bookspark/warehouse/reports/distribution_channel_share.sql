@@ -1,11 +1,11 @@
 -- Share of all bookings, cancellations and price for each distribution channel.
 SELECT
     distribution_channel,
-    count(*) AS booking_count,
-    round(count(*) / (SELECT count(*) FROM booking_analysis_view), 4) AS booking_share,
-    sum(is_canceled) AS cancellation_count,
-    round(avg(is_canceled), 4) AS cancellation_rate,
-    round(round(avg(adr), 9), 2) AS avg_adr
-FROM booking_analysis_view
+    sum(bookings) AS booking_count,
+    round(sum(bookings) / sum(sum(bookings)) OVER (), 4) AS booking_share,
+    sum(is_canceled_sum) AS cancellation_count,
+    round(sum(is_canceled_sum) / sum(is_canceled_count), 4) AS cancellation_rate,
+    round(round(sum(adr_sum) / sum(adr_count), 9), 2) AS avg_adr
+FROM {totals_by_distribution_channel}
 GROUP BY distribution_channel
 ORDER BY booking_count DESC, distribution_channel NULLS LAST

@@ -8,10 +8,10 @@ SELECT
         WHEN lead_time <= 180 THEN '91-180'
         ELSE '181+'
     END AS lead_time_group,
-    count(*) AS booking_count,
-    sum(is_canceled) AS cancellation_count,
-    round(avg(is_canceled), 4) AS cancellation_rate,
-    round(round(avg(adr), 9), 2) AS avg_adr
-FROM booking_analysis_view
+    sum(bookings) AS booking_count,
+    sum(is_canceled_sum) AS cancellation_count,
+    round(sum(is_canceled_sum) / sum(is_canceled_count), 4) AS cancellation_rate,
+    round(round(sum(adr_sum) / sum(adr_count), 9), 2) AS avg_adr
+FROM {totals_by_lead_time}
 GROUP BY lead_time_group
 ORDER BY min(lead_time) NULLS LAST

@@ -1,11 +1,11 @@
 -- Volume, cancellations, price and lead time month by month.
 SELECT
     left(cast(arrival_date AS string), 7) AS arrival_month,
-    count(*) AS booking_count,
-    sum(is_canceled) AS cancellation_count,
-    round(avg(is_canceled), 4) AS cancellation_rate,
-    round(round(avg(adr), 9), 2) AS avg_adr,
-    round(avg(lead_time), 2) AS avg_lead_time
-FROM booking_analysis_view
+    sum(bookings) AS booking_count,
+    sum(is_canceled_sum) AS cancellation_count,
+    round(sum(is_canceled_sum) / sum(is_canceled_count), 4) AS cancellation_rate,
+    round(round(sum(adr_sum) / sum(adr_count), 9), 2) AS avg_adr,
+    round(sum(lead_time_sum) / sum(lead_time_count), 2) AS avg_lead_time
+FROM {totals_by_arrival_date}
 GROUP BY arrival_month
 ORDER BY arrival_month NULLS FIRST

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bookspark.functions.bookings import estimated_revenue
 from bookspark.functions.dates import utc_day
-from bookspark.operators.lookup import broadcast_if_small
+from bookspark.operators.lookup import Lookup, broadcast_if_small
 from bookspark.schema import LABEL, OUTCOME_COLUMNS
 
 STATUS_COLUMNS = (LABEL, *OUTCOME_COLUMNS)
@@ -50,8 +50,8 @@ def unusable_updates(bookings: DataFrame, updates: DataFrame) -> DataFrame:
     incomplete = updates.withColumn("reason", gap).where(F.isnotnull("reason"))
     complete = updates.dropna(subset=["booking_id", "changed_at"])
     unknown_ids = complete.select("booking_id").distinct().join(bookings, "booking_id", "left_anti")
-    unknown = complete.join(broadcast_if_small(unknown_ids), "booking_id", "left_semi")
-    unknown = unknown.withColumn("reason", F.lit("unknown booking_id"))
+    reasons = Lookup(unknown_ids.withColumn("reason", F.lit("unknown booking_id")), ["booking_id"])
+    unknown = reasons.attach(complete, "update_id").where(F.isnotnull("reason"))
     return incomplete.unionByName(unknown).distinct()
 
 
