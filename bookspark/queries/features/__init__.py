@@ -8,10 +8,10 @@ from bookspark.features.table import engineered_columns, feature_table
 from bookspark.functions.bookings import estimated_revenue
 from bookspark.operators.approximate_ranks import with_approximate_percentiles
 from bookspark.operators.lookup import Lookup
-from bookspark.plans.feature_tables import build_features, export_rate_tables
+from bookspark.plans.feature_tables import build_features, export_exploration, export_rate_tables
 from bookspark.quality.profile import missing_values
 from bookspark.sources.scratch import new_folder, stage
-from bookspark.sources.tables import read_table, table_path
+from bookspark.sources.tables import read_bookings, table_path
 
 
 def time_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,6 +114,11 @@ def eda_report(spark: SparkSession, folder: str) -> DataFrame:
     return export_rate_tables(features, new_folder(spark, "exploration"))
 
 
+def export_eda_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the feature table, save all its exploratory tables in order, and list their rows."""
+    return export_exploration(build_feature_table(spark, folder), new_folder(spark, "exploration"))
+
+
 def monthly_hotel_type_trend(spark: SparkSession, folder: str) -> DataFrame:
     """City against resort hotels, month by month."""
     return exploration.monthly_hotel_type_trend(_bookings(spark, folder))
@@ -135,4 +140,4 @@ def adr_quintile_cancel_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _bookings(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "bookings")
+    return read_bookings(spark, table_path(folder, "bookings"))

@@ -13,11 +13,11 @@ from bookspark.features.table import engineered_columns, feature_table
 from bookspark.features.timing import Seasons
 from bookspark.modeling.split import SPLIT, TRAIN, with_split
 from bookspark.operators import running_totals
-from bookspark.plans.feature_tables import export_rate_tables
+from bookspark.plans.feature_tables import export_exploration, export_rate_tables
 from bookspark.queries.features import approx_percentile_scores
 from bookspark.sources.tables import read_table
 from tests.builders import booking, table
-from tests.comparing import assert_same_rows, run_statement
+from tests.comparing import assert_same_rows, physical_plan, read_report, run_statement
 
 
 @pytest.fixture
@@ -120,3 +120,28 @@ def test_rate_tables_need_the_features_and_are_saved_per_dimension(bookings, tmp
     export_rate_tables(exploration.with_rate_dimensions(bookings), str(tmp_path))
     saved = {path.name for path in tmp_path.glob("rate_tables.parquet/dimension=*")}
     assert saved == {f"dimension={name}" for name in ("overall", *exploration.RATE_DIMENSIONS)}
+
+
+def test_exploration_is_saved_in_reading_order(spark, tmp_path):
+    deposits, requests = ["b", None, "Z", "c", "c", None], [7, 0, -1, None, 2, 2]
+    rows = [
+        booking(n, deposit_type=deposit, total_of_special_requests=count)
+        for n, (deposit, count) in enumerate(zip(deposits, requests))
+    ]
+    features = exploration.with_rate_dimensions(table(spark, "bookings", rows))
+    with pytest.raises(MissingColumnsError, match="rfm_segment"):
+        export_exploration(features, str(tmp_path))
+    export_exploration(features.withColumn("rfm_segment", F.lit("lost")), str(tmp_path))
+
+    def labels(name):
+        return [row["label"] for row in read_report(tmp_path / f"{name}.csv")]
+
+    assert len(list(tmp_path.glob("*.csv"))) == 17
+    assert labels("deposit_type") == ["c", "", "Z", "b"]
+    assert labels("special_request_group") == ["0", "2", "5+", "-1", ""]
+
+
+def test_whole_rows_are_shuffled_once_even_without_broadcasts(bookings, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    down_to_the_bookings = physical_plan(feature_table(bookings)).partition("FileScan")[0]
+    assert down_to_the_bookings.count("Exchange") == 1 and "Window" not in down_to_the_bookings
