@@ -2,12 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookspark.errors import IntegrityError
 from bookspark.functions.numbers import constant_array
 from bookspark.functions.text import safe_name, text_or_nan
 from bookspark.operators.lookup import Lookup
@@ -19,9 +18,6 @@ from bookspark.sources.scratch import snapshot
 # A value's own rate and the overall rate weigh the same at this many rows.
 SMOOTHING = 20
 
-# Indicators become columns, and a table cannot usefully have more than this.
-MAX_LEVELS = 20_000
-
 
 def level_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """``rows`` and ``positives`` of each ``value`` (as text) of each ``source`` column."""
@@ -39,11 +35,41 @@ def indicator_name(source: Column, value: Column) -> Column:
     return safe_name(F.concat(source, F.lit("_"), text_or_nan(value)))
 
 
-def indicator_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """``rows`` and ``positives`` of each ``feature_name`` that the source columns give rise to."""
+def indicator_counts(levels: DataFrame) -> DataFrame:
+    """``rows`` and ``positives`` of each ``feature_name`` that counted values give rise to."""
     name = indicator_name(F.col("source"), F.col("value")).alias("feature_name")
     sums = [F.sum(amount).alias(amount) for amount in ("rows", "positives")]
-    return level_counts(rows, names).groupBy("source", name).agg(*sums)
+    return levels.groupBy("source", name).agg(*sums)
+
+
+def indicator_names(sources: Sequence[str]) -> Column:
+    """For each source column, the name of the indicator that a row's value would set.
+
+    One loop serves all columns, since code for each would be too long for the JVM to compile.
+    """
+    return F.zip_with(
+        constant_array(sources, "string"), cast_array(sources, "string"), indicator_name
+    )
+
+
+def with_active_indicators(rows: DataFrame, train: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """Add ``active_features``, the indicators that a row sets, and ``feature_count``.
+
+    The indicators are those found in ``train``. They stay a table, so there may be any number.
+    """
+    found = indicator_counts(level_counts(train, sources))
+    known = Lookup(found.select("source", "feature_name", "rows"), ["source", "feature_name"])
+    for source in sources:
+        name = indicator_name(F.lit(source), F.col(quoted(source)))
+        matched = known.attach(rows.withColumns({"source": F.lit(source), "feature_name": name}))
+        active = F.when(F.isnotnull("rows"), F.col("feature_name"))
+        rows = matched.withColumn(f"_active_{source}", active).drop(*known.table.columns)
+    actives = [f"_active_{source}" for source in sources]
+    added = {
+        "active_features": F.concat_ws(",", *map(quoted, actives)),
+        "feature_count": F.lit(known.table.count()),
+    }
+    return rows.withColumns(added).drop(*actives)
 
 
 @dataclass(frozen=True)
@@ -100,7 +126,14 @@ class TargetEncoder:
         cls, train: DataFrame, names: Sequence[str], smoothing: float = SMOOTHING
     ) -> "TargetEncoder":
         """Learn all columns in one scan. Null is a value like any other."""
-        counts = snapshot(level_counts(train, names))
+        return cls.from_levels(snapshot(level_counts(train, names)), names, smoothing)
+
+    @classmethod
+    def from_levels(
+        cls, levels: DataFrame, names: Sequence[str], smoothing: float = SMOOTHING
+    ) -> "TargetEncoder":
+        """Learn the named columns from stored ``level_counts``, which may cover others too."""
+        counts = levels.where(F.col("source").isin(*names))
         prior = counts.agg(F.sum("positives") / F.sum("rows")).first()[0]
         pull = smoothing * F.lit(prior).cast("double")
         mapping = counts.withColumn(
@@ -131,63 +164,23 @@ class TargetEncoder:
 
 @dataclass(frozen=True)
 class OneHotEncoder:
-    """For each source column, the indicator of every value in train, most frequent first."""
+    """For each source column, the indicators found in train, in name order.
 
-    levels: Mapping[str, Mapping[str, str]]
+    Each becomes a column of the processed table. The spellings behind them stay in Spark.
+    """
+
+    indicators: Mapping[str, Sequence[str]]
 
     @classmethod
-    def fit(cls, train: DataFrame, names: Sequence[str]) -> "OneHotEncoder":
-        """Find the values in one scan, and stop if there are too many to become columns."""
-        found = level_counts(train, names).orderBy(F.desc("rows"), "source", "value")
-        source, value = F.col("source"), F.col("value")
-        described = found.select(source, text_or_nan(value), indicator_name(source, value))
-        listed = described.limit(MAX_LEVELS + 1).collect()
-        if len(listed) > MAX_LEVELS:
-            raise IntegrityError(
-                f"The text columns have over {MAX_LEVELS} values in all; "
-                "target-encode or drop those with many values"
-            )
-        levels = {name: {} for name in names}
-        for name, text, indicator in listed:
-            levels[name][text] = indicator
-        return cls(levels)
-
-    @cached_property
-    def indicators(self) -> dict[str, dict[str, int]]:
-        """For each source column, its indicators in name order, each with its number from 1."""
-        return {
-            source: {name: number for number, name in enumerate(sorted(set(named.values())), 1)}
-            for source, named in self.levels.items()
-        }
+    def from_levels(cls, levels: DataFrame, names: Sequence[str]) -> "OneHotEncoder":
+        """Learn the named columns from ``level_counts``, which may cover others too."""
+        found = indicator_counts(levels.where(F.col("source").isin(*names)))
+        indicators = {name: [] for name in names}
+        for source, indicator in sorted(found.select("source", "feature_name").collect()):
+            indicators[source].append(indicator)
+        return cls(indicators)
 
     @property
     def indicator_count(self) -> int:
         """The number of indicators of all columns."""
         return sum(map(len, self.indicators.values()))
-
-    def numbers(self) -> Column:
-        """For each source column, which indicator a row sets, from 1; 0 if unseen in train.
-
-        A value met in train is looked up. Only a new spelling needs its name worked out. One
-        loop serves all columns, since code for each would be too long for the JVM to compile.
-        """
-        sources = constant_array(self.levels, "string")
-        values = constant_array(map(list, self.levels.values()), "array<string>")
-        names = constant_array(map(list, self.indicators.values()), "array<string>")
-        numbers_of_values = (
-            [None, *map(self.indicators[source].get, named.values())]
-            for source, named in self.levels.items()
-        )
-        known = constant_array(numbers_of_values, "array<int>")
-
-        def number(value: Column, column: Column) -> Column:
-            looked_up = known[column][F.array_position(values[column], text_or_nan(value))]
-            spelled = indicator_name(sources[column], value)
-            return F.coalesce(looked_up, F.array_position(names[column], spelled))
-
-        return F.transform(cast_array(self.levels, "string"), number)
-
-    def active(self) -> Column:
-        """For each source column, the name of the indicator that a row sets, or null."""
-        names = constant_array(([None, *n] for n in self.indicators.values()), "array<string>")
-        return F.transform(self.numbers(), lambda number, column: names[column][number])

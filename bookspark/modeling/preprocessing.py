@@ -8,7 +8,13 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookspark.modeling.encoders import OneHotEncoder, Scaler, TargetEncoder
+from bookspark.modeling.encoders import (
+    OneHotEncoder,
+    Scaler,
+    TargetEncoder,
+    indicator_names,
+    level_counts,
+)
 from bookspark.modeling.split import SPLIT
 from bookspark.operators.reshape import every_position, item_at
 from bookspark.quality.profile import value_counts
@@ -22,6 +28,7 @@ from bookspark.schema import (
 )
 from bookspark.session import concurrently
 from bookspark.sources import files
+from bookspark.sources.scratch import snapshot
 from bookspark.sources.tables import read_table, write_table
 
 # Categories with too many values for one indicator each.
@@ -107,13 +114,19 @@ class Preprocessor:
 
     @classmethod
     def fit(cls, train: DataFrame, roles: InputRoles) -> "Preprocessor":
-        """Fit the three parts side by side; each scans only its own columns."""
-        fits = [
-            partial(Scaler.fit, train, roles.numeric),
-            partial(TargetEncoder.fit, train, roles.target_encoded),
-            partial(OneHotEncoder.fit, train, roles.one_hot),
-        ]
-        return cls(*concurrently(train.sparkSession, fits))
+        """Fit in two scans side by side, one of the numbers and one of all categories."""
+        spark = train.sparkSession
+
+        def encoders() -> list:
+            levels = snapshot(level_counts(train, [*roles.target_encoded, *roles.one_hot]))
+            fits = [
+                partial(TargetEncoder.from_levels, levels, roles.target_encoded),
+                partial(OneHotEncoder.from_levels, levels, roles.one_hot),
+            ]
+            return concurrently(spark, fits)
+
+        scaler, fitted = concurrently(spark, [partial(Scaler.fit, train, roles.numeric), encoders])
+        return cls(scaler, *fitted)
 
     @property
     def roles(self) -> InputRoles:
@@ -149,16 +162,15 @@ class Preprocessor:
 
     def transform(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, of which the first identifies a row, and all kept features."""
+        sources = list(self.one_hot.indicators)
         prepared = self.target.encode(rows, row_key=keep[0]).withColumns(
-            self.scaler.scaled() | {"_set": self.one_hot.numbers()}
+            self.scaler.scaled() | {"_set": indicator_names(sources)}
         )
-        sources = list(self.one_hot.indicators)
 
         def value(feature: Feature) -> str:
             if feature.source not in sources:
                 return quoted(feature.name)
-            number = self.one_hot.indicators[feature.source][feature.name]
-            return f"if(get(_set, {sources.index(feature.source)}) = {number}, 1Y, 0Y)"
+            return f"if(get(_set, {sources.index(feature.source)}) = '{feature.name}', 1Y, 0Y)"
 
         columns = {name: name for name in keep} | {f.column: value(f) for f in self.kept}
         return prepared.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in columns.items()))

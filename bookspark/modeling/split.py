@@ -94,7 +94,7 @@ def train_rows(split: DataFrame) -> DataFrame:
 
 def split_balance(split: DataFrame) -> DataFrame:
     """Size, share and cancellation rate of each split."""
-    share = F.col("booking_count") / split.agg(F.count("*")).scalar()
+    share = F.expr("booking_count / sum(booking_count) OVER ()")
     figures = split.groupBy(SPLIT).agg(*booking_figures())
     return figures.select(*figures.columns[:2], share.alias("booking_share"), *figures.columns[2:])
 

@@ -145,7 +145,7 @@ def repeated_rows(raw: DataFrame) -> DataFrame:
 
 def target_distribution(raw: DataFrame) -> DataFrame:
     """Each label value that occurs, null included, with its count, share and validity."""
-    everything = raw.agg(F.count("*")).scalar()
+    everything = F.expr("sum(booking_count) OVER ()")
     counts = raw.groupBy(LABEL).agg(F.count("*").alias("booking_count"))
     return counts.withColumns(
         {"booking_share": F.col("booking_count") / everything, "is_valid": has_valid_label()}

@@ -9,9 +9,9 @@ from bookspark.functions.bookings import customer_group_key
 from bookspark.modeling import correlation, mutual_information, preprocessing, split
 from bookspark.modeling.auc import auc_by_split
 from bookspark.modeling.dataset import ModelingDataset
-from bookspark.modeling.encoders import OneHotEncoder, Scaler, TargetEncoder
+from bookspark.modeling.encoders import Scaler, TargetEncoder, with_active_indicators
 from bookspark.modeling.preprocessing import PLAIN_INPUTS
-from bookspark.modeling.selection import EVIDENCE
+from bookspark.modeling.selection import EVIDENCE, TREATMENT_TYPES
 from bookspark.modeling.split import SPLIT, TRAIN, train_rows
 from bookspark.plans import end_to_end, modeling_data, scoring
 from bookspark.plans.feature_tables import build_features
@@ -19,7 +19,7 @@ from bookspark.quality.cleaning import clean
 from bookspark.schema import LABEL
 from bookspark.sources.files import require_input
 from bookspark.sources.scratch import new_folder, stage
-from bookspark.sources.tables import read_table, table_path
+from bookspark.sources.tables import read_bookings, read_table, table_path
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,13 +66,8 @@ def target_encoding_table(spark: SparkSession, folder: str) -> DataFrame:
 def one_hot_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """The indicators that each booking sets, out of those found in train."""
     rows = _split(spark, folder)
-    encoder = OneHotEncoder.fit(train_rows(rows), PLAIN_INPUTS.one_hot)
-    return rows.select(
-        "booking_id",
-        SPLIT,
-        F.array_join(encoder.active(), ",").alias("active_features"),
-        F.lit(encoder.indicator_count).alias("feature_count"),
-    )
+    encoded = with_active_indicators(rows, train_rows(rows), PLAIN_INPUTS.one_hot)
+    return encoded.select("booking_id", SPLIT, "active_features", "feature_count")
 
 
 def standard_scaling(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +115,7 @@ def processed_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_score_auc(spark: SparkSession, folder: str) -> DataFrame:
     """How well the rule-based risk score separates the classes in each split."""
-    bookings = read_table(spark, folder, "bookings")
+    bookings = _bookings(spark, folder)
     scored = split.StratifiedSplit.fit(bookings).assign(with_risk_score(bookings))
     return auc_by_split(scored, "cancellation_risk_score")
 
@@ -150,16 +145,26 @@ def feature_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     notes = table_path(folder, "feature_notes")
     require_input(spark, notes)
     report = f"{output}/{modeling_data.SELECTION_REPORT}.csv"
-    modeling_data.report_feature_selection(_modeling_dataset(spark, folder, output), output)
-    dictionary = modeling_data.build_feature_dictionary(spark, notes, report, output)
+    dataset = _modeling_dataset(spark, folder, output)
+    modeling_data.report_feature_selection(dataset, output)
+    dictionary = modeling_data.build_feature_dictionary(spark, notes, report, output, dataset)
     return dictionary.select(
         "note_id", "feature_name", "feature_category", "matched_count", "best_feature", *EVIDENCE
     )
 
 
+def feature_preprocessing_methods(spark: SparkSession, folder: str) -> DataFrame:
+    """The hand-kept feature list, with each entry's preprocessing and its number of columns."""
+    output, notes = new_folder(spark, "modeling"), table_path(folder, "feature_notes")
+    require_input(spark, notes)
+    features = build_features(spark, table_path(folder, "bookings"), output)
+    described = modeling_data.describe_preprocessing(features, notes, output)
+    return described.select("note_id", "feature_name", *TREATMENT_TYPES)
+
+
 def forest_cancel_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each complete booking's cancellation probability from a forest on the plain inputs."""
-    bookings = read_table(spark, folder, "bookings")
+    bookings = _bookings(spark, folder)
     return scoring.evaluate_model(bookings, new_folder(spark, "scores"))
 
 
@@ -171,7 +176,7 @@ def forest_importance(spark: SparkSession, folder: str) -> DataFrame:
 def score_new_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save the forest, then score the cleaned raw export from the saved copy."""
     model = new_folder(spark, "model")
-    scoring.train_model(read_table(spark, folder, "bookings"), model)
+    scoring.train_model(_bookings(spark, folder), model)
     cleaned = stage(clean(read_table(spark, folder, "raw_bookings")))
     return scoring.score_export(cleaned, model, new_folder(spark, "scores"))
 
@@ -182,8 +187,12 @@ def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
     return end_to_end.run_all_stages(spark, export, output)
 
 
+def _bookings(spark: SparkSession, folder: str) -> DataFrame:
+    return read_bookings(spark, table_path(folder, "bookings"))
+
+
 def _split(spark: SparkSession, folder: str) -> DataFrame:
-    bookings = read_table(spark, folder, "bookings")
+    bookings = _bookings(spark, folder)
     return split.with_split(bookings).withColumn("customer_group_key", customer_group_key())
 
 

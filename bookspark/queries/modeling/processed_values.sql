@@ -30,7 +30,7 @@ WITH candidates AS (
     QUALIFY NOT bool_or(treatment = 'scaled' AND text IS NULL) OVER (PARTITION BY booking_id)
 )
 SELECT
-    booking_id, is_canceled, dataset_split,
+    booking_id, is_canceled, dataset_split, source,
     source || '_scaled' AS feature_name,
     (number - avg(number) FILTER (is_train) OVER (PARTITION BY source))
         / nullif(stddev_pop(number) FILTER (is_train) OVER (PARTITION BY source), 0) AS value
@@ -38,7 +38,7 @@ FROM complete
 WHERE treatment = 'scaled'
 UNION ALL
 SELECT
-    booking_id, is_canceled, dataset_split,
+    booking_id, is_canceled, dataset_split, source,
     source || '_target_encoded',
     (
         count(*) FILTER (is_train AND is_canceled = 1) OVER (PARTITION BY source, text)
@@ -47,7 +47,7 @@ SELECT
 FROM complete
 WHERE treatment = 'target'
 UNION ALL
-SELECT booking_id, is_canceled, dataset_split, name, (indicator = name)::DOUBLE
+SELECT booking_id, is_canceled, dataset_split, source, name, (indicator = name)::DOUBLE
 FROM complete
 JOIN (SELECT DISTINCT source, indicator AS name FROM complete WHERE is_train) USING (source)
 WHERE treatment = 'one_hot'

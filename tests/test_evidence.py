@@ -12,6 +12,7 @@ from bookspark.errors import MissingInputError
 from bookspark.modeling import mutual_information
 from bookspark.modeling.auc import auc_by_split
 from bookspark.modeling.correlation import correlation_matrix
+from bookspark.modeling.forest import Forest
 from bookspark.modeling.preprocessing import PLAIN_INPUTS
 from bookspark.modeling.selection import EVIDENCE, feature_dictionary
 from bookspark.plans import modeling_data, scoring
@@ -233,3 +234,12 @@ def test_forest_does_not_depend_on_the_row_order(spark, small_folder, tmp_path):
         for rows in (bookings, bookings.repartition(3, "adr"))
     )
     assert_same_rows(first, second)
+
+
+def test_forest_does_not_depend_on_the_size_of_the_cluster(spark, dataset, monkeypatch):
+    def importances(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        train = dataset.train.repartition(cores)
+        return Forest.fit(train, dataset.recipe.kept[:9], max_rows=2000).importances()
+
+    assert importances(2) == pytest.approx(importances(13))

@@ -1,6 +1,7 @@
 """The split, the encoders and the modelling dataset."""
 
 import hashlib
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from bookspark.operators.reshape import union_all
 from bookspark.plans.modeling_data import build_modeling_dataset
 from bookspark.sources.tables import read_table
 from tests.builders import booking, table
-from tests.comparing import assert_same_rows, run_statement
+from tests.comparing import assert_same_rows, physical_plan, run_statement
 
 
 @pytest.fixture
@@ -74,10 +75,17 @@ def test_new_rows_are_treated_by_what_train_taught(spark):
     assert sorted(processed.collect()) == [(3, 2.0, 11 / 21, 1, 0), (4, 0.0, 0.5, 0, 0)]
 
 
-def test_too_many_levels_stop_the_fit_instead_of_being_cut_off(bookings, monkeypatch):
-    monkeypatch.setattr(encoders, "MAX_LEVELS", 10)
-    with pytest.raises(IntegrityError, match="over 10 values"):
-        encoders.OneHotEncoder.fit(bookings, ["country"])
+def test_any_number_of_spellings_share_one_indicator(spark):
+    meal = "concat('BB', translate(string(id), '0123456789', ' !#$%&*+-/')) AS meal"
+    rows = spark.range(25_000).selectExpr("id AS booking_id", "0 AS is_canceled", meal)
+    rows = rows.union(spark.range(1).selectExpr("-1", "0", "'HB'"))
+    recipe = Preprocessor.fit(rows, InputRoles([], [], ["meal"]))
+    encoded = encoders.with_active_indicators(rows, rows, ["meal"])
+
+    assert recipe.one_hot.indicators == {"meal": ["meal_BB", "meal_HB"]}
+    assert recipe.transform(rows, ["booking_id"]).groupBy().sum("meal_BB").first()[0] == 25_000
+    counted = encoded.groupBy("active_features", "feature_count").count()
+    assert sorted(counted.collect()) == [("meal_BB", 2, 25_000), ("meal_HB", 2, 1)]
 
 
 def test_a_saved_recipe_transforms_alike(spark, bookings, tmp_path):
@@ -104,5 +112,6 @@ def test_dataset_is_whole_replaced_and_blind_to_held_out_rows(spark, bookings, t
     assert_same_rows(dataset.train, train_of_altered)
     assert_same_rows(union_all(read_table(spark, output, name) for name in SPLITS), dataset.rows)
     assert 0 < dataset.incomplete.count() == bookings.count() - dataset.rows.count()
+    assert re.search(rf"PartitionFilters: \[[^\]]*{SPLIT}#\d+ = train", physical_plan(dataset.train))
     sources = {feature.source for feature in dataset.recipe.features}
     assert sources == set(PLAIN_INPUTS.names)
