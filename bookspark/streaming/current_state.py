@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookspark.features.demand import HOTEL_DAY, hotel_day_figures, with_occupancy
-from bookspark.operators.lookup import join_null_safe
+from bookspark.operators.lookup import covering_ranges, join_null_safe
+from bookspark.sources.scratch import snapshot
 from bookspark.streaming.job import StreamJob, first_sightings
 from bookspark.streaming.tables import AppendTable, UpsertTable
 from bookspark.warehouse.updates import cancellation_notices, latest_status, revenue_at_stake
@@ -14,6 +15,9 @@ from bookspark.warehouse.updates import cancellation_notices, latest_status, rev
 NOTICE_SCHEMA = "hotel string, notice_date date, notice_count bigint, revenue_at_stake double"
 NOTICE_AMOUNTS = ("notice_count", "revenue_at_stake")
 
+# Neighbouring ids change at about the same time. The remainder bounds the number of partitions.
+BOOKING_ID_PARTITION = "pmod(booking_id div 10000000, 100000)"
+
 
 def track_hotel_demand(bookings: DataFrame, output: str) -> StreamJob:
     """Upsert the hotel days that arriving bookings change into ``hotel_days``.
@@ -21,7 +25,8 @@ def track_hotel_demand(bookings: DataFrame, output: str) -> StreamJob:
     Occupancy is worked out on reading, since one new busiest day changes all of a hotel's days.
     """
     days = hotel_day_figures(bookings)
-    table = UpsertTable(AppendTable(f"{output}/hotel_days", days.schema), HOTEL_DAY)
+    changes = AppendTable(f"{output}/hotel_days", days.schema)
+    table = UpsertTable(changes, HOTEL_DAY, "unix_date(arrival_date)")
     return StreamJob(
         days, table.upsert, lambda: with_occupancy(table.read(bookings.sparkSession)), output
     )
@@ -30,7 +35,8 @@ def track_hotel_demand(bookings: DataFrame, output: str) -> StreamJob:
 def track_latest_status(updates: DataFrame, output: str) -> StreamJob:
     """Upsert each booking's most recent status into ``latest_status``."""
     latest = latest_status(updates)
-    table = UpsertTable(AppendTable(f"{output}/latest_status", latest.schema), ["booking_id"])
+    changes = AppendTable(f"{output}/latest_status", latest.schema)
+    table = UpsertTable(changes, ["booking_id"], BOOKING_ID_PARTITION)
     return StreamJob(latest, table.upsert, partial(table.read, updates.sparkSession), output)
 
 
@@ -38,15 +44,20 @@ def track_cancellations(updates: DataFrame, bookings: DataFrame, output: str) ->
     """Keep notices and revenue at stake per hotel and day in ``daily_cancellations``.
 
     The stream's state lets each notice through once. A batch adds its notices to the figures
-    from before that batch, so repeating it after a stop gives the same rows.
+    from before that batch, so repeating it after a stop gives the same rows. It reads only
+    the stored days that it touches, and only the ranges of booking ids that it names.
     """
     keys = ["hotel", "notice_date"]
-    table = UpsertTable(AppendTable(f"{output}/daily_cancellations", NOTICE_SCHEMA), keys)
+    changes = AppendTable(f"{output}/daily_cancellations", NOTICE_SCHEMA)
+    table = UpsertTable(changes, keys, "unix_date(notice_date)")
 
-    def write_batch(notices: DataFrame, batch_id: int) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        notices = snapshot(batch)
+        named = bookings.where(covering_ranges(notices, "booking_id"))
+        added = snapshot(revenue_at_stake(notices, named))
         renamed = {name: f"earlier_{name}" for name in NOTICE_AMOUNTS}
-        earlier = table.read(notices.sparkSession, before=batch_id).withColumnsRenamed(renamed)
-        both = join_null_safe(revenue_at_stake(notices, bookings), earlier, keys)
+        earlier = table.read_keys(added, before=batch_id).withColumnsRenamed(renamed)
+        both = join_null_safe(added, earlier, keys)
         sums = {name: F.col(name) + F.zeroifnull(before) for name, before in renamed.items()}
         table.upsert(both.withColumns(sums).drop(*renamed.values()), batch_id)
 

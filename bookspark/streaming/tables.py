@@ -6,17 +6,17 @@ Readers see only the folders whose write was completed.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bookspark.operators.lookup import broadcast_if_small
 from bookspark.sources import files
 from bookspark.sources.tables import write_parquet
 
-# Every so many batches an upsert rewrites the whole table, which keeps reads short.
-# Once the batch after such a rewrite is finished, earlier folders are never read again.
+# After so many batches of changes, an upsert table folds them into the partitions they touch.
 COMPACTION_INTERVAL = 20
 
 
@@ -50,28 +50,83 @@ class AppendTable:
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table with one current row per key, to which a batch writes only the rows it changes."""
+    """A table with one current row per key, to which a batch writes only the rows it changes.
+
+    ``partition`` is SQL over the keys that gives a whole number, such as a day. Compaction stores a
+    new version of just the changed partitions, in ``compacted/batch=<id>/part=<number>``. A job
+    removes the folders that it wrote once they are superseded; those of earlier runs stay, unread.
+    """
 
     batches: AppendTable
     keys: Sequence[str]
+    partition: str = "0"
+    _written: set[str] = field(default_factory=set, init=False, repr=False)
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        """Insert or replace the given rows, of which there is at most one per key."""
-        if batch_id > 0 and batch_id % COMPACTION_INTERVAL == 0:
-            earlier = self._versions(changed.sparkSession, before=batch_id)
-            latest = changed.withColumn("batch", F.lit(batch_id))
-            changed = self._newest(earlier.unionByName(latest))
+        """Insert or replace the given rows, of which there is at most one per key.
+
+        Only earlier batches are compacted or removed. They are committed, so none is repeated.
+        """
+        spark = changed.sparkSession
+        parts, recent = self._layout(spark, before=batch_id)
+        live = {*parts.values(), *(f"batch={number}" for number in [*recent, batch_id])}
+        for folder in self._written - live:
+            files.remove_own_folder(spark, f"{self.batches.path}/{folder}")
+        self._written.intersection_update(live)
+
         self.batches.write(changed, batch_id)
+        self._written.add(f"batch={batch_id}")
+        if len(recent) >= COMPACTION_INTERVAL:
+            self._compact(spark, parts, recent)
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before a given batch."""
-        return self._newest(self._versions(spark, before))
-
-    def _versions(self, spark: SparkSession, before: int | None) -> DataFrame:
-        finished = self.batches.finished_batches(spark)
-        visible = [batch_id for batch_id in finished if before is None or batch_id < before]
-        last_whole = max((i for i in visible if i % COMPACTION_INTERVAL == 0), default=0)
-        return self.batches.read_batches(spark, [i for i in visible if i >= last_whole])
+        return self._newest(self._versions(spark, *self._layout(spark, before)))
+
+    def read_keys(self, wanted: DataFrame, before: int) -> DataFrame:
+        """Those of them that have the keys of some stored rows, from their partitions alone."""
+        spark, touched = wanted.sparkSession, self._parts_of(wanted)
+        parts, recent = self._layout(spark, before)
+        versions = self._versions(spark, {n: parts[n] for n in touched & set(parts)}, recent)
+        keys = broadcast_if_small(wanted.selectExpr(*(f"{key} AS _{key}" for key in self.keys)))
+        is_wanted = F.expr(" AND ".join(f"{key} <=> _{key}" for key in self.keys))
+        return self._newest(versions.join(keys, is_wanted, "left_semi"))
+
+    def _layout(self, spark: SparkSession, before: int | None) -> tuple[dict[int, str], list[int]]:
+        """The folder of each compacted partition, and the batches of changes since."""
+        compacted = AppendTable(f"{self.batches.path}/compacted", self.batches.schema)
+
+        def visible(table: AppendTable) -> list[int]:
+            return [n for n in table.finished_batches(spark) if before is None or n < before]
+
+        parts, last = {}, -1
+        for last in visible(compacted):
+            for path in files.find(spark, f"{compacted.path}/batch={last}/part=*"):
+                number = int(path.rpartition("=")[2])
+                parts[number] = f"compacted/batch={last}/part={number}"
+        return parts, [number for number in visible(self.batches) if number > last]
+
+    def _versions(self, spark: SparkSession, parts: dict[int, str], recent: list[int]) -> DataFrame:
+        changes = self.batches.read_batches(spark, recent)
+        if not parts:
+            return changes
+        reader = spark.read.schema(self.batches.schema).option("recursiveFileLookup", True)
+        settled = reader.parquet(*(f"{self.batches.path}/{folder}" for folder in parts.values()))
+        return changes.unionByName(settled.withColumn("batch", F.lit(-1)))
+
+    def _compact(self, spark: SparkSession, parts: dict[int, str], recent: list[int]) -> None:
+        touched = self._parts_of(self.batches.read_batches(spark, recent))
+        versions = self._versions(spark, {n: parts[n] for n in touched & set(parts)}, recent)
+        rows = self._newest(versions).withColumn("part", self._part()).hint("rebalance", "part")
+        folder = f"compacted/batch={recent[-1]}"
+        write_parquet(rows, f"{self.batches.path}/{folder}", ["part"])
+        self._written.update(f"{folder}/part={number}" for number in touched)
+
+    def _part(self) -> Column:
+        return F.zeroifnull(F.expr(self.partition))
+
+    def _parts_of(self, rows: DataFrame) -> set[int]:
+        return {number for (number,) in rows.select(self._part()).distinct().collect()}
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))

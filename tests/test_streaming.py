@@ -94,3 +94,21 @@ def test_upserts_show_only_finished_batches(spark, tmp_path):
     (tmp_path / "batch=2" / "_SUCCESS").unlink()
     assert dict(stored.read(spark).collect()) == {0: 0, 1: 1, 2: 1}
     assert dict(stored.read(spark, before=1).collect()) == {0: 0, 1: 0}
+
+
+def test_compaction_rewrites_only_changed_partitions_and_removes_the_rest(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(tables, "COMPACTION_INTERVAL", 2)
+    stored = UpsertTable(AppendTable(str(tmp_path), "key bigint, value int"), ["key"], "key div 10")
+    for batch_id in range(6):
+        changed = spark.range(0, 30 if batch_id == 0 else 1, 5, 1)
+        stored.upsert(changed.selectExpr("id AS key", f"{batch_id} AS value"), batch_id)
+
+    folders = {str(file.parent.relative_to(tmp_path)) for file in tmp_path.rglob("*.parquet")}
+    settled = {f"compacted/batch={batch}/part={part}" for batch, part in [(3, 0), (1, 1), (1, 2)]}
+    assert folders == {"batch=4", "batch=5"} | settled
+    assert dict(stored.read(spark).collect()) == {0: 5, 5: 0, 10: 0, 15: 0, 20: 0, 25: 0}
+    found = stored.read_keys(spark.range(15, 17).toDF("key"), before=6)
+    assert found.collect() == [(15, 0)]
+    assert not [file for file in found.inputFiles() if "part=0" in file or "part=2" in file]
