@@ -5,6 +5,8 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,7 @@ from bookspark.modeling.dataset import ModelingDataset
 from bookspark.plans import (
     end_to_end,
     feature_tables,
+    file_load,
     intake,
     modeling_data,
     scoring,
@@ -22,7 +25,7 @@ from bookspark.plans import (
 from bookspark.queries.catalogue import named_queries
 from bookspark.schema import BOOKING_TYPES, DELIVERY_TYPES, RAW_BOOKING_TYPES, UPDATE_TYPES
 from bookspark.session import build_session
-from bookspark.sources.tables import read_parquet, stream_parquet, write_table
+from bookspark.sources.tables import read_bookings, stream_parquet, write_table
 from bookspark.streaming import current_state
 from bookspark.streaming import intake as streaming_intake
 
@@ -37,14 +40,17 @@ BATCH_JOBS = {
     "store-daily": summary_tables.store_daily_summary,
     "refresh-daily": summary_tables.refresh_daily_summary,
     "warehouse": star_schema.build_warehouse,
+    "load-files": file_load.load_warehouse_from_files,
+    "period": star_schema.read_period,
     "merge": star_schema.merge_into_warehouse,
     "reports": star_schema.export_reports,
     "features": feature_tables.build_features,
-    "explore": feature_tables.export_rate_tables,
+    "explore": feature_tables.export_exploration,
     "modeling": modeling_data.build_modeling_dataset,
     "select": modeling_data.report_feature_selection,
     "summarise": modeling_data.summarise_preprocessing,
     "dictionary": modeling_data.build_feature_dictionary,
+    "methods": modeling_data.describe_preprocessing,
     "evaluate": scoring.evaluate_model,
     "train": scoring.train_model,
     "score": scoring.score_export,
@@ -61,6 +67,9 @@ STREAM_JOBS = {
     "stream-cancellations": (current_state.track_cancellations, UPDATE_TYPES),
 }
 
+# How an option's text becomes a value, by the type of the parameter; other options stay text.
+OPTION_PARSERS = {int: int, date: date.fromisoformat}
+
 PREVIEW_ROWS = 60
 
 
@@ -89,8 +98,11 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         for parameter in inspect.signature(job).parameters.values():
             if parameter.annotation is not SparkSession:
-                is_required = parameter.default is parameter.empty
-                command.add_argument(f"--{parameter.name}", required=is_required, metavar="PATH")
+                command.add_argument(
+                    f"--{parameter.name.replace('_', '-')}",
+                    required=parameter.default is parameter.empty,
+                    type=OPTION_PARSERS.get(_kind(parameter), str),
+                )
         command.set_defaults(run=run)
         return command
 
@@ -128,12 +140,14 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argparse.Namespace):
-    """The value for a job's parameter: the session, a path, or what is stored at that path."""
+    """The value for a job's parameter: the session, an option, or what is stored at that path."""
     if parameter.annotation is SparkSession:
         return spark
-    path = getattr(options, parameter.name)
-    if parameter.annotation is DataFrame:
-        return read_parquet(spark, path)
-    if parameter.annotation is ModelingDataset:
-        return ModelingDataset.read(spark, path)
-    return path
+    value = getattr(options, parameter.name)
+    read = {DataFrame: read_bookings, ModelingDataset: ModelingDataset.read}.get(_kind(parameter))
+    return read(spark, value) if read and value else value
+
+
+def _kind(parameter: inspect.Parameter) -> type:
+    """A parameter's type, whether or not it is optional."""
+    return (get_args(parameter.annotation) or [parameter.annotation])[0]
