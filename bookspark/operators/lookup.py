@@ -11,6 +11,7 @@ from bookspark.sources.scratch import snapshot
 MAX_BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_FIELD = 12
 MAX_RANGES = 32
+SAMPLES_PER_TASK = 200
 
 
 class Lookup:
@@ -95,20 +96,19 @@ def join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Da
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_key: str) -> DataFrame:
-    """A shuffled left join in which no key sends more than a fair share of rows to one task.
+    """A shuffled left join in which no key sends much more than a fair share of rows to one task.
 
-    Fewer keys than there are shuffle partitions can exceed a fair share. That bounds both the
-    broadcast list of crowded keys and the number of table rows that are copied. The salt also
-    depends on the task that reads a row, so even rows that share their ``row_key`` are spread.
+    A sample finds the crowded keys; it affects only the balance, never the result. Fewer keys than
+    there are shuffle partitions can exceed a fair share, which bounds both their broadcast list
+    and the number of table rows that are copied. The salt also depends on the task that reads a
+    row, so even rows that share their ``row_key`` are spread.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = snapshot(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
-    fair_share = math.ceil((sizes.agg(F.sum("_rows")).first()[0] or 1) / partitions)
-    crowded = F.broadcast(
-        sizes.where(F.col("_rows") > fair_share).select(
-            *keys, F.ceil(4 * F.col("_rows") / fair_share).alias("_salts")
-        )
-    )
+    row_count = max(rows.count(), 1)
+    fair_share = min(math.ceil(row_count / partitions), SAMPLES_PER_TASK)
+    sample = rows.select(*keys).sample(min(fair_share * partitions / row_count, 1.0), seed=1)
+    sizes = sample.groupBy(*keys).agg(F.ceil(4 * F.count("*") / fair_share).alias("_salts"))
+    crowded = F.broadcast(snapshot(sizes.where("_salts > 4").repartition(1)))
     salts = F.coalesce("_salts", F.lit(1))
     spread = join_null_safe(rows, crowded, keys).withColumn(
         "_salt", F.pmod(F.xxhash64(row_key, F.spark_partition_id()), salts)
