@@ -17,7 +17,7 @@ EDGES = "node struct<rank: long, name: long>, root struct<rank: long, name: long
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Edges from a ``node`` to a smaller ``root``, rewired so that each root is its component's least.
+    """Rewire edges from a ``node`` to a smaller ``root`` until each root is its component's least.
 
     Every node but the least of each component then has exactly one row. Each step is checkpointed.
     """

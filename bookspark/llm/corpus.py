@@ -18,7 +18,7 @@ ROW_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
 
 def pick(rows: DataFrame, **types: str) -> DataFrame:
-    """The named columns with the given types, even if other columns differ from them only in case."""
+    """The named columns with the given types, even if others differ from them only in case."""
     require_columns(rows, types, "input")
     return _by_position(rows).select(
         [_column(rows, name).cast(data_type).alias(name) for name, data_type in types.items()]

@@ -36,10 +36,10 @@ def exact_duplicates(
     keep_largest: bool = False,
     trie_bytes: int = TRIE_BYTES,
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``, ``row_key``.
+    """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Of equal texts the row with the smallest id stays, or the largest with ``keep_largest``.
-    ``fold_case`` lowers A to Z before comparing and digesting.
+    ``fold_case`` lowers A to Z before comparing and digesting. The ``row_key`` comes last.
 
     A null text equals an empty one, and texts of any length are compared whole. A row with a null
     id stays only if no equal text has an id. Repeated rows count as copies, and exactly one row of

@@ -96,7 +96,8 @@ class Window:
         """The gradient of the summed loss, truncated at the start of the window."""
         gradient = np.zeros_like(self._weights)
         d_embedding, d_recurrent, d_to_class, d_to_symbol = self._shape.split(gradient)
-        d_gates = self._back_through_time(self._back_to_states(d_to_class, d_to_symbol), d_recurrent)
+        d_states = self._back_to_states(d_to_class, d_to_symbol)
+        d_gates = self._back_through_time(d_states, d_recurrent)
         hidden = self._shape.hidden
         cells = (self._inputs.astype(np.int64)[:, :, None] * hidden + np.arange(hidden)).ravel()
         for d_table, d_gate in zip(d_embedding, d_gates):
@@ -193,7 +194,7 @@ class Trainer:
         self.tokens += len(symbols)
 
     def _descend(self, gradient: np.ndarray) -> None:
-        """The gradient is a sum over tokens, so adding 1 holds back weights that few tokens touch."""
+        """The gradient is a sum over tokens, so adding 1 holds back rarely touched weights."""
         self._updates += 1
         self._mean += 0.1 * (gradient - self._mean)
         self._square += 0.01 * (gradient**2 - self._square)

@@ -38,7 +38,7 @@ _FITTED = "languages array<string>, features array<long>, weights array<float>,
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A fitted model. ``weights[rows[f]]`` belongs to feature ``f``; row 0 is shared and all zero."""
+    """A fitted model. ``weights[rows[f]]`` belongs to feature ``f``; row 0 is all zero."""
 
     languages: list[str]
     idf: np.ndarray
@@ -85,7 +85,7 @@ def fit_language_identifier(
 
 
 def identify_languages(docs: DataFrame, model: LanguageIdentifier) -> DataFrame:
-    """For every row: ``doc_id``, the likeliest language ``lang_pred`` and its probability ``score``.
+    """For every row: ``doc_id``, the likeliest language ``lang_pred`` and its chance ``score``.
 
     A text that is null, empty or has no letter is ``und`` with score 0, as is every text if the
     model has learned no language. Long texts are read whole. Of equally likely languages the first
@@ -141,8 +141,8 @@ def _inverse_document_frequencies(labelled: DataFrame, row_count: int) -> np.nda
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"feature": seen, "documents": counts[seen]})
 
-    partial_counts = labelled.select("text").mapInArrow(count_in_task, "feature long, documents long")
-    features, documents = partial_counts.groupBy("feature").sum("documents").toArrow().columns
+    per_task = labelled.select("text").mapInArrow(count_in_task, "feature long, documents long")
+    features, documents = per_task.groupBy("feature").sum("documents").toArrow().columns
     frequencies = np.zeros(FEATURES)
     frequencies[features.to_numpy()] = documents.to_numpy()
     return (np.log((1 + row_count) / (1 + frequencies)) + 1).astype(np.float32)

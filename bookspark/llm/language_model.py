@@ -6,8 +6,8 @@ out by their smoothed counts. Those counts cover the whole vocabulary and stay i
 list of common words is broadcast, and the rest are found by a salted join.
 
 The network sees every training token once. In each of a few phases, shards of documents train their
-own copy of the weights side by side, and the copies are averaged. Shards follow from the rows alone,
-so the model does not depend on the cluster.
+own copy of the weights side by side, and the copies are averaged. Shards follow from the rows
+alone, so the model does not depend on the cluster.
 """
 
 import math
@@ -91,6 +91,7 @@ def score_documents(
     def network_score(documents: pa.Array) -> pa.Array:
         return pa.array(gru.log_likelihoods(shape, weights, *_symbols(documents)) / math.log(10))
 
+    end_is_known = int(vocabulary.tokens > 0)
     all_logs = F.col("common_logs") + F.zeroifnull("rare_logs")
     other_logs = all_logs - F.col("listed_logs")
     within_other = other_logs - F.col("n_other") * math.log10(vocabulary.symbol_counts[_OTHER])
@@ -102,7 +103,7 @@ def score_documents(
             "doc_id",
             "held_out",
             "n_tokens",
-            (F.col("n_common") + F.zeroifnull("n_rare") + min(vocabulary.tokens, 1)).alias("n_known"),
+            (F.col("n_common") + F.zeroifnull("n_rare") + end_is_known).alias("n_known"),
             F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
             (unigram + math.log10(vocabulary.symbol_counts[gru.END])).alias("base_score"),
             (F.col("network") + within_other).alias("score"),

@@ -2,8 +2,8 @@
 
 A text is reduced to its lower-case words, so that line breaks, comment marks and punctuation do not
 matter. Only the rules whose keyword is among those words run at all. Where detections overlap, one
-that lies inside another is dropped, so "CC BY-NC" is not also read as "CC BY"; of the rest, one that
-overlaps a detection by an earlier rule is dropped.
+that lies inside another is dropped, so "CC BY-NC" is not also read as "CC BY"; of the rest, one
+that overlaps a detection by an earlier rule is dropped.
 """
 
 from pyspark.sql import Column, DataFrame, Window

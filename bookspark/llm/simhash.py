@@ -1,9 +1,9 @@
 """Near duplicates: documents whose SimHash fingerprints differ in only a few bits.
 
-Texts are read once and never shuffled. Equal fingerprints are collapsed, the distinct ones are dealt
-to the cells of a pivot distance table, and each cell discards most of its pairs by that table before
-it verifies the rest. A crowded cell is divided again by fresh pivots, which loses no link. Tasks emit
-only the edges needed to connect what they found, never all pairs.
+Texts are read once and never shuffled. Equal fingerprints are collapsed, the distinct ones are
+dealt to the cells of a pivot distance table, and each cell discards most of its pairs by that table
+before it verifies the rest. A crowded cell is divided again by fresh pivots, which loses no link.
+Tasks emit only the edges needed to connect what they found, never all pairs.
 """
 
 from functools import partial, reduce
@@ -56,9 +56,9 @@ def near_duplicates(
     reaches. ``cell_rows`` bounds what is compared at once and does not change the result.
 
     Null, empty and blank texts have fingerprint zero and link like any other; long texts are hashed
-    whole. A tied bit is zero. Repeated rows get a row each, and a shared id links nothing by itself.
-    ``component_id`` is null only where no member has an id. Other columns are ignored; no rows give
-    no rows.
+    whole. A tied bit is zero. Repeated rows get a row each, and a shared id links nothing by
+    itself. ``component_id`` is null only where no member has an id. Other columns are ignored; no
+    rows give no rows.
     """
     grouped = _with_roots(docs, shingle_words, max_distance, cell_rows)
     smallest_id = F.coalesce(F.nullif("root.rank", F.lit(_LAST_RANK)), "doc_id")
@@ -68,7 +68,7 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One row of each group of :func:`near_duplicates`, that of its smallest id, with all columns."""
+    """The row with the smallest id in each group of :func:`near_duplicates`, with all columns."""
     preference = F.struct(F.isnull("doc_id"), "row_key")
     grouped = _with_roots(docs, shingle_words, max_distance, CELL_ROWS)
     firsts = grouped.groupBy("root").agg(F.min(preference).row_key.alias("row_key"))
@@ -94,7 +94,9 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, cell_rows: int) ->
         pending = snapshot(members.join(crowded, "cell", "left_semi"))
 
 
-def _with_roots(docs: DataFrame, shingle_words: int, max_distance: int, cell_rows: int) -> DataFrame:
+def _with_roots(
+    docs: DataFrame, shingle_words: int, max_distance: int, cell_rows: int
+) -> DataFrame:
     """The fingerprinted rows with the ``root`` node of their component."""
 
     @F.arrow_udf("long")
@@ -106,17 +108,17 @@ def _with_roots(docs: DataFrame, shingle_words: int, max_distance: int, cell_row
     rank = F.coalesce(F.min("doc_id"), F.lit(_LAST_RANK)).alias("rank")
     distinct = snapshot(rows.groupBy("fingerprint").agg(rank))
     stars = connected_components(fingerprint_links(distinct, max_distance, cell_rows))
-    itself = F.struct("rank", F.col("fingerprint").alias("name"))
-    roots = distinct.join(stars.selectExpr("node.name AS fingerprint", "root"), "fingerprint", "left")
-    roots = roots.select("fingerprint", F.coalesce("root", itself).alias("root"))
+    linked = stars.selectExpr("node.name AS fingerprint", "root")
+    root = F.coalesce("root", F.struct("rank", F.col("fingerprint").alias("name"))).alias("root")
+    roots = distinct.join(linked, "fingerprint", "left").select("fingerprint", root)
     return salted_join(rows, roots, ["fingerprint"], "row_key")
 
 
 def _deal_to_cells(pivots: Pivots, batches: Batches) -> Batches:
     for batch in batches:
         cells = pivots.cells(batch["fingerprint"].to_numpy()) + batch["cell"].to_numpy()[:, None]
-        copies = np.repeat(np.arange(len(batch)), cells.shape[1])
-        yield batch.select(["rank", "fingerprint"]).take(copies).add_column(0, "cell", cells.ravel())
+        copies = batch.take(np.repeat(np.arange(len(batch)), cells.shape[1]))
+        yield copies.select(["rank", "fingerprint"]).add_column(0, "cell", cells.ravel())
 
 
 def _link_cells(pivots: Pivots, batches: Batches) -> Batches:

@@ -2,10 +2,10 @@
 
 Only the order of suffixes that may share ``min_bytes`` matters, so the array is built in shards.
 Each suffix belongs to its anchor, the least hash of any gram within its first ``min_bytes`` bytes.
-Suffixes with equal prefixes have equal anchors, so no repeat spans two shards. Neighbouring suffixes
-mostly share their anchor and travel together as one fragment of text. In every shard the sampled
-triples are sorted, their names are sorted recursively, the remaining suffixes are merged in, and
-adjacent prefixes are compared byte by byte.
+Suffixes with equal prefixes have equal anchors, so no repeat spans two shards. Neighbouring
+suffixes mostly share their anchor and travel together as one fragment of text. In every shard the
+sampled triples are sorted, their names are sorted recursively, the remaining suffixes are merged
+in, and adjacent prefixes are compared byte by byte.
 
 Three steps keep the shards small without losing a repeat. A suffix that is alone with its anchor
 needs no sorting. Of identical fragments two are sorted and the others share their result. And an
@@ -127,10 +127,11 @@ def _find_fragments(min_bytes: int, grams: int, batches: Batches) -> Batches:
 
 
 def _fragments(data: bytes, min_bytes: int, grams: int) -> Iterator[tuple]:
-    """Anchor, digest, offset and size of each run of suffixes, and how often the anchor is in it."""
+    """Anchor, digest, offset and size of each run of suffixes, and how often its anchor occurs."""
     for base in range(0, len(data) - min_bytes + 1, _SUFFIXES_AT_ONCE):
         piece = data[base : base + _SUFFIXES_AT_ONCE + min_bytes - 1]
-        hashes = _slide(np.frombuffer(piece, np.uint8).astype(np.int64), min_bytes - grams + 1, _mix)
+        symbols = np.frombuffer(piece, np.uint8).astype(np.int64)
+        hashes = _slide(symbols, min_bytes - grams + 1, _mix)
         anchors = _slide(hashes, grams, np.minimum)
         firsts = run_starts(anchors).tolist() if grams > 1 else range(len(anchors))
         for first, end in pairwise([*firsts, len(anchors)]):

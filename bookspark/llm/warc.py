@@ -99,15 +99,16 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row for each response, revisit or resource record, with what belongs to it.
 
-    The columns are ``capture_id``, ``response``, ``request`` and the array ``metadata``. Each record
-    is a struct of all columns of ``records``, which is read several times and best stored first.
-    A link counts in either direction, from the companion to the response or the other way round.
+    The columns are ``capture_id``, ``response``, ``request`` and the array ``metadata``. Each
+    record is a struct of all columns of ``records``, which is read several times and best stored
+    first. A link counts in either direction, from the companion to the response or the other way
+    round.
 
     Without companions, ``request`` is null and ``metadata`` empty. Of several requests the smallest
     record id wins; metadata is ordered by it. A repeated response gives a repeated row, a repeated
     companion counts once, and a companion without a response is left out. No records give no rows.
     """
-    nested = records.select("record_id", "record_type", "concurrent_to", F.struct("*").alias("record"))
+    nested = records.selectExpr("record_id", "record_type", "concurrent_to", "struct(*) AS record")
     responses = nested.where("record_type IN ('response', 'revisit', 'resource')")
     companions = nested.where("record_type IN ('request', 'metadata')")
     named = responses.selectExpr("record_id AS capture_id", "explode(concurrent_to) AS record_id")
@@ -201,7 +202,7 @@ def _capture(
 
 
 def _record_id(capture: str, part: int) -> str:
-    """Ids follow from the page, so a retried task writes the same ones and revisits can name them."""
+    """Ids follow from the page, so a retried task repeats them and a revisit can name them."""
     return f"<{uuid.UUID(int=int(capture, 16) ^ part, version=3).urn}>"
 
 

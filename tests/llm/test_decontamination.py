@@ -6,13 +6,8 @@ from itertools import combinations
 import pytest
 
 from bookspark.llm.decontamination import benchmark_overlaps, drop_contaminated, spaced_masks
-from tests.llm.samples import (
-    assert_same_bag,
-    documents,
-    odd_rows,
-    physical_plan,
-    with_clashing_columns,
-)
+from tests.comparing import physical_plan
+from tests.llm.samples import assert_same_bag, documents, odd_rows, with_clashing_columns
 
 
 def benchmark(spark, items):

@@ -56,7 +56,7 @@ def test_overlaps_are_resolved_by_containment_then_priority(spark):
         "Er kam mit dem Gnu und einem Apache.": [],
         "Licensed under CC BY.": ["cc-by"],
         "Licensed under CC BY-NC-SA 4.0.": ["cc-by-nc-sa"],
-        "Apache License,\n * Version 2.0. All rights reserved": ["apache-2.0", "all-rights-reserved"],
+        "Apache License,\n * v2.0. All rights reserved": ["apache-2.0", "all-rights-reserved"],
         "the GNU Lesser General Public License v2.1": ["lgpl-2.1"],
         "the GNU General Public License, version 3": ["gpl-3.0"],
         "MIT License or the Apache License": ["mit", "apache"],

@@ -4,7 +4,6 @@ import hashlib
 import inspect
 import random
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from bookspark.llm import queries
 from bookspark.sources.tables import read_table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 from tests.llm.samples import assert_same_bag, prose
 
 QUERIES = [
@@ -52,10 +51,7 @@ def odd_corpus(tmp_path):
 )
 def test_query_matches_its_statement(spark, request, query, statement, tables):
     folder = request.getfixturevalue(tables)
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-        assert_same_rows(query(spark, folder), connection.sql(statement).to_arrow_table())
+    assert_same_rows(query(spark, folder), run_sql(statement, folder))
 
 
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
@@ -71,7 +67,8 @@ def test_held_out_languages_are_nearly_all_right(spark, medium_folder):
 
 def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, tmp_path):
     dice = random.Random(11)
-    clean = [(n, prose(dice, 40, name), name, "kept") for n, name in enumerate(["north", "south"] * 15)]
+    languages = ["north", "south"] * 15
+    clean = [(n, prose(dice, 40, name), name, "kept") for n, name in enumerate(languages)]
     long, question = prose(dice, 3000), prose(dice, 20)
     planted = [
         (100, None),
@@ -93,5 +90,5 @@ def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, tmp_path):
         dropped.append(sorted(row.doc_id for row in docs.exceptAll(kept).collect()))
         docs = kept
     assert dropped == [[100, 101], [0, 103], [104], [105]]
-    digests = [(row.doc_id, hashlib.sha256(row.text.encode()).hexdigest()) for row in docs.collect()]
+    digests = [(n, hashlib.sha256(text.encode()).hexdigest()) for n, text, *_ in docs.collect()]
     assert_same_bag(encoded.select("doc_id", "decoded_sha256"), digests)

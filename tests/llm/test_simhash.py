@@ -18,7 +18,8 @@ def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", lower_ascii(text))
     starts = range(max(len(words) - 2, min(len(words), 1)))
     hashes = [xxhash.xxh64_intdigest(" ".join(words[n : n + 3]).encode(), 42) for n in starts]
-    value = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+    votes = [sum(each >> bit & 1 for each in hashes) for bit in range(64)]
+    value = sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes))
     return value - 2**64 * (value >= 2**63)
 
 
@@ -35,7 +36,8 @@ def cloud(seed, count, flips):
     """Distinct fingerprints within a few bits of one centre."""
     dice = random.Random(seed)
     centre = dice.getrandbits(64)
-    masks = {sum(1 << b for b in dice.sample(range(64), dice.randint(0, flips))) for _ in range(count)}
+    flipped = (dice.sample(range(64), dice.randint(0, flips)) for _ in range(count))
+    masks = {sum(1 << bit for bit in bits) for bits in flipped}
     return np.array([centre ^ mask for mask in masks], np.uint64).view(np.int64)
 
 
@@ -61,7 +63,7 @@ def test_components_of_a_long_chain_and_a_hub(spark, setting):
 
 def test_dividing_crowded_cells_loses_no_link(spark):
     values = [*cloud(3, 300, 6).tolist(), *cloud(4, 30, 4).tolist()]
-    distinct = spark.createDataFrame([(0, value) for value in values], "rank long, fingerprint long")
+    distinct = spark.createDataFrame([(0, v) for v in values], "rank long, fingerprint long")
     stars = connected_components(fingerprint_links(distinct, max_distance=3, cell_rows=30))
     expected = [(v, min(group)) for v, group in groups_of(values).items() if v != min(group)]
     assert_same_bag(stars.select("node.name", "root.name"), expected)

@@ -30,7 +30,8 @@ def test_pages_come_back_whole_from_standard_archives(spark, tmp_path):
         (4, "http://example.test/", TRICKY),
         (4, "http://example.test/", TRICKY),
     ]
-    pages = with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    columns = "page_id long, url string, html string"
+    pages = with_clashing_columns(spark.createDataFrame(rows, columns))
     folder, moment = str(tmp_path / "crawl"), datetime(2024, 3, 1, tzinfo=timezone.utc)
     warc.write_archives(pages.coalesce(2), folder, moment)
     records = stage(warc.read_records(spark, folder))
@@ -85,6 +86,7 @@ def test_links_count_in_both_directions_and_across_files(spark, tmp_path):
 
 @pytest.mark.parametrize("compressed", [True, False])
 def test_a_cut_archive_yields_its_whole_records_and_says_so(compressed):
-    archive = record("metadata", "<a>", b"Via: one\r\n two\r\n") + record("resource", "<b>", b"x" * 99)
+    archive = record("metadata", "<a>", b"Via: one\r\n two\r\n")
+    archive += record("resource", "<b>", b"x" * 99)
     whole, damaged = parse_records((archive if compressed else gzip.decompress(archive))[:-20])
     assert (whole["fields"], damaged["record_type"]) == ({"via": "one two"}, DAMAGED)
