@@ -1,8 +1,9 @@
 """Byte-level BPE through a table of distinct words, and decoding through a table of pieces.
 
-Spark splits the texts into words, each distinct word is merged into ids exactly once, and the ids are
-joined back by position. The word table has two parts. A bounded list of common words is broadcast,
-which also takes the hot keys out of the shuffle. All other words meet in a shuffle by word.
+Spark splits the texts into words, each distinct word is merged into ids exactly once, and the ids
+are joined back by position. The word table has two parts. A bounded list of common words is
+broadcast, which also takes the hot keys out of the shuffle. All other words meet in a shuffle by
+word.
 
 While they are away, the texts wait in the shared folder as compressed blocks of word numbers. That
 table is bucketed, so the ids come back to it and the texts themselves are never shuffled.
@@ -12,9 +13,10 @@ import json
 import os
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -43,10 +45,14 @@ SAMPLE_ROWS = 50_000
 
 # The word pattern of byte-level BPE; the flag gives white space its Unicode meaning.
 _WORD = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_BLOCK_ITEMS = 2**19
+_BLOCK_WORDS = 2**19
+_DECODED_AT_ONCE = 2**17
+# A row costs far more than a join, so ids are joined to their pieces several to a row.
+_IDS_PER_ROW = 16
 _MAX_BUCKETS = 100_000
 _IDS = pa.list_(pa.int32())
 _BLOCKS = "doc_ids array<long>, word_counts array<int>, codes binary, rare_words array<string>"
+_ENCODED = "doc_id long, token_ids array<int>, packed_ids binary"
 
 # Vocabularies spell a visible byte as itself, and the others, in order, from U+0100 on.
 _HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
@@ -61,7 +67,7 @@ class Vocabulary:
 
     @classmethod
     def from_file(cls, path: str | None = None) -> "Vocabulary":
-        """Read a file on the submitting machine, by default the standard one in ``TOKENIZER_DIR``."""
+        """Read a file on this machine, by default the standard one in ``TOKENIZER_DIR``."""
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], STANDARD_FILE)
         definition = Path(path).read_text(encoding="utf-8")
         settings = json.loads(definition)
@@ -88,8 +94,9 @@ class Vocabulary:
 def encode(
     docs: DataFrame, vocabulary: Vocabulary, max_common_words: int = MAX_COMMON_WORDS
 ) -> DataFrame:
-    """For every row: ``doc_id`` and ``token_ids``, with no token added and none cut off.
+    """For every row: ``doc_id``, ``token_ids`` and ``packed_ids``; no token is added or cut off.
 
+    ``packed_ids`` holds the same ids as little-endian 32-bit numbers, as training jobs read them.
     A special token spelled out in a text gets its own id. Letters and digits are those that the
     JVM's Unicode version knows. ``max_common_words`` changes the plan, never the ids.
 
@@ -121,21 +128,43 @@ def encode(
     return (
         blocks.join(rare_ids.hint("merge"), same_block, "left")
         .select("doc_ids", "word_counts", "codes", "rare_ids")
-        .mapInArrow(partial(_unpack_blocks, common), "doc_id long, token_ids array<int>")
+        .mapInArrow(partial(_unpack_blocks, common), _ENCODED)
     )
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id``, ``token_ids`` and the ``decoded`` text, by a map-side join of ids to pieces.
+def decode(
+    encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """For every row: the ``keep`` columns and the text ``decoded`` from its ``token_ids``.
+
+    The ids are joined to the table of pieces, which is no larger than the tokenizer's file. That
+    broadcast join leaves them in order, so the pieces are strung together without a shuffle.
 
-    Special tokens are spelled out. Null and unknown ids add nothing, so a null or empty array is an
-    empty text, and bytes that form no character become U+FFFD. Every row is decoded whole and on its
-    own. Other columns are ignored; no rows give no rows.
+    Special tokens are spelled out. Null and unknown ids add nothing, so a null or empty array is
+    an empty text, and bytes that form no character become U+FFFD. Every row is decoded whole and
+    on its own. Other columns are ignored; no rows give no rows.
     """
-    rows = pick(encoded, doc_id="long", token_ids="array<int>")
-    pieces = encoded.sparkSession.sparkContext.broadcast(vocabulary.pieces())
-    schema = "doc_id long, token_ids array<int>, decoded string"
-    return rows.mapInArrow(partial(_join_pieces, pieces), schema)
+    types = dict(encoded.dtypes)
+    rows = pick(encoded, **{name: types[name] for name in keep} | {"token_ids": "array<int>"})
+    table = encoded.sparkSession.createDataFrame(vocabulary.pieces())
+    pieces = snapshot(table.withColumn("piece", F.col("piece").cast("string")).coalesce(1))
+    last = F.greatest(F.array_size("token_ids") - 1, F.lit(0))
+    starts = F.sequence(F.lit(0), last, F.lit(_IDS_PER_ROW))
+    slots = range(_IDS_PER_ROW)
+    joined = (
+        rows.select(F.struct(*keep).alias("head"), "token_ids")
+        .withColumn("start", F.explode_outer(starts))
+        .select(
+            F.when(F.col("start") == 0, F.col("head")).alias("head"),
+            *(F.get("token_ids", F.col("start") + slot).alias(f"id_{slot}") for slot in slots),
+        )
+    )
+    for slot in slots:
+        named = F.broadcast(pieces.toDF(f"id_{slot}", f"piece_{slot}"))
+        joined = joined.join(named, f"id_{slot}", "left")
+    in_order = F.concat_ws("", *(F.col(f"piece_{slot}") for slot in slots)).cast("binary")
+    schema = f"{rows.select(*keep).schema.toDDL()}, decoded string"
+    return joined.select("head", in_order.alias("pieces")).mapInArrow(_string_together, schema)
 
 
 def _split(text: Column, special_tokens: list[str]) -> Column:
@@ -206,7 +235,7 @@ def _word_encoder(definition: str) -> Callable[[str], list[int]]:
 def _pack_blocks(common: Broadcast, batches: Batches) -> Batches:
     """Number each word by its row in the common table, or after those by its place in the block."""
     known = common.value["word"]
-    for block in _blocks_of(batches, "words"):
+    for block in _blocks_of(batches):
         words = block["words"].flatten()
         codes = pc.index_in(words, known).fill_null(-1).to_numpy().copy()
         rare = words.filter(codes < 0).dictionary_encode()
@@ -232,27 +261,36 @@ def _unpack_blocks(common: Broadcast, batches: Batches) -> Batches:
             codes = np.frombuffer(byte_planes, np.uint8).reshape(4, -1).T.ravel().view(np.int32)
             own_ids = [rare_ids.values.cast(_IDS)] if rare_ids.is_valid else []
             by_word = pa.concat_arrays([known_ids, *own_ids]).take(codes)
-            token_ids = list_array(by_word.values, by_word.offsets.to_numpy()[word_offsets])
-            yield pa.record_batch({"doc_id": doc_ids.values, "token_ids": token_ids})
+            ids, offsets = by_word.values, by_word.offsets.to_numpy()[word_offsets]
+            packed_ids = binary_array(ids.to_numpy().astype("<u4"), offsets)
+            columns = [doc_ids.values, list_array(ids, offsets), packed_ids]
+            yield pa.record_batch(columns, ["doc_id", "token_ids", "packed_ids"])
 
 
-def _join_pieces(pieces: Broadcast, batches: Batches) -> Batches:
-    known_ids, known_pieces = (column.combine_chunks() for column in pieces.value.columns)
-    for block in _blocks_of(batches, "token_ids"):
-        matched = pc.index_in(block["token_ids"].flatten(), known_ids)
-        data, piece_offsets = flat_bytes(known_pieces.take(matched).fill_null(b""))
-        joined = binary_array(data, piece_offsets[offsets_of(_lengths(block["token_ids"]))])
-        decoded = [content.decode(errors="replace") for content in joined.to_pylist()]
-        yield block.append_column("decoded", pa.array(decoded, pa.string()))
+def _string_together(batches: Batches) -> Batches:
+    """A text's pieces run from one row with a ``head`` to the next, perhaps over many batches."""
 
+    def texts_of(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        heads, pieces = pa.concat_batches(parts).columns
+        data, offsets = flat_bytes(pieces.fill_null(b""))
+        bounds = offsets[[*pc.indices_nonzero(heads.is_valid()).to_pylist(), -1]]
+        decoded = [data[a:b].tobytes().decode(errors="replace") for a, b in pairwise(bounds)]
+        return pa.RecordBatch.from_struct_array(heads.drop_null()).append_column("decoded", decoded)
 
-def _blocks_of(batches: Batches, column: str) -> Batches:
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        yield from slices_by_size(batch, _lengths(batch[column]), _BLOCK_ITEMS)
+        starts = pc.indices_nonzero(batch["head"].is_valid()).to_pylist()
+        if starts and sum(map(len, held)) >= _DECODED_AT_ONCE:
+            yield texts_of([*held, batch.slice(0, starts[-1])])
+            held, batch = [], batch.slice(starts[-1])
+        held.append(batch)
+    if held:
+        yield texts_of(held)
 
 
-def _lengths(lists: pa.Array) -> np.ndarray:
-    return lists.value_lengths().fill_null(0).to_numpy()
+def _blocks_of(batches: Batches) -> Batches:
+    for batch in batches:
+        yield from slices_by_size(batch, batch["words"].value_lengths().to_numpy(), _BLOCK_WORDS)
 
 
 def _one_list(values: pa.Array) -> pa.Array:

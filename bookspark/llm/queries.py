@@ -3,9 +3,6 @@
 Every function takes a session and a folder with ``documents``, ``pages`` and ``benchmark``.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,20 +141,14 @@ def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
-
-    @F.arrow_udf("string")
-    def ids_digest(token_ids: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in token_ids)
-        return pa.array((hashlib.sha256(ids).hexdigest() for ids in packed), pa.string())
-
     vocabulary = bpe.Vocabulary.from_file()
-    encoded = bpe.encode(read_table(spark, folder, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_digest("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    digests = {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "ids_sha256": F.sha2("packed_ids", 256),
+    }
+    encoded = bpe.encode(read_table(spark, folder, "documents"), vocabulary).withColumns(digests)
+    decoded = bpe.decode(encoded, vocabulary, keep=["doc_id", *digests])
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:

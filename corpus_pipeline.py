@@ -1,9 +1,10 @@
 """From raw documents to token ids: identify, deduplicate, decontaminate and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns they were given, whatever their names. Null and empty texts go in
-the first stage, and repeated rows in the second; a null id or a null in any other column is no reason
-to drop a row. Long texts are processed whole, and an empty table stays empty through every stage.
+All but the last return the columns they were given, whatever their names. Null and empty texts go
+in the first stage, and repeated rows in the second; a null id or a null in any other column is no
+reason to drop a row. Long texts are processed whole, and an empty table stays empty through every
+stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids and their number, with a digest of what they decode to."""
     vocabulary = bpe.Vocabulary.from_file()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    encoded = bpe.encode(docs, vocabulary)
+    return bpe.decode(encoded, vocabulary, keep=["doc_id", "token_ids"]).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",

@@ -75,7 +75,3 @@ def assert_same_bag(found: DataFrame, expected: Iterable[tuple]) -> None:
         return tuple(map(frozen, value)) if isinstance(value, (list, tuple)) else value
 
     assert Counter(map(frozen, found.collect())) == Counter(map(frozen, expected))
-
-
-def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()

@@ -2,19 +2,15 @@
 
 import os
 import random
+import struct
 
 import pytest
 from tokenizers import Tokenizer
 
 from bookspark.errors import ConfigurationError
 from bookspark.llm import bpe
-from tests.llm.samples import (
-    assert_same_bag,
-    documents,
-    odd_rows,
-    physical_plan,
-    with_clashing_columns,
-)
+from tests.comparing import physical_plan
+from tests.llm.samples import assert_same_bag, documents, odd_rows, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -31,16 +27,20 @@ def library(vocabulary):
 def test_ids_equal_the_library_and_decode_to_the_text(
     spark, vocabulary, library, monkeypatch, max_common_words
 ):
-    monkeypatch.setattr(bpe, "_BLOCK_ITEMS", 2000)
+    monkeypatch.setattr(bpe, "_BLOCK_WORDS", 2000)
+    monkeypatch.setattr(bpe, "_DECODED_AT_ONCE", 2000)
     dice = random.Random(7)
     pieces = [*" \n\t\r\x0b\x1c\x85\xa0 ᠎​　", "  ", "'s", "'LL", "'", "the"]
     pieces += ["Été", "é", "岚", "🙂", "42", "²Ⅷ", "?!", "\0", "<|endoftext|>", "<|", "x" * 300]
     rows = [(n, "".join(dice.choices(pieces, k=dice.randrange(40)))) for n in range(300)]
     rows += [*odd_rows(), (400, "ab" * 50_000), (401, " " * 50_000 + "x")]
 
-    found = bpe.decode(bpe.encode(documents(spark, rows), vocabulary, max_common_words), vocabulary)
-    expected = [(n, library.encode(text or "", add_special_tokens=False).ids, text or "") for n, text in rows]
-    assert_same_bag(found, expected)
+    encoded = bpe.encode(documents(spark, rows), vocabulary, max_common_words)
+    expected = []
+    for doc_id, text in rows:
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        expected.append((doc_id, ids, struct.pack(f"<{len(ids)}I", *ids), text or ""))
+    assert_same_bag(bpe.decode(encoded, vocabulary, keep=encoded.columns), expected)
 
 
 def test_blocks_of_text_are_not_shuffled(spark, vocabulary):
@@ -54,8 +54,11 @@ def test_any_ids_decode_as_in_the_library(spark, vocabulary, library):
     lists = [dice.choices([*range(256), 50256, 60_000], k=12) for _ in range(200)]
     expected = [(1, ids, library.decode(ids, skip_special_tokens=False)) for ids in lists]
     expected += [(None, None, ""), (2, [], ""), (3, [None, 64], "a")]
-    encoded = spark.createDataFrame([row[:2] for row in expected], "doc_id long, token_ids array<int>")
-    assert_same_bag(bpe.decode(with_clashing_columns(encoded.coalesce(2)), vocabulary), expected)
+    columns = "doc_id long, token_ids array<int>, head string"
+    encoded = with_clashing_columns(spark.createDataFrame(expected, columns).coalesce(2))
+    found = bpe.decode(encoded, vocabulary, keep=["doc_id", "token_ids"])
+    assert_same_bag(found, expected)
+    assert "BroadcastHashJoin" in physical_plan(found)
 
 
 def test_other_kinds_of_tokenizer_are_refused():
