@@ -59,8 +59,8 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by a model that has not seen the fifth marked ``held_out``."""
-    documents = pick(read_table(spark, folder, "documents"), doc_id="long", text="string", lang="string")
-    held_out = in_fold(0)
+    stored = read_table(spark, folder, "documents")
+    documents, held_out = pick(stored, doc_id="long", text="string", lang="string"), in_fold(0)
     predictions = identify_languages(documents, fit_language_identifier(documents.where(~held_out)))
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
@@ -125,7 +125,10 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether, where and with which items each document overlaps the benchmark."""
     documents, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
-    return benchmark_overlaps(documents, benchmark)
+    spans = F.transform("spans", lambda span: F.concat_ws(":", span.start, span.end))
+    listed = {"item_ids": F.col("item_ids").cast("array<string>"), "spans": spans}
+    overlaps = benchmark_overlaps(documents, benchmark)
+    return overlaps.withColumns({name: F.array_join(items, ",") for name, items in listed.items()})
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from bookspark.llm.decontamination import drop_contaminated
 from bookspark.llm.exact_dedup import drop_exact_duplicates
 from bookspark.llm.language_id import drop_unidentified, fit_language_identifier
 from bookspark.llm.simhash import drop_near_duplicates
-from bookspark.sources.scratch import new_folder
+from bookspark.sources.scratch import new_folder, releasing_scratch
 from bookspark.sources.tables import read_table, write_table
 
 
@@ -68,5 +68,6 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     output = output or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, step in STAGES:
-        docs = write_table(step(spark, docs, sf_dir), output, name)
+        with releasing_scratch(spark):
+            docs = write_table(step(spark, docs, sf_dir), output, name)
     return docs
