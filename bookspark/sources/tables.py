@@ -70,8 +70,12 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     """
     if _reads_from(rows, path):
         raise ConfigurationError(f"{path} is an input of this job; choose another output folder")
+    spark = rows.sparkSession
     rows.write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if partition_by and not files.exists(spark, f"{path}/*=*"):
+        # Without rows there is no partition, and so no file that would tell a reader the schema.
+        spark.createDataFrame([], rows.schema).coalesce(1).write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def write_table(
