@@ -3,6 +3,7 @@
 import hashlib
 import inspect
 import random
+import struct
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -59,6 +60,30 @@ def test_empty_tables_give_an_empty_result(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
 
 
+def test_counts_and_digests_of_an_example_worked_by_hand(spark, tmp_path):
+    def digest(data: bytes) -> str:
+        return hashlib.sha256(data).hexdigest()
+
+    def row(query, doc_id: int) -> tuple:
+        found = query(spark, folder)
+        assert {kind for _, kind in found.dtypes} <= {"bigint", "double", "boolean", "string"}
+        return found.where(F.col("doc_id") == doc_id).first()[1:]
+
+    # The credential is made up for the test.
+    secret, notice = f"é user=ann token={'0a' * 16}", "See CC BY-NC or the MIT license."
+    texts = [secret, notice, f"<{'x' * 401}>", "Hello world", " ", "a b c d e f g h i"]
+    folder = write_corpus(tmp_path, documents=enumerate(texts), benchmark=[(7, "B C D E F G H I")])
+
+    strong = "assign:11:49,hex:17:49"
+    assert row(queries.secret_scan, 0) == (1, 0, 1, digest(strong.encode()), f"login:2:10,{strong}")
+    assert row(queries.license_scan, 1) == (8, 2, 1, 6, "cc-by,mit", "cc-by,cc-by-nc,mit", 0.95)
+    assert row(queries.suffix_array_dedup, 2) == (403, 401, 1, digest(b"<>"))
+    ids = struct.pack("<2I", 15496, 995)
+    assert row(queries.bpe_round_trip, 3) == (2, digest(ids), digest(b"Hello world"))
+    assert row(queries.simhash_dedup, 4) == ("0" * 16, 4)
+    assert row(queries.benchmark_decontamination, 5) == (True, 8, "7", "1:9")
+
+
 def test_held_out_languages_are_nearly_all_right(spark, medium_folder):
     found = queries.language_id(spark, medium_folder).where("held_out AND lang_pred != 'und'")
     judged = found.join(read_table(spark, medium_folder, "documents"), "doc_id")
