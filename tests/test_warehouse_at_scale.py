@@ -83,6 +83,7 @@ def test_a_crowded_hotel_is_spread_when_nothing_may_be_broadcast(spark, crowded_
 def test_a_period_reads_only_its_months(spark, crowded_folder, tmp_path, monkeypatch, capsys):
     bookings, output = table_path(crowded_folder, "bookings"), str(tmp_path)
     warehouse = star_schema.build_warehouse(spark, bookings, output)
+    # The damage is made up for the test: reading any of March would now fail.
     for file in tmp_path.glob(f"{FACTS}.parquet/*/month_of_arrival=3/*.parquet"):
         file.write_bytes(b"unreadable on purpose")
 
