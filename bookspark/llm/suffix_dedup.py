@@ -19,7 +19,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookspark.llm.batches import Batches, bounded_slices, flat_bytes, run_starts, whole_groups
@@ -56,13 +56,14 @@ def remove_repeated_passages(
     spans = _repeated_spans(
         sources.withColumn("copies", F.lit(1)), min_bytes, max(3 * min_bytes // 4, 1), anchor_bytes
     )
-    per_source = spans.groupBy("source").agg(F.collect_set(F.array("start", "end")).alias("spans"))
+    in_order = F.sort_array(F.collect_list(F.array("start", "end")))
+    per_source = spans.groupBy("source").agg(in_order.alias("spans"))
     joined = sources.join(per_source, "source", "left").select("source.doc_id", "data", "spans")
     return joined.mapInArrow(_cut_spans, _RESULT)
 
 
 def _repeated_spans(sources: DataFrame, min_bytes: int, grams: int, anchor_bytes: int) -> DataFrame:
-    """``source``, ``start`` and ``end`` of repeats, choosing each anchor among ``grams`` grams."""
+    """``source``, ``start`` and ``end`` of maximal repeats, with anchors among so many grams."""
     places = _shared_places(sources, min_bytes, grams)
     fragments = stage(
         places.groupBy("anchor", "fragment").agg(
@@ -84,13 +85,26 @@ def _repeated_spans(sources: DataFrame, min_bytes: int, grams: int, anchor_bytes
         as_sources = divided.selectExpr("fragment AS source", "data", "copies")
         fewer_grams = max(grams // _NARROWING, 1)
         spans = spans.union(_repeated_spans(as_sources, min_bytes, fewer_grams, anchor_bytes))
-    return (
+    return _merged(
         salted_join(places, spans, ["fragment"], "source")
         .where(F.isnotnull("start"))
         .selectExpr("source", "offset + start AS start", "offset + end AS end")
     )
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """Join the spans of a source that overlap or touch."""
+    in_order = Window.partitionBy("source").orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("after_gap", F.col("start") > reached)
+        .withColumn("run", F.count_if("after_gap").over(in_order))
+        .groupBy("source", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("run")
+    )
+
+
 def _shared_places(sources: DataFrame, min_bytes: int, grams: int) -> DataFrame:
     """Where each fragment lies whose anchoring gram occurs more than once."""
     schema = (
@@ -184,7 +198,7 @@ def _search_shards(min_bytes: int, batches: Batches) -> Batches:
 def _cut_spans(batches: Batches) -> Batches:
     for batch in bounded_slices(batches, "data", _SLICE_BYTES):
         contents = batch["data"].to_pylist()
-        removed = [_merged(spans or []) for spans in batch["spans"].to_pylist()]
+        removed = [list(map(tuple, spans or [])) for spans in batch["spans"].to_pylist()]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
@@ -195,16 +209,6 @@ def _cut_spans(batches: Batches) -> Batches:
         )
 
 
-def _merged(spans: list[list[int]]) -> list[tuple[int, int]]:
-    runs: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
-        if runs and start <= runs[-1][1]:
-            runs[-1] = (runs[-1][0], max(end, runs[-1][1]))
-        else:
-            runs.append((start, end))
-    return runs
-
-
 def _without(data: bytes, runs: list[tuple[int, int]]) -> bytes:
     bounded = [(0, 0), *runs, (len(data), len(data))]
     return b"".join(data[before[1] : after[0]] for before, after in pairwise(bounded))
