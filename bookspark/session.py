@@ -41,14 +41,22 @@ def build_session(
     """Start a session with the library's defaults, overridden by ``settings``."""
     builder = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | dict(settings or {}))
     spark = builder.getOrCreate()
-    _fill_in(spark, SQL_DEFAULTS)
+    apply_defaults(spark, SQL_DEFAULTS)
     return spark
 
 
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Make the settings that are still unset, and return their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
+
+
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, apply those of the settings that the session has not made."""
-    applied = _fill_in(spark, settings)
+    applied = apply_defaults(spark, settings)
     try:
         yield
     finally:
@@ -66,11 +74,3 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
         inheriting = (inheritable_thread_target(spark)(action) for action in actions)
         pending = [pool.submit(copy_context().run, action) for action in inheriting]
         return [future.result() for future in pending]
-
-
-def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
-    """Make the settings that are still unset, and return their keys."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    return unset
