@@ -61,7 +61,7 @@ def drop_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def keep_rows_once(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One document, with all its columns, for each wanted ``row_key``.
+    """One document, with all its columns, for each of some distinct values of ``row_key``.
 
     Where several rows have the same id and text, their other columns decide which one stays.
     """
@@ -69,7 +69,7 @@ def keep_rows_once(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     among_repeats = Window.partitionBy("row_key").orderBy(F.struct(*others).cast("string"))
     return (
         _keyed(docs)
-        .join(wanted.select("row_key"), "row_key", "left_semi")
+        .join(wanted.select("row_key"), "row_key")
         .withColumn("turn", F.row_number().over(among_repeats))
         .where("turn = 1")
         .drop("row_key", "turn")
@@ -78,8 +78,9 @@ def keep_rows_once(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _row_key(doc_id: Column, text: Column) -> Column:
+    """Typed exactly as when it is read back, or joins would lose its partitioning."""
     text_hash = F.xxhash64(F.coalesce(text.cast("string"), F.lit("")))
-    return F.struct(doc_id.cast("long").alias("doc_id"), text_hash.alias("text_hash"))
+    return F.struct(doc_id, text_hash).cast(ROW_KEY_TYPE)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

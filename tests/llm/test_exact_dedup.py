@@ -10,6 +10,8 @@ from hypothesis import strategies as st
 
 from bookspark.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from bookspark.llm.patricia import PatriciaTrie
+from bookspark.sources.tables import read_table
+from tests.comparing import physical_plan
 from tests.llm.samples import assert_same_bag, documents, lower_ascii, odd_rows, prose
 
 
@@ -68,3 +70,10 @@ def test_filter_keeps_one_whole_row_even_when_ids_tie(spark):
     found = {(row[-3], row[-2].lower(), row[-1]) for row in kept.collect()}
     assert (kept.columns, kept.count()) == (docs.columns, 3)
     assert found == {(1, "same", "b"), (2, "x", "a"), (None, "y", None)}
+
+
+def test_filter_shuffles_the_documents_once(spark, small_folder, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    kept = drop_exact_duplicates(read_table(spark, small_folder, "documents"))
+    down_to_documents = physical_plan(kept).partition("FileScan")[0]
+    assert down_to_documents.count("Exchange") == 1

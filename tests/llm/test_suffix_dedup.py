@@ -11,6 +11,8 @@ from hypothesis import strategies as st
 
 from bookspark.llm.difference_cover import repeated_starts, suffix_array
 from bookspark.llm.suffix_dedup import remove_repeated_passages
+from bookspark.sources.tables import read_table
+from tests.comparing import physical_plan
 from tests.llm.samples import assert_same_bag, documents, odd_rows, prose
 
 
@@ -77,3 +79,10 @@ def test_dividing_a_crowded_anchor_loses_nothing(spark, anchor_bytes):
     rows += [(200 + n, "c" * (40 + n)) for n in range(30)]
     found = remove_repeated_passages(documents(spark, rows), 48, anchor_bytes)
     assert_same_bag(found, brute_force(rows, 48))
+
+
+def test_texts_are_shuffled_once_for_both_copying_and_cutting(spark, small_folder, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.enabled", "false")
+    plan = physical_plan(remove_repeated_passages(read_table(spark, small_folder, "documents")))
+    assert len(re.findall(r"FileScan parquet \[doc_id", plan)) == 1
