@@ -24,6 +24,8 @@ def slices_by_size(batch: pa.RecordBatch, sizes: np.ndarray, max_bytes: int) ->
     ends = np.cumsum(sizes + ROW_OVERHEAD_BYTES, dtype=np.int64)
     for start, stop in pairwise([*run_starts(ends // max_bytes), len(batch)]):
         yield batch.slice(start, stop - start)
+    # Workers outlive their tasks, and Arrow would keep each one's peak memory for good.
+    pa.default_memory_pool().release_unused()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

@@ -12,13 +12,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookspark.schema import require_columns
+from bookspark.session import apply_defaults
 from bookspark.sources.scratch import stage
 
 ROW_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
+# A batch is held twice in the JVM and twice in Python, all outside the heap, and whole texts fill
+# Spark's default of 64 MB at once. This applies unless the session has chosen a size.
+BATCH_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 
 def pick(rows: DataFrame, **types: str) -> DataFrame:
-    """The named columns with the given types, even if others differ from them only in case."""
+    """The named columns with the given types, even if others differ from them only in case.
+
+    Every operator begins here, so this is also where the session gets ``BATCH_DEFAULTS``.
+    """
+    apply_defaults(rows.sparkSession, BATCH_DEFAULTS)
     require_columns(rows, types, "input")
     return _by_position(rows).select(
         [_column(rows, name).cast(data_type).alias(name) for name, data_type in types.items()]
