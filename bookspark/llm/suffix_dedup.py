@@ -147,7 +147,9 @@ def _fragments(data: bytes, min_bytes: int, grams: int) -> Iterator[tuple]:
         symbols = np.frombuffer(piece, np.uint8).astype(np.int64)
         hashes = _slide(symbols, min_bytes - grams + 1, _mix)
         anchors = _slide(hashes, grams, np.minimum)
-        firsts = run_starts(anchors).tolist() if grams > 1 else range(len(anchors))
+        # Only periodic text keeps an anchor beyond one gram's reach; cut evenly, it collapses.
+        runs = pairwise([*run_starts(anchors).tolist(), len(anchors)])
+        firsts = [first for start, stop in runs for first in range(start, stop, grams)]
         for first, end in pairwise([*firsts, len(anchors)]):
             anchor, content = anchors.item(first), piece[first : end + min_bytes - 1]
             occurrences = np.count_nonzero(hashes[first : end + grams - 1] == anchor)
