@@ -1,7 +1,7 @@
 """Small numeric building blocks."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,11 @@ def constant_array(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def constant_map(values: Mapping[str, object], value_type: str) -> Column:
+    """A literal map from text that reaches the plan as a single node, however large it is."""
+    return F.from_json(F.lit(json.dumps(dict(values))), f"map<string, {value_type}>")
+
+
 def average_rank(before: Column, ties: Column) -> Column:
     """The rank, from 1, that ``ties`` equal values share when ``before`` values precede them."""
     return before + (ties + 1) / 2

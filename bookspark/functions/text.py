@@ -16,7 +16,7 @@ WHOLE_NUMBER_PATTERN = r"\A([+-]?\d+)(?:\.0*)?\z"
 DECIMAL_PATTERN = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
 
 # Anything but ASCII letters, digits, the underscore and the common CJK ideographs.
-UNSAFE_NAME_PATTERN = r"[^0-9a-zA-Z_\x{4E00}-\x{9FFF}]+"
+UNSAFE_NAME_PATTERN = r"[^\w\x{4E00}-\x{9FFF}]+"
 
 
 def text_or_nan(value: Column) -> Column:

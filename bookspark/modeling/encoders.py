@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookspark.functions.numbers import constant_array
+from bookspark.functions.numbers import constant_map
 from bookspark.functions.text import safe_name, text_or_nan
 from bookspark.operators.lookup import Lookup
 from bookspark.operators.reshape import cast_array, item_at, melt
@@ -18,6 +18,8 @@ from bookspark.sources.scratch import snapshot
 # A value's own rate and the overall rate weigh the same at this many rows.
 SMOOTHING = 20
 
+PLAIN_SEPARATORS = "_ -/"
+
 
 def level_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """``rows`` and ``positives`` of each ``value`` (as text) of each ``source`` column."""
@@ -42,16 +44,6 @@ def indicator_counts(levels: DataFrame) -> DataFrame:
     return levels.groupBy("source", name).agg(*sums)
 
 
-def indicator_names(sources: Sequence[str]) -> Column:
-    """For each source column, the name of the indicator that a row's value would set.
-
-    One loop serves all columns, since code for each would be too long for the JVM to compile.
-    """
-    return F.zip_with(
-        constant_array(sources, "string"), cast_array(sources, "string"), indicator_name
-    )
-
-
 def with_active_indicators(rows: DataFrame, train: DataFrame, sources: Sequence[str]) -> DataFrame:
     """Add ``active_features``, the indicators that a row sets, and ``feature_count``.
 
@@ -184,3 +176,21 @@ class OneHotEncoder:
     def indicator_count(self) -> int:
         """The number of indicators of all columns."""
         return sum(map(len, self.indicators.values()))
+
+    def active_position(self, source: str) -> Column:
+        """The place in ``indicators[source]`` of the indicator that a row sets; null for none.
+
+        Most values are spelled as in their indicator's name, or with one kind of separator for its
+        underscores. Those are recognised as they stand, and only the others have to be cleaned.
+        """
+        names, value = self.indicators[source], text_or_nan(F.col(quoted(source)))
+        endings = {name.removeprefix(f"{source}_"): place for place, name in enumerate(names)}
+        plain = {
+            ending.replace("_", separator): place
+            for ending, place in endings.items()
+            if ending != names[place] and "__" not in ending
+            for separator in PLAIN_SEPARATORS
+        }
+        by_name = constant_map({name: place for place, name in enumerate(names)}, "int")
+        cleaned = indicator_name(F.lit(source), value)
+        return F.coalesce(constant_map(plain, "int")[value], by_name[cleaned])

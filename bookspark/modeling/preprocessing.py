@@ -8,13 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookspark.modeling.encoders import (
-    OneHotEncoder,
-    Scaler,
-    TargetEncoder,
-    indicator_names,
-    level_counts,
-)
+from bookspark.modeling.encoders import OneHotEncoder, Scaler, TargetEncoder, level_counts
 from bookspark.modeling.split import SPLIT
 from bookspark.operators.reshape import every_position, item_at
 from bookspark.quality.profile import value_counts
@@ -162,15 +156,17 @@ class Preprocessor:
 
     def transform(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, of which the first identifies a row, and all kept features."""
-        sources = list(self.one_hot.indicators)
+        sources = self.one_hot.indicators
+        positions = {f"_active_{name}": self.one_hot.active_position(name) for name in sources}
         prepared = self.target.encode(rows, row_key=keep[0]).withColumns(
-            self.scaler.scaled() | {"_set": indicator_names(sources)}
+            self.scaler.scaled() | positions
         )
 
         def value(feature: Feature) -> str:
             if feature.source not in sources:
                 return quoted(feature.name)
-            return f"if(get(_set, {sources.index(feature.source)}) = '{feature.name}', 1Y, 0Y)"
+            active = quoted(f"_active_{feature.source}")
+            return f"tinyint({active} <=> {sources[feature.source].index(feature.name)})"
 
         columns = {name: name for name in keep} | {f.column: value(f) for f in self.kept}
         return prepared.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in columns.items()))

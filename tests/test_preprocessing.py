@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,6 +89,19 @@ def test_any_number_of_spellings_share_one_indicator(spark):
     assert sorted(counted.collect()) == [("meal_BB", 2, 25_000), ("meal_HB", 2, 1)]
 
 
+@pytest.mark.parametrize("source", ["meal", "meal plan", "_meal"])
+def test_every_spelling_sets_the_indicator_of_its_cleaned_name(spark, source):
+    values = [None, "nan", *("".join(s) for n in range(5) for s in product("a_ /é", repeat=n))]
+    listed = [(number, 0, value) for number, value in enumerate(values)]
+    rows = spark.createDataFrame(listed, f"booking_id long, is_canceled int, `{source}` string")
+    recipe = Preprocessor.fit(rows.where("booking_id % 7 = 0"), InputRoles([], [], [source]))
+
+    for number, *indicators in recipe.transform(rows, ["booking_id"]).collect():
+        text = f"{source}_{'nan' if values[number] is None else values[number]}"
+        name = re.sub("[^a-z_]+", "_", text).strip("_")
+        assert indicators == [int(feature.name == name) for feature in recipe.kept]
+
+
 def test_a_saved_recipe_transforms_alike(spark, bookings, tmp_path):
     recipe = Preprocessor.fit(bookings.where("booking_id < 900"), PLAIN_INPUTS)
     recipe.save(str(tmp_path))
