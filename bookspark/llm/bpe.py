@@ -15,7 +15,7 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -25,7 +25,8 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from bookspark.errors import ConfigurationError
 from bookspark.llm.batches import (
@@ -45,6 +46,8 @@ SAMPLE_ROWS = 50_000
 
 # The word pattern of byte-level BPE; the flag gives white space its Unicode meaning.
 _WORD = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Unicode keeps all letters and digits in its first four planes; the gap is that of the surrogates.
+_SCRIPT_POINTS = (range(0xD800), range(0xE000, 0x40000))
 _BLOCK_WORDS = 2**19
 _DECODED_AT_ONCE = 2**17
 # A row costs far more than a join, so ids are joined to their pieces several to a row.
@@ -97,8 +100,8 @@ def encode(
     """For every row: ``doc_id``, ``token_ids`` and ``packed_ids``; no token is added or cut off.
 
     ``packed_ids`` holds the same ids as little-endian 32-bit numbers, as training jobs read them.
-    A special token spelled out in a text gets its own id. Letters and digits are those that the
-    JVM's Unicode version knows. ``max_common_words`` changes the plan, never the ids.
+    A special token spelled out in a text gets its own id. Letters and digits are those of the
+    tokenizers library, even if the JVM is older. ``max_common_words`` changes only the plan.
 
     Null and empty texts give an empty array, and long texts are encoded whole. Repeated rows and
     null ids get a row each. Other columns are ignored; no rows give no rows.
@@ -168,19 +171,32 @@ def decode(
 
 
 def _split(text: Column, special_tokens: list[str]) -> Column:
-    def words_of(segment: Column) -> Column:
-        return F.regexp_extract_all(segment, F.lit(_WORD), 0)
-
-    if not special_tokens:
-        return words_of(text)
-    special = "|".join(map(re.escape, sorted(special_tokens, key=len, reverse=True)))
+    """The words. Few texts hold a special token or a character that is too new for the JVM."""
+    longest_first = [re.escape(token) for token in sorted(special_tokens, key=len, reverse=True)]
+    special = "|".join(longest_first) or "(?!)"
     segments = F.zip_with(
         F.split(text, special),
-        F.regexp_extract_all(text, F.lit(special), 0),
-        lambda segment, token: F.array_append(words_of(segment), token),
+        _matches(text, special),
+        lambda segment, token: F.array_append(_matches(segment, _word_of_any_script()), token),
     )
-    around_special = F.array_compact(F.flatten(segments))
-    return F.when(text.rlike(special), around_special).otherwise(words_of(text))
+    unusual = text.rlike(special) | text.rlike(r"\p{Cn}")
+    return F.when(unusual, F.array_compact(F.flatten(segments))).otherwise(_matches(text, _WORD))
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
+
+
+@cache
+def _word_of_any_script() -> str:
+    """The word pattern, in which the library classes whatever the JVM takes to be unassigned."""
+    characters = "".join(chr(point) for points in _SCRIPT_POINTS for point in points)
+    pattern = _WORD
+    for category in (r"\p{L}", r"\p{N}"):
+        runs = Split(Regex(f"{category}+"), "removed", invert=True).pre_tokenize_str(characters)
+        ranges = "".join(f"{run[0]}-{run[-1]}" for run, _ in runs)
+        pattern = pattern.replace(category, rf"[{category}[\p{{Cn}}&&[{ranges}]]]")
+    return pattern
 
 
 def _common_table(rows: DataFrame, words: Column, definition: Broadcast, limit: int) -> pa.Table:

@@ -43,6 +43,18 @@ def test_ids_equal_the_library_and_decode_to_the_text(
     assert_same_bag(bpe.decode(encoded, vocabulary, keep=encoded.columns), expected)
 
 
+def test_letters_and_digits_newer_than_the_jvm_split_as_in_the_library(spark, vocabulary, library):
+    # Blocks that grew in Unicode 14 to 16, with their gaps, and emoji of the same years.
+    blocks = [(0x870, 0x8A0), (0x9FF8, 0xA000), (0x10570, 0x105C0), (0x11F00, 0x11F60)]
+    blocks += [(0x16A70, 0x16AD0), (0x1FAE0, 0x1FB00), (0x31340, 0x31360)]
+    newer = [chr(point) for first, end in blocks for point in range(first, end)]
+    rows = [(ord(new), f"{new}'s a{new}'ll 1{new}2 ({new}) <|endoftext|>{new}") for new in newer]
+
+    encoded = bpe.encode(documents(spark, rows), vocabulary).select("doc_id", "token_ids")
+    expected = [(n, library.encode(text, add_special_tokens=False).ids) for n, text in rows]
+    assert_same_bag(encoded, expected)
+
+
 def test_blocks_of_text_are_not_shuffled(spark, vocabulary):
     plan = physical_plan(bpe.encode(documents(spark, [(1, "some words")]), vocabulary))
     down_to_blocks = plan.partition("FileScan")[0]
