@@ -24,6 +24,7 @@ from bookspark.operators.lookup import Lookup, salted_join
 from bookspark.sources import files
 
 MIN_REVISIT_BYTES = 100
+PAGES_PER_ARCHIVE = 10_000
 
 _SLICE_BYTES = 2**22
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -49,12 +50,14 @@ def write_archives(
     folder: str,
     captured_at: datetime | None = None,
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
+    pages_per_archive: int = PAGES_PER_ARCHIVE,
 ) -> None:
-    """Archive ``page_id``, ``url`` and ``html`` in a new folder, one ``.warc.gz`` for each task.
+    """Archive ``page_id``, ``url`` and ``html`` as ``.warc.gz`` files in a new folder.
 
     Each page becomes a request, a response and a metadata record that holds its ``page-id``. Of
     pages with equal payloads of at least ``min_revisit_bytes``, the smallest id is the response and
-    the others are revisit records that refer to it. ``captured_at`` defaults to now.
+    the others are revisit records that refer to it. ``captured_at`` defaults to now. A task begins
+    a new file after ``pages_per_archive`` pages, since a reader holds one file at a time.
 
     Null html is an empty payload, and long pages are stored whole. A null url is ``about:blank``,
     and characters that a URL cannot hold are percent-encoded. A null id loses to every other id.
@@ -80,7 +83,8 @@ def write_archives(
     encoded = marked.mapInArrow(partial(_encode_captures, moment), "value binary")
     # The text sink copies bytes unchanged, and commits each task's file once on any file system.
     lines = encoded.select(F.col("value").cast("string"))
-    lines.write.text(folder, compression="none", lineSep="\0")
+    writer = lines.write.option("maxRecordsPerFile", pages_per_archive)
+    writer.text(folder, compression="none", lineSep="\0")
     for part in files.find(pages.sparkSession, f"{folder}/part-*.txt"):
         files.rename(pages.sparkSession, part, part.removesuffix(".txt") + ".warc.gz")
 

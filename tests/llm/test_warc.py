@@ -90,3 +90,12 @@ def test_a_cut_archive_yields_its_whole_records_and_says_so(compressed):
     archive += record("resource", "<b>", b"x" * 99)
     whole, damaged = parse_records((archive if compressed else gzip.decompress(archive))[:-20])
     assert (whole["fields"], damaged["record_type"]) == ({"via": "one two"}, DAMAGED)
+
+
+def test_a_task_begins_a_new_archive_when_one_is_full(spark, tmp_path):
+    pages = spark.range(0, 25, 1, 1).selectExpr("id AS page_id", "'x' AS url", "string(id) AS html")
+    folder = str(tmp_path / "crawl")
+    warc.write_archives(pages, folder, pages_per_archive=10)
+
+    per_archive = warc.read_records(spark, folder).groupBy("archive").count()
+    assert sorted(records for _, records in per_archive.collect()) == [15, 30, 30]
