@@ -8,9 +8,11 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from bookspark.queries.statements import duckdb_statement
+from bookspark.sources import files
+from bookspark.sources.scratch import shared_folder
 
 
 def run_statement(name: str, folder: str) -> pa.Table:
@@ -40,6 +42,12 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def checkpoint_files(spark: SparkSession) -> set[str]:
+    """The files of the session's checkpoints."""
+    shared_folder(spark)
+    return set(files.find(spark, f"{spark.sparkContext.getCheckpointDir()}/rdd-*"))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal names, types and rows in any order; doubles may differ by rounding noise."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
