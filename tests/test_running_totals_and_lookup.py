@@ -60,6 +60,16 @@ def test_a_crowded_key_is_shared_by_many_slices(crowded, monkeypatch):
     assert largest_share_of_a_task(found) < 0.1
 
 
+def test_a_task_gets_no_more_rows_as_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+
+    def largest_task(row_count: int) -> float:
+        rows = spark.range(row_count).withColumn("amount", F.lit(1))
+        return largest_share_of_a_task(with_totals_before(rows, [F.col("id")], TOTALS[:1]))
+
+    assert largest_task(2_000_000) < 2 * largest_task(400_000)
+
+
 def test_totals_of_an_empty_table_are_empty(crowded):
     assert with_totals_before(crowded.where("id < 0"), [F.col("id")], TOTALS).isEmpty()
 
