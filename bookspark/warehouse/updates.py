@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bookspark.functions.bookings import estimated_revenue
 from bookspark.functions.dates import utc_day
-from bookspark.operators.lookup import Lookup, broadcast_if_small
+from bookspark.operators.lookup import Lookup, broadcast_if_small, sparse_left_join
 from bookspark.schema import LABEL, OUTCOME_COLUMNS
 
 STATUS_COLUMNS = (LABEL, *OUTCOME_COLUMNS)
@@ -16,7 +16,7 @@ def apply_updates(bookings: DataFrame, updates: DataFrame) -> DataFrame:
     """Every booking with the latest value that its updates give each updatable column.
 
     The feed is reduced to one row per booking before the join, so a booking with thousands of
-    updates weighs no more than any other.
+    updates weighs no more than any other. Hardly any booking without an update is shuffled.
     """
 
     def latest(name: str) -> Column:
@@ -34,8 +34,7 @@ def apply_updates(bookings: DataFrame, updates: DataFrame) -> DataFrame:
         )
     )
     return (
-        bookings.drop("update_count", "last_changed_at")
-        .join(broadcast_if_small(changes), "booking_id", "left")
+        sparse_left_join(bookings.drop("update_count", "last_changed_at"), changes, "booking_id")
         .withColumns({name: F.coalesce(f"new_{name}", name) for name in UPDATABLE_COLUMNS})
         .withColumn("update_count", F.zeroifnull("update_count"))
         .drop(*(f"new_{name}" for name in UPDATABLE_COLUMNS))
@@ -49,7 +48,9 @@ def unusable_updates(bookings: DataFrame, updates: DataFrame) -> DataFrame:
     )
     incomplete = updates.withColumn("reason", gap).where(F.isnotnull("reason"))
     complete = updates.dropna(subset=["booking_id", "changed_at"])
-    unknown_ids = complete.select("booking_id").distinct().join(bookings, "booking_id", "left_anti")
+    # Spark takes one column of a wide table to be tiny, and would broadcast millions of ids.
+    known = bookings.select("booking_id").hint("merge")
+    unknown_ids = complete.select("booking_id").distinct().join(known, "booking_id", "left_anti")
     reasons = Lookup(unknown_ids.withColumn("reason", F.lit("unknown booking_id")), ["booking_id"])
     unknown = reasons.attach(complete, "update_id").where(F.isnotnull("reason"))
     return incomplete.unionByName(unknown).distinct()
