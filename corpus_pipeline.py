@@ -15,7 +15,7 @@ from bookspark.llm.decontamination import drop_contaminated
 from bookspark.llm.exact_dedup import drop_exact_duplicates
 from bookspark.llm.language_id import drop_unidentified, fit_language_identifier
 from bookspark.llm.simhash import drop_near_duplicates
-from bookspark.sources.scratch import new_folder, releasing_scratch
+from bookspark.sources.scratch import new_folder, releasing_scratch, stage
 from bookspark.sources.tables import read_table, write_table
 
 
@@ -40,9 +40,13 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids and their number, with a digest of what they decode to."""
+    """Each document's token ids and their number, with a digest of what they decode to.
+
+    The ids are stored before they are decoded. Otherwise each task would stream them all out of
+    one Python worker and through a second, and hold both workers until the slower has finished.
+    """
     vocabulary = bpe.Vocabulary.from_file()
-    encoded = bpe.encode(docs, vocabulary)
+    encoded = stage(bpe.encode(docs, vocabulary).select("doc_id", "token_ids"))
     return bpe.decode(encoded, vocabulary, keep=["doc_id", "token_ids"]).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from bookspark.llm import queries
 from bookspark.sources.tables import read_table
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, physical_plan, run_sql
 from tests.llm.samples import assert_same_bag, prose
 
 QUERIES = [
@@ -117,3 +117,11 @@ def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert dropped == [[100, 101], [0, 103], [104], [105]]
     digests = [(n, hashlib.sha256(text.encode()).hexdigest()) for n, text, *_ in docs.collect()]
     assert_same_bag(encoded.select("doc_id", "decoded_sha256"), digests)
+
+
+def test_tokenizing_needs_one_python_worker_a_task(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=[(1, "Hello world")] * 2 + [(None, None)])
+    tokenized = corpus_pipeline.tokenize(spark, read_table(spark, folder, "documents"), folder)
+    assert physical_plan(tokenized).count("MapInArrow") == 1
+    greeting = (1, 2, [15496, 995], hashlib.sha256(b"Hello world").hexdigest())
+    assert_same_bag(tokenized, [greeting, greeting, (None, 0, [], hashlib.sha256().hexdigest())])
