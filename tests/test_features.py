@@ -145,3 +145,10 @@ def test_whole_rows_are_shuffled_once_even_without_broadcasts(bookings, setting)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     down_to_the_bookings = physical_plan(feature_table(bookings)).partition("FileScan")[0]
     assert down_to_the_bookings.count("Exchange") == 1 and "Window" not in down_to_the_bookings
+
+
+def test_balances_of_agents_and_hotels_leave_before_the_other_sorts(bookings):
+    plan = physical_plan(history.with_history(bookings, history.CANCEL_KEYS))
+    steps = re.findall(r"- (Filter NOT \(_scope|Sort \[[a-z_]+)", plan.partition("Exchange")[0])
+    keys = ["agent", "hotel", "customer_group_key", "country"]
+    assert steps[::-1] == [step for key in keys for step in (f"Sort [{key}", "Filter NOT (_scope")]

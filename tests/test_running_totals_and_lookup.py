@@ -101,3 +101,18 @@ def test_covering_ranges_hold_every_key_and_skip_the_wide_gaps(spark):
     keys = spark.createDataFrame([(-5,), (3,), (4,), (9000,), (None,)], "id long")
     covered = spark.range(-100, 10_000).where(lookup.covering_ranges(keys, "id"))
     assert [row.id for row in covered.collect()] == [*range(-5, 5), 9000]
+
+
+def test_large_tables_are_cut_into_even_slices(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    placed = spark.range(0, 24_000_000, 1, 8).select(F.struct("id").alias("_place"))
+    borders = [border["id"] for border in running_totals._slice_borders(placed, 24_000_000)]
+    assert max(np.diff([0, *borders, 24_000_000])) < 1.15 * running_totals.MAX_SLICE_ROWS
+
+
+def test_only_groups_seen_in_an_earlier_slice_get_a_balance(spark):
+    rows = [(0, "old", 2), (1, "old", 3), (1, "new", 4), (2, "old", 1)]
+    sliced = spark.createDataFrame(rows, "_slice int, hotel string, amount int")
+    balances = running_totals._opening_balances(sliced, ["hotel"], TOTALS[1:2])
+    found = balances.select("_slice", "hotel", "amount").collect()
+    assert sorted(found) == [(1, "old", 2), (2, "old", 5)]
