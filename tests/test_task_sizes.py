@@ -3,10 +3,12 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bookspark.features import table as feature_steps
 from bookspark.operators import running_totals, shuffles
+from bookspark.operators.lookup import Lookup
 from bookspark.sources.tables import read_table
 from tests.builders import booking, write_folder
 from tests.comparing import assert_same_rows, physical_plan, run_statement
@@ -60,3 +62,13 @@ def test_whole_rows_meet_their_features_in_small_tasks(bookings, folder):
     assert physical_plan(found).partition("FileScan")[0].count("Exchange") == 1
     assert largest_task(found) < 2 * TASK_ROWS
     assert_same_rows(found, run_statement("build_feature_table", folder))
+
+
+def test_a_large_lookup_joins_in_small_tasks_with_null_and_narrower_keys(bookings):
+    keys = ["agent", "country"]
+    sizes = bookings.groupBy(F.col("agent").cast("int"), "country").count()
+    found = Lookup(sizes, keys).attach(bookings)
+    assert physical_plan(found).count("Exchange hashpartitioning") == 2
+    assert largest_task(found) < 3 * TASK_ROWS
+    size = F.count("*").over(Window.partitionBy(*keys))
+    assert_same_rows(found, bookings.withColumn("count", size))
