@@ -72,3 +72,9 @@ def test_a_large_lookup_joins_in_small_tasks_with_null_and_narrower_keys(booking
     assert largest_task(found) < 3 * TASK_ROWS
     size = F.count("*").over(Window.partitionBy(*keys))
     assert_same_rows(found, bookings.withColumn("count", size))
+
+
+def test_hotel_days_are_ranked_in_small_tasks(bookings):
+    _, days = feature_steps._days(bookings)
+    assert days.table.count() == 200
+    assert largest_task(days.table) < TASK_ROWS / 2
