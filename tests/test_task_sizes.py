@@ -1,5 +1,6 @@
 """Larger tables get more tasks, not larger ones, however few shuffle partitions the session has."""
 
+import re
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from bookspark.features import table as feature_steps
 from bookspark.operators import running_totals, shuffles
 from bookspark.operators.lookup import Lookup
+from bookspark.queries import modeling
 from bookspark.sources.tables import read_table
 from tests.builders import booking, write_folder
 from tests.comparing import assert_same_rows, physical_plan, run_statement
@@ -78,3 +80,15 @@ def test_hotel_days_are_ranked_in_small_tasks(bookings):
     _, days = feature_steps._days(bookings)
     assert days.table.count() == 200
     assert largest_task(days.table) < TASK_ROWS / 2
+
+
+def assert_exact_with_balances_dealt_by_size(query, spark, folder) -> None:
+    found = query(spark, folder)
+    tasks = re.findall(r"hashpartitioning\(.*_scope.*, (\d+)\), [A-Z]", physical_plan(found))
+    assert str(ROWS // TASK_ROWS) in tasks
+    assert not re.search(r"hashpartitioning\(.*_slice", physical_plan(found))
+    assert_same_rows(found, run_statement(query.__name__, folder))
+
+
+def test_train_only_histories_sum_their_balances_in_small_tasks(spark, folder):
+    assert_exact_with_balances_dealt_by_size(modeling.train_only_cancel_history, spark, folder)
