@@ -8,6 +8,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bookspark.features import table as feature_steps
+from bookspark.modeling import mutual_information
+from bookspark.modeling.value_blocks import ValueBlocks
 from bookspark.operators import running_totals, shuffles
 from bookspark.operators.lookup import Lookup
 from bookspark.queries import modeling
@@ -82,6 +84,22 @@ def test_hotel_days_are_ranked_in_small_tasks(bookings):
     assert largest_task(days.table) < TASK_ROWS / 2
 
 
+def test_more_value_blocks_get_more_tasks_and_the_same_estimates(bookings, monkeypatch):
+    names = ["booking_id", "adr"]
+    assert ValueBlocks.of(bookings, names, TASK_ROWS).pieces.rdd.getNumPartitions() > 8
+
+    def estimates() -> list:
+        binned = mutual_information.binned_mutual_information(bookings, names, [])
+        by_neighbors = mutual_information.neighbor_mutual_information(bookings, names)
+        return [binned.toArrow(), by_neighbors.toArrow()]
+
+    monkeypatch.setattr(mutual_information, "VALUES_PER_BLOCK", TASK_ROWS)
+    dealt = estimates()
+    monkeypatch.setattr(shuffles, "ROWS_PER_TASK", ROWS)
+    for found, expected in zip(dealt, estimates()):
+        assert_same_rows(found, expected)
+
+
 def assert_exact_with_balances_dealt_by_size(query, spark, folder) -> None:
     found = query(spark, folder)
     tasks = re.findall(r"hashpartitioning\(.*_scope.*, (\d+)\), [A-Z]", physical_plan(found))
