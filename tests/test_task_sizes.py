@@ -3,12 +3,13 @@
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bookspark.features import table as feature_steps
-from bookspark.modeling import mutual_information
+from bookspark.modeling import auc, mutual_information
 from bookspark.modeling.value_blocks import ValueBlocks
 from bookspark.operators import running_totals, shuffles
 from bookspark.operators.lookup import Lookup
@@ -110,3 +111,23 @@ def assert_exact_with_balances_dealt_by_size(query, spark, folder) -> None:
 
 def test_train_only_histories_sum_their_balances_in_small_tasks(spark, folder):
     assert_exact_with_balances_dealt_by_size(modeling.train_only_cancel_history, spark, folder)
+
+
+def test_distinct_scores_are_counted_in_small_tasks_and_ties_stay_exact(spark, monkeypatch):
+    dice = np.random.default_rng(3)
+    labels, scores = dice.integers(0, 2, ROWS), dice.random(ROWS).round(3)
+    scores[:300] = 0.0
+    rows = pd.DataFrame({"dataset_split": "train", "is_canceled": labels, "risk": scores})
+    unscored = spark.createDataFrame([("train", 1, None)], "a string, b long, c double")
+    largest = []
+
+    def watched(counts, *arguments):
+        largest.append(largest_task(counts))
+        return running_totals.with_totals_before(counts, *arguments)
+
+    monkeypatch.setattr(auc, "with_totals_before", watched)
+    (found,) = auc.auc_by_split(spark.createDataFrame(rows).union(unscored), "risk").collect()
+    leads = np.subtract.outer(scores[labels == 1], scores[labels == 0])
+    assert found[1:4] == (labels.sum(), ROWS - labels.sum(), 1)
+    assert found.auc == pytest.approx((np.sign(leads).mean() + 1) / 2, abs=1e-12)
+    assert max(largest) < 2 * TASK_ROWS
