@@ -13,7 +13,7 @@ from bookspark.modeling import auc, mutual_information
 from bookspark.modeling.value_blocks import ValueBlocks
 from bookspark.operators import running_totals, shuffles
 from bookspark.operators.lookup import Lookup
-from bookspark.queries import modeling
+from bookspark.queries import features, modeling
 from bookspark.sources.tables import read_table
 from tests.builders import booking, write_folder
 from tests.comparing import assert_same_rows, physical_plan, run_statement
@@ -131,3 +131,7 @@ def test_distinct_scores_are_counted_in_small_tasks_and_ties_stay_exact(spark, m
     assert found[1:4] == (labels.sum(), ROWS - labels.sum(), 1)
     assert found.auc == pytest.approx((np.sign(leads).mean() + 1) / 2, abs=1e-12)
     assert max(largest) < 2 * TASK_ROWS
+
+
+def test_price_histories_sum_their_balances_in_small_tasks(spark, folder):
+    assert_exact_with_balances_dealt_by_size(features.price_history_features, spark, folder)
