@@ -135,3 +135,7 @@ def test_distinct_scores_are_counted_in_small_tasks_and_ties_stay_exact(spark, m
 
 def test_price_histories_sum_their_balances_in_small_tasks(spark, folder):
     assert_exact_with_balances_dealt_by_size(features.price_history_features, spark, folder)
+
+
+def test_risk_scores_sum_their_balances_in_small_tasks(spark, folder):
+    assert_exact_with_balances_dealt_by_size(features.cancellation_risk_score, spark, folder)
