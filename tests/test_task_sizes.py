@@ -139,3 +139,8 @@ def test_price_histories_sum_their_balances_in_small_tasks(spark, folder):
 
 def test_risk_scores_sum_their_balances_in_small_tasks(spark, folder):
     assert_exact_with_balances_dealt_by_size(features.cancellation_risk_score, spark, folder)
+
+
+def test_risk_flags_sum_their_balances_in_small_tasks(spark, folder, monkeypatch):
+    monkeypatch.setattr(features, "stage", lambda rows: rows)
+    assert_exact_with_balances_dealt_by_size(features.high_risk_flags, spark, folder)
