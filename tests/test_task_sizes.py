@@ -113,6 +113,10 @@ def test_train_only_histories_sum_their_balances_in_small_tasks(spark, folder):
     assert_exact_with_balances_dealt_by_size(modeling.train_only_cancel_history, spark, folder)
 
 
+def test_cancel_histories_sum_their_balances_in_small_tasks(spark, folder):
+    assert_exact_with_balances_dealt_by_size(features.cancel_history_features, spark, folder)
+
+
 def test_distinct_scores_are_counted_in_small_tasks_and_ties_stay_exact(spark, monkeypatch):
     dice = np.random.default_rng(3)
     labels, scores = dice.integers(0, 2, ROWS), dice.random(ROWS).round(3)
