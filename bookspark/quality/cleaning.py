@@ -10,6 +10,7 @@ from bookspark.functions.bookings import (
     total_stays,
 )
 from bookspark.operators.reshape import metric_rows
+from bookspark.operators.shuffles import aggregate_by
 from bookspark.quality.outliers import OutlierRule
 from bookspark.schema import (
     CUSTOMER_GROUP_COLUMNS,
@@ -35,9 +36,9 @@ def fill_gaps(raw: DataFrame) -> DataFrame:
 def drop_repeats(raw: DataFrame) -> DataFrame:
     """Of rows equal in every export column, keep the one with the smallest ``row_id``.
 
-    An aggregate rather than a window, so that copies collapse before they are shuffled.
+    An aggregate rather than a window, so that masses of copies collapse before they are shuffled.
     """
-    firsts = raw.groupBy(*map(quoted, export_columns(raw))).agg(F.min("row_id").alias("row_id"))
+    firsts = aggregate_by(raw, export_columns(raw), F.min("row_id").alias("row_id"))
     return firsts.select(*map(quoted, raw.columns))
 
 

@@ -13,9 +13,10 @@ from bookspark.modeling import auc, mutual_information
 from bookspark.modeling.value_blocks import ValueBlocks
 from bookspark.operators import running_totals, shuffles
 from bookspark.operators.lookup import Lookup
+from bookspark.quality.cleaning import drop_repeats
 from bookspark.queries import features, modeling
 from bookspark.sources.tables import read_table
-from tests.builders import booking, write_folder
+from tests.builders import booking, raw, table, write_folder
 from tests.comparing import assert_same_rows, physical_plan, run_statement
 
 ROWS = 1200
@@ -145,6 +146,17 @@ def test_risk_scores_sum_their_balances_in_small_tasks(spark, folder):
     assert_exact_with_balances_dealt_by_size(features.cancellation_risk_score, spark, folder)
 
 
+def test_repeats_are_dropped_in_small_tasks_beside_a_mass_of_copies(spark):
+    firsts = [raw(n, lead_time=n, country=None if n % 2 else "PRT") for n in range(700)]
+    repeats = [first | {"row_id": 1000 + n} for n, first in enumerate(firsts[:100])]
+    copies = [firsts[5] | {"row_id": 2000 + n} for n in range(400)]
+    extras = {"note.v2": F.lit("late"), "tags": F.create_map(F.lit("lead"), "lead_time")}
+    export = table(spark, "raw_bookings", [*copies, *repeats, *firsts]).withColumns(extras)
+    found = drop_repeats(export)
+    assert largest_task(found) < 2 * TASK_ROWS
+    assert_same_rows(found.drop(*extras), table(spark, "raw_bookings", firsts))
+
+
 def test_risk_flags_sum_their_balances_in_small_tasks(spark, folder, monkeypatch):
     monkeypatch.setattr(features, "stage", lambda rows: rows)
     assert_exact_with_balances_dealt_by_size(features.high_risk_flags, spark, folder)
