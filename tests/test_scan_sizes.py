@@ -82,3 +82,7 @@ def test_scans_are_split_only_for_buffered_shuffles_and_never_less_than_before(s
 
 def test_cancel_histories_read_their_bookings_in_small_tasks(spark, folder, monkeypatch):
     assert_exact_from_small_scans(features.cancel_history_features, spark, folder, monkeypatch)
+
+
+def test_price_histories_read_their_bookings_in_small_tasks(spark, folder, monkeypatch):
+    assert_exact_from_small_scans(features.price_history_features, spark, folder, monkeypatch)
