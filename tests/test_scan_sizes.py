@@ -86,3 +86,7 @@ def test_cancel_histories_read_their_bookings_in_small_tasks(spark, folder, monk
 
 def test_price_histories_read_their_bookings_in_small_tasks(spark, folder, monkeypatch):
     assert_exact_from_small_scans(features.price_history_features, spark, folder, monkeypatch)
+
+
+def test_risk_scores_read_their_bookings_in_small_tasks(spark, folder, monkeypatch):
+    assert_exact_from_small_scans(features.cancellation_risk_score, spark, folder, monkeypatch)
