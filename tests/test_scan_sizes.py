@@ -90,3 +90,8 @@ def test_price_histories_read_their_bookings_in_small_tasks(spark, folder, monke
 
 def test_risk_scores_read_their_bookings_in_small_tasks(spark, folder, monkeypatch):
     assert_exact_from_small_scans(features.cancellation_risk_score, spark, folder, monkeypatch)
+
+
+def test_risk_flags_read_their_bookings_in_small_tasks(spark, folder, monkeypatch):
+    monkeypatch.setattr(features, "stage", lambda rows: rows)
+    assert_exact_from_small_scans(features.high_risk_flags, spark, folder, monkeypatch)
