@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bookspark.quality import deliveries
 from bookspark.quality.checks import quality_report, schema_differences
-from bookspark.quality.cleaning import admitted_bookings, clean, cleaning_audit, rejected_rows
+from bookspark.quality.cleaning import (
+    admitted_bookings,
+    clean,
+    cleaning_audit,
+    export_figures,
+    rejected_rows,
+)
 from bookspark.quality.outliers import OutlierRule
 from bookspark.schema import (
     DELIVERY_TYPES,
@@ -20,7 +26,7 @@ from bookspark.schema import (
 from bookspark.session import concurrently
 from bookspark.sources.csv_files import read_export, write_csv_report, write_csv_table
 from bookspark.sources.landing import read_landing_folder
-from bookspark.sources.scratch import releasing_scratch
+from bookspark.sources.scratch import releasing_scratch, snapshot
 from bookspark.sources.tables import read_parquet, write_table, write_tables
 
 log = logging.getLogger(__name__)
@@ -86,14 +92,16 @@ def clean_export(spark: SparkSession, export: str, output: str) -> DataFrame:
     _log_schema(raw)
     rule = OutlierRule.fit(raw)
     log.info("Keeping prices in %s and stays in %s", rule.price, rule.stay)
+    figures = snapshot(export_figures(raw, rule))
+    accepted_count = figures.first().after_stay_cleaning_rows
     cleaned, _ = concurrently(
         spark,
         [
-            lambda: write_table(clean(raw, rule), output, CLEANED),
-            lambda: write_csv_report(rule.report(raw), output, "outlier_bounds"),
+            lambda: write_table(clean(raw, rule, accepted_count), output, CLEANED),
+            lambda: write_csv_report(rule.report(raw, figures), output, "outlier_bounds"),
         ],
     )
-    audit = cleaning_audit(raw, rule, cleaned)
+    audit = cleaning_audit(raw, rule, cleaned, figures)
     concurrently(
         spark,
         [

@@ -20,6 +20,7 @@ from bookspark.warehouse.constraints import require_sound
 from bookspark.warehouse.loading import (
     by_arrival_month,
     extend_dimension,
+    first_bookings,
     merge_actions,
     to_facts,
     upsert_facts,
@@ -164,8 +165,11 @@ def _write_facts(facts: DataFrame, dimensions: Mapping[str, DataFrame], output:
 def _write_dimensions(
     bookings: DataFrame, stored: Warehouse | None, output: str
 ) -> dict[str, DataFrame]:
+    firsts = first_bookings(bookings)
+
     def write(dimension: Dimension) -> tuple[str, DataFrame]:
-        members = extend_dimension(dimension, bookings, stored and stored.tables[dimension.table])
+        known = stored and stored.tables[dimension.table]
+        members = extend_dimension(dimension, firsts[dimension.table], known)
         return dimension.table, write_table(members, output, dimension.table)
 
     writes = [partial(write, dimension) for dimension in DIMENSIONS]

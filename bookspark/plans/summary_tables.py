@@ -12,6 +12,7 @@ from bookspark.plans.progress import read_note, write_note
 from bookspark.quality.storage_types import narrow_integers
 from bookspark.schema import EXPECTED_COLUMNS, LABEL, UPDATE_TYPES, require_columns
 from bookspark.sources import files
+from bookspark.sources.scratch import snapshot
 from bookspark.sources.tables import (
     publish_tables,
     read_bookings,
@@ -40,7 +41,8 @@ def build_intermediate_tables(spark: SparkSession, bookings: str, output: str) -
     require_columns(rows, [*EXPECTED_COLUMNS, "arrival_date"], "booking table")
     compact = narrow_integers(rows.withColumn("total_stays", total_stays()))
     tables = {"cleaned": compact, "modeling_base": summaries.modeling_base(compact)}
-    tables |= {name: summarise(rows) for name, summarise in SUMMARIES.items()}
+    figures = snapshot(summaries.group_figures(rows))
+    tables |= {name: summarise(rows, figures) for name, summarise in SUMMARIES.items()}
     stored = publish_tables(tables, output)
     return union_all(_describe(name, table) for name, table in stored.items())
 

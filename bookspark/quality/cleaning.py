@@ -33,12 +33,13 @@ def fill_gaps(raw: DataFrame) -> DataFrame:
     return raw.withColumns({name: F.zeroifnull(name) for name in ZERO_IF_MISSING})
 
 
-def drop_repeats(raw: DataFrame) -> DataFrame:
+def drop_repeats(raw: DataFrame, row_count: int | None = None) -> DataFrame:
     """Of rows equal in every export column, keep the one with the smallest ``row_id``.
 
     An aggregate rather than a window, so that masses of copies collapse before they are shuffled.
     """
-    firsts = aggregate_by(raw, export_columns(raw), F.min("row_id").alias("row_id"))
+    first_id = F.min("row_id").alias("row_id")
+    firsts = aggregate_by(raw, export_columns(raw), first_id, row_count=row_count)
     return firsts.select(*map(quoted, raw.columns))
 
 
@@ -49,30 +50,46 @@ def parse_dates(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean(raw: DataFrame, rule: OutlierRule | None = None) -> DataFrame:
+def clean(
+    raw: DataFrame, rule: OutlierRule | None = None, accepted_count: int | None = None
+) -> DataFrame:
     """Fill gaps, remove price and stay outliers, drop repeats and parse dates, in that order.
 
     The outlier rule is fitted on ``raw`` unless one is given. Extra columns are kept.
+    ``accepted_count``, if known, saves counting the rows that the rule accepts.
     """
     require_columns(raw, ["row_id", *EXPECTED_COLUMNS], "raw export")
     plausible = fill_gaps(raw).where((rule or OutlierRule.fit(raw)).accepts())
-    return parse_dates(drop_repeats(plausible).withColumn("total_stays", total_stays()))
+    distinct = drop_repeats(plausible, accepted_count)
+    return parse_dates(distinct.withColumn("total_stays", total_stays()))
 
 
-def cleaning_audit(raw: DataFrame, rule: OutlierRule, cleaned: DataFrame) -> DataFrame:
-    """Values filled, rows left after each step and unread dates, as ``metric`` and ``value``."""
+def export_figures(raw: DataFrame, rule: OutlierRule) -> DataFrame:
+    """One row, from one scan, with all that the outlier report and the audit count in an export."""
     rows = F.count("*")
-    before = raw.agg(
+    return raw.agg(
+        rule.step_figures(),
         rows.alias("raw_rows"),
         *((rows - F.count(name)).alias(f"{name}_filled") for name in ZERO_IF_MISSING),
         rows.alias("after_missing_fill_rows"),
         F.count_if(rule.accepts_price()).alias("after_adr_cleaning_rows"),
         F.count_if(rule.accepts()).alias("after_stay_cleaning_rows"),
     )
+
+
+def cleaning_audit(
+    raw: DataFrame, rule: OutlierRule, cleaned: DataFrame, figures: DataFrame | None = None
+) -> DataFrame:
+    """Values filled, rows left after each step and unread dates, as ``metric`` and ``value``.
+
+    ``figures``, the stored ``export_figures``, saves reading the export.
+    """
+    rows = F.count("*")
+    before = (export_figures(raw, rule) if figures is None else figures).drop("steps")
     after = cleaned.agg(
         rows.alias("after_dedup_rows"),
         rows.alias("final_rows"),
-        (raw.agg(rows).scalar() - rows).alias("removed_rows_total"),
+        (before.select("raw_rows").scalar() - rows).alias("removed_rows_total"),
         *(
             (rows - F.count(name)).alias(f"{name}_missing_after_convert")
             for name in ("reservation_status_date", "arrival_date")

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,18 @@ from bookspark.warehouse.model import (
 )
 
 
+def first_bookings(bookings: DataFrame) -> dict[str, DataFrame]:
+    """For each dimension's table, its keys with their least ``booking_id``, all from one scan.
+
+    These rows extend a dimension just as all of the bookings would.
+    """
+    keys = [dimension.key for dimension in DIMENSIONS]
+    table = F.coalesce(*(F.when(F.grouping(each.key[0]) == 0, each.table) for each in DIMENSIONS))
+    grouped = bookings.groupingSets(keys, *chain(*keys))
+    firsts = snapshot(grouped.agg(table.alias("table"), F.min("booking_id").alias("booking_id")))
+    return {each.table: firsts.where(F.col("table") == each.table) for each in DIMENSIONS}
+
+
 def extend_dimension(
     dimension: Dimension, bookings: DataFrame, stored: DataFrame | None = None
 ) -> DataFrame:
