stream_dedup_bookings: shuffle each booking as a line of text

Symptom: stream_dedup_bookings shuffled 169 MB for 20 MB of input.
Evidence: Its only shuffle carries 1.1 million nearly distinct rows of 33 columns at 150 bytes each, as Spark gives every field eight bytes and text offsets compress badly.
Fix: Text and whole numbers travel and are remembered as one delimited line that is split again on output; text that a line cannot hold travels as a list. Older checkpoints are refused, so such a stream must be replayed into a new folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 800 -> 807 s, shuffle 1.68 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 503 -> 302 MB; at 6 GB of input CPU 3886 -> 4089 s, shuffle 8.27 -> 5.19 GB, spill 7.28 -> 0.00 GB, read 2.44 -> 2.73 GB, longest task 54 -> 31 s, peak JVM execution memory of a task 885 -> 906 MB; with hot keys, at 1 GB of input CPU 769 -> 859 s, shuffle 1.70 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 537 -> 336 MB.

@@ -12,6 +12,7 @@ from bookspark.quality.cleaning import fill_gaps
 from bookspark.schema import EXPORT_COLUMNS
 from bookspark.session import concurrently
 from bookspark.streaming.job import StreamJob, first_sightings
+from bookspark.streaming.lines import from_lines, to_lines
 from bookspark.streaming.tables import AppendTable
 
 TALLY_COUNTS = ("file_count", "rejected_file_count", "accepted_count", "quarantined_count")
@@ -69,7 +70,8 @@ def validate_bookings(raw: DataFrame, output: str) -> StreamJob:
 
 def deduplicate_bookings(raw: DataFrame, output: str) -> StreamJob:
     """Append each different booking to ``bookings`` when first seen, with its gaps filled."""
-    distinct = first_sightings(fill_gaps(raw).select(*EXPORT_COLUMNS))
+    filled = fill_gaps(raw).select(*EXPORT_COLUMNS)
+    distinct = from_lines(first_sightings(to_lines(filled)), filled.schema)
     table = AppendTable(f"{output}/bookings", distinct.schema)
     return StreamJob(distinct, table.write, partial(table.read, raw.sparkSession), output)
 
